@@ -49,27 +49,16 @@ def is_json_object(c) -> Column:
     return F.json_object_keys(col(c)).isNotNull()
 
 
-def last_key_wins(m: Column) -> Column:
-    """Drop earlier copies of a key repeated inside one parsed JSON object."""
-    entries = F.map_entries(m)
-    n = F.size(entries)
-    kept = F.filter(
-        entries,
-        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.greatest(n - i - 1, F.lit(0))), lambda x: x["key"] == e["key"]),
-    )
-    return F.map_from_entries(kept)
-
-
 def json_bag(c) -> Column:
     """A JSON object text as ``map<string,string>``.
 
     String members keep their value, other scalars and nested values become
     their compact JSON text, JSON null stays a null value and a repeated name
-    keeps its last value.  Null, truncated or non-object text gives null.
+    keeps its last value (the JSON reader already resolves repeats that way).
+    Null, truncated or non-object text gives null.
     """
     c = col(c)
-    parsed = F.from_json(c, schemas.PROPS)
-    return F.when(is_json_object(c), last_key_wins(parsed))
+    return F.when(is_json_object(c), F.from_json(c, schemas.PROPS))
 
 
 def drop_null_values(m: Column) -> Column:

@@ -1,36 +1,67 @@
 """Named jobs: one function per query, each taking ``(spark, tables_root)``.
 
-``tables_root`` is a folder with one ``<table>.parquet`` per table.  Every
-function reads whole tables with their declared schemas and returns its main
-result as a lazy DataFrame; jobs that also produce side outputs (reject
-tables, request tables, the settled ledger) write them under a fresh run
-folder in the cluster's shared folder (``spark.checkpoint.dir``).
+``tables_root`` is a folder with one ``<table>.parquet`` per table (a file or
+a folder of files).  Every function reads whole tables with their declared
+schemas and returns its main result as a lazy DataFrame.  Jobs that also
+produce side outputs (reject tables, request tables, the settled ledger,
+appended log rows) write them under a fresh run folder in the cluster's
+shared folder (``spark.checkpoint.dir``) and return their main output read
+back from storage, which also cuts the lineage of anything built on it.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from payledger import schemas
+from payledger import streaming as S
+from payledger.operators import amounts as A
+from payledger.operators import commands as C
+from payledger.operators import conformance as K
 from payledger.operators import ledger as L
+from payledger.operators import methods as M
+from payledger.operators import properties as P
+from payledger.operators import reports as R
+from payledger.operators import requests as Q
+from payledger.operators import tenants as T
+from payledger.operators import webhooks as W
 from payledger.plans.sinks import RunOutputs
+from payledger.session import run_dir
 from payledger.sources import TableSource, scan_with_flags
 
+DEFAULT_AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
+
+
+def _src(spark: SparkSession, root: str) -> TableSource:
+    return TableSource(spark, root)
+
+
+def _methods(src: TableSource) -> DataFrame:
+    return scan_with_flags(src.payment_methods, "payment_methods")
+
+
+def _notifications_decoded(src: TableSource) -> DataFrame:
+    return scan_with_flags(src.notifications, "notifications")
+
 
 # ------------------------------------------------------------------ scans
 
 def scan_responses(spark: SparkSession, root: str) -> DataFrame:
     """The transaction ledger with its declared schema."""
-    return TableSource(spark, root).responses
+    return _src(spark, root).responses
 
 
 def scan_notifications(spark: SparkSession, root: str) -> DataFrame:
     """The notification log with its success flag decoded to a boolean."""
-    return scan_with_flags(TableSource(spark, root).notifications, "notifications")
+    return _notifications_decoded(_src(spark, root))
 
 
 def scan_payment_methods(spark: SparkSession, root: str) -> DataFrame:
     """Stored payment methods with their three flags decoded to booleans."""
-    return scan_with_flags(TableSource(spark, root).payment_methods, "payment_methods")
+    return _methods(_src(spark, root))
 
 
 def scan_hpp_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -39,9 +70,7 @@ def scan_hpp_requests(spark: SparkSession, root: str) -> DataFrame:
     The table is declared but written by no job; a folder without it gives an
     empty table of the declared schema.
     """
-    from payledger import schemas
-
-    src = TableSource(spark, root)
+    src = _src(spark, root)
     try:
         return src.hpp_requests
     except Exception as exc:  # the path does not exist
@@ -50,17 +79,59 @@ def scan_hpp_requests(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], schemas.HPP_REQUESTS)
 
 
+# ------------------------------------------------------------ conformance
+
+def _conformance(spark: SparkSession, job: str, checked: DataFrame, id_col: str, columns: list[str],
+                 quarantine: bool = True, passed: bool = False) -> DataFrame:
+    out = RunOutputs(spark, job)
+    checked = out.write(checked, "checked")
+    violations = out.write(K.violations(checked, id_col), "violations")
+    if quarantine:
+        out.write(K.quarantine(checked, columns), "quarantine")
+    if passed:
+        out.write(K.clean(checked, columns), "clean")
+    return violations
+
+
+def conformance_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger load check: violations, quarantined rows and clean rows."""
+    src = _src(spark, root)
+    r = src.responses
+    return _conformance(spark, "conformance_responses", K.check_responses(r, src.currencies), "record_id", r.columns,
+                        passed=True)
+
+
+def conformance_notifications(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    n = src.notifications
+    return _conformance(spark, "conformance_notifications", K.check_notifications(n, src.currencies), "record_id",
+                        n.columns)
+
+
+def conformance_payment_methods(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    m = src.payment_methods
+    return _conformance(spark, "conformance_payment_methods", K.check_payment_methods(m), "record_id", m.columns)
+
+
+def conformance_commands(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    c = src.commands
+    return _conformance(spark, "conformance_commands", K.check_commands(c, src.currencies), "seq", c.columns,
+                        quarantine=False)
+
+
 # --------------------------------------------------------------- settlement
 
 def payment_status_report(spark: SparkSession, root: str) -> DataFrame:
     """Flagship report: transactions and amounts per tenant, currency, type and
     current status, after the notification log is applied to the ledger."""
-    src = TableSource(spark, root)
+    src = _src(spark, root)
     return L.status_report(L.status_apply(src.responses, src.notifications))
 
 
 def settled_ledger(spark: SparkSession, root: str, scope: str = "payment") -> DataFrame:
-    src = TableSource(spark, root)
+    src = _src(spark, root)
     return L.status_apply(src.responses, src.notifications, scope=scope)
 
 
@@ -81,14 +152,368 @@ def ledger_status_by_transaction(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_history(spark: SparkSession, root: str) -> DataFrame:
     """Transaction history of every payment, newest first."""
-    return L.payment_history(TableSource(spark, root).responses)
+    return L.payment_history(_src(spark, root).responses)
 
 
 def transaction_gateway_view(spark: SparkSession, root: str) -> DataFrame:
     """Gateway-side view of each ledger row."""
-    return L.transaction_gateway_view(TableSource(spark, root).responses)
+    return L.transaction_gateway_view(_src(spark, root).responses)
 
 
 def sole_transaction(spark: SparkSession, root: str) -> DataFrame:
     """Per payment, its transaction count and the transaction if it is alone."""
-    return L.sole_transaction(TableSource(spark, root).responses)
+    return L.sole_transaction(_src(spark, root).responses)
+
+
+def checkout_session_result(spark: SparkSession, root: str) -> DataFrame:
+    return Q.checkout_session_result(_src(spark, root).responses)
+
+
+# ------------------------------------------------------------- properties
+
+def properties_explode(spark: SparkSession, root: str) -> DataFrame:
+    return P.properties_explode(_src(spark, root).responses)
+
+
+def properties_explode_strict(spark: SparkSession, root: str) -> DataFrame:
+    return P.properties_explode_strict(_src(spark, root).payment_methods)
+
+
+def properties_pack(spark: SparkSession, root: str) -> DataFrame:
+    return M.properties_pack(_src(spark, root).method_changes)
+
+
+# ---------------------------------------------------------------- amounts
+
+def amounts_to_minor(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return A.amounts_to_minor(src.commands, src.currencies)
+
+
+def amounts_from_minor(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return A.amounts_from_minor(W.webhook_items(src.webhooks), src.currencies)
+
+
+# ---------------------------------------------------------------- tenants
+
+def tenant_enrich(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return T.tenant_enrich(src.commands, src.tenant_settings)
+
+
+def tenant_gate(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return T.tenant_gate(src.commands, src.method_changes, src.tenant_settings)
+
+
+def tenant_settings_audit(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return T.tenant_settings_audit(src.tenant_settings, src.accounts, src.responses, src.commands, src.method_changes)
+
+
+# ---------------------------------------------------------------- methods
+
+def active_methods(spark: SparkSession, root: str) -> DataFrame:
+    return M.active_methods(_methods(_src(spark, root)))
+
+
+def latest_active_method(spark: SparkSession, root: str) -> DataFrame:
+    return M.latest_active_method(_methods(_src(spark, root)))
+
+
+def method_detail(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return M.method_detail(src.payments, _methods(src))
+
+
+def token_capture(spark: SparkSession, root: str) -> DataFrame:
+    """Set recurring tokens from the notification log; writes the table."""
+    src = _src(spark, root)
+    out = RunOutputs(spark, "token_capture")
+    return out.write(M.token_capture(_methods(src), src.notifications, src.payments), "payment_methods")
+
+
+def method_delete_processing(spark: SparkSession, root: str) -> DataFrame:
+    """Soft-delete methods named by DELETE calls; writes the table."""
+    src = _src(spark, root)
+    out = RunOutputs(spark, "method_delete_processing")
+    return out.write(M.soft_delete(_methods(src), src.method_changes), "payment_methods")
+
+
+def method_add_processing(spark: SparkSession, root: str) -> DataFrame:
+    """Register ADD calls: refused calls and the appended method rows."""
+    src = _src(spark, root)
+    out = RunOutputs(spark, "method_add_processing")
+    regs = out.write(M.method_registrations(src.method_changes, src.payment_methods, src.tenant_settings), "registrations")
+    out.write(M.refused_registrations(regs), "refused")
+    added = out.write(M.accepted_method_rows(regs), "payment_methods_appended")
+    return added
+
+
+def payment_methods_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The current method table after the batch's adds, deletes and tokens."""
+    src = _src(spark, root)
+    out = RunOutputs(spark, "payment_methods_refresh")
+    regs = out.write(M.method_registrations(src.method_changes, src.payment_methods, src.tenant_settings), "registrations")
+    out.write(M.refused_registrations(regs), "refused")
+    current = M.methods_refresh(_methods(src), src.method_changes, src.tenant_settings, src.notifications,
+                                src.payments, registrations=regs)
+    return out.write(current, "payment_methods")
+
+
+# ---------------------------------------------------------------- commands
+
+def screened_commands(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return C.screen_commands(src.commands, src.responses, src.notifications, src.payment_methods,
+                             src.tenant_settings, src.currencies)
+
+
+def _screened_written(spark: SparkSession, root: str, out: RunOutputs) -> DataFrame:
+    """The screened command frame, written once per job and read back."""
+    return out.write(screened_commands(spark, root), "screened")
+
+
+def purchase_routing(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    cmds = src.commands.where(F.col("transaction_type") == C.PURCHASE)
+    routed = C.route_purchases(cmds.select(*C.COMMAND_COLUMNS), _methods(src))
+    return routed.select(
+        "seq", "payment_method_id", "method_kind", "route", "recurring_detail_reference",
+        F.col("route_reason").alias("reason"), F.col("route_warnings").alias("warnings"),
+    )
+
+
+def refund_screening(spark: SparkSession, root: str) -> DataFrame:
+    return C.refund_screening(screened_commands(spark, root))
+
+
+def void_screening(spark: SparkSession, root: str) -> DataFrame:
+    return C.void_screening(screened_commands(spark, root))
+
+
+def command_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    return C.command_verdicts(screened_commands(spark, root))
+
+
+def unsupported_commands(spark: SparkSession, root: str) -> DataFrame:
+    return C.unsupported_commands(_src(spark, root).commands)
+
+
+def checkout_enrich(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return C.checkout_enrich(src.checkouts, src.accounts, src.currencies)
+
+
+def command_results(spark: SparkSession, root: str) -> DataFrame:
+    return Q.command_results(screened_commands(spark, root), _src(spark, root).gateway_replies)
+
+
+def gateway_reply_normalize(spark: SparkSession, root: str) -> DataFrame:
+    return Q.gateway_reply_normalize(_src(spark, root).gateway_replies)
+
+
+def checkout_session_requests(spark: SparkSession, root: str) -> DataFrame:
+    return Q.checkout_session_requests(screened_commands(spark, root))
+
+
+def token_charge_requests(spark: SparkSession, root: str) -> DataFrame:
+    return Q.token_charge_requests(screened_commands(spark, root))
+
+
+def refund_requests(spark: SparkSession, root: str) -> DataFrame:
+    return Q.refund_requests(screened_commands(spark, root))
+
+
+def reversal_requests(spark: SparkSession, root: str) -> DataFrame:
+    return Q.reversal_requests(screened_commands(spark, root))
+
+
+def _processing(spark: SparkSession, root: str, transaction_type: str, job: str) -> DataFrame:
+    src = _src(spark, root)
+    out = RunOutputs(spark, job)
+    frame = _screened_written(spark, root, out)
+    replies = src.gateway_replies
+    if transaction_type == C.PURCHASE:
+        out.write(Q.checkout_session_requests(frame), "checkout_session_requests")
+        out.write(Q.token_charge_requests(frame), "token_charge_requests")
+    elif transaction_type == C.REFUND:
+        out.write(Q.refund_requests(frame), "refund_requests")
+    else:
+        out.write(Q.reversal_requests(frame), "reversal_requests")
+    results = Q.command_results(frame.where(F.col("transaction_type") == transaction_type), replies)
+    out.write(results, "results")
+    return out.write(Q.new_ledger_rows(frame, replies, transaction_type), "responses_appended")
+
+
+def purchase_processing(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted purchases become PENDING ledger rows; requests and results are written."""
+    return _processing(spark, root, C.PURCHASE, "purchase_processing")
+
+
+def refund_processing(spark: SparkSession, root: str) -> DataFrame:
+    return _processing(spark, root, C.REFUND, "refund_processing")
+
+
+def void_processing(spark: SparkSession, root: str) -> DataFrame:
+    return _processing(spark, root, C.VOID, "void_processing")
+
+
+def checkout_processing(spark: SparkSession, root: str) -> DataFrame:
+    """Checkouts become screened purchase commands routed to sessions."""
+    src = _src(spark, root)
+    out = RunOutputs(spark, "checkout_processing")
+    enriched = C.checkout_enrich(src.checkouts, src.accounts, src.currencies)
+    frame = out.write(C.screen_checkouts(enriched, src.payment_methods, src.tenant_settings, src.currencies), "screened")
+    out.write(Q.checkout_session_requests(frame), "checkout_session_requests")
+    out.write(Q.checkout_results(frame, src.gateway_replies), "results")
+    return out.write(Q.new_ledger_rows(frame, src.gateway_replies, C.PURCHASE), "responses_appended")
+
+
+# ---------------------------------------------------------------- webhooks
+
+def webhook_items(spark: SparkSession, root: str) -> DataFrame:
+    return W.webhook_items(_src(spark, root).webhooks)
+
+
+def notification_match(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    matched = W.notification_match(W.webhook_items(src.webhooks), src.responses)
+    return matched.select("seq", "item_index", "merchant_reference", *W.MATCH_COLUMNS, "reason")
+
+
+def notification_verify(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    verified = W.verified_items(src.webhooks, src.responses, src.tenant_settings, src.payments)
+    return verified.select("seq", "item_index", "tenant_id", "payment_id", "payment_method_id", "reason")
+
+
+def _stored_log(rows: DataFrame) -> DataFrame:
+    """Log rows in the stored layout (success as a smallint flag)."""
+    return rows.withColumn("success", F.when(F.col("success"), F.lit(1)).when(~F.col("success"), F.lit(0))
+                           .cast("smallint"))
+
+
+def _settle(spark: SparkSession, root: str, job: str, items: str) -> DataFrame:
+    src = _src(spark, root)
+    out = RunOutputs(spark, job)
+    verified = out.write(W.verified_items(src.webhooks, src.responses, src.tenant_settings, src.payments, items),
+                         "items")
+    out.write(W.reject_rows(verified), "rejects")
+    record_id = W.all_items_record_id() if items == "all" else None
+    rows = out.write(W.log_rows(verified.where(F.col("reason").isNull()), src.currencies, record_id),
+                     "notifications_appended")
+    if items == "first":
+        log = src.notifications.unionByName(_stored_log(rows))
+        out.write(L.status_apply(src.responses, log), "responses")
+        out.write(M.token_capture(_methods(src), log, src.payments), "payment_methods")
+    return rows
+
+
+def webhook_settlement(spark: SparkSession, root: str) -> DataFrame:
+    """Raw signed bodies become log rows; rejects, settled ledger and tokens are written."""
+    return _settle(spark, root, "webhook_settlement", "first")
+
+
+def webhook_settlement_all_items(spark: SparkSession, root: str) -> DataFrame:
+    return _settle(spark, root, "webhook_settlement_all_items", "all")
+
+
+def webhook_reject_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Replay items that arrived before their ledger row."""
+    src = _src(spark, root)
+    out = RunOutputs(spark, "webhook_reject_replay")
+    items = W.parse_items(src.webhooks)
+    replayed = out.write(W.replay_unmatched(items, src.responses, src.tenant_settings, src.payments), "replayed")
+    out.write(W.reject_rows(replayed), "rejects")
+    return out.write(W.log_rows(replayed.where(F.col("reason").isNull()), src.currencies), "notifications_appended")
+
+
+def webhook_reject_summary(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return W.reject_summary(W.verified_items(src.webhooks, src.responses, src.tenant_settings, src.payments))
+
+
+def redelivered_webhooks(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return W.redelivered(W.webhook_items(src.webhooks), _notifications_decoded(src))
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_run(spark: SparkSession, job: str) -> S.StreamRun:
+    base = run_dir(spark, job)
+    return S.StreamRun(out=f"{base}/out", checkpoint=f"{base}/checkpoint")
+
+
+def stream_notifications(spark: SparkSession, root: str) -> DataFrame:
+    """The webhook feed as a stream, run until all input is consumed."""
+    run = _stream_run(spark, "stream_notifications")
+    S.stream_notifications(spark, root, run)
+    return S.jobs.read_log(spark, run)
+
+
+def stream_payment_status(spark: SparkSession, root: str) -> DataFrame:
+    run = _stream_run(spark, "stream_payment_status")
+    S.stream_payment_status(spark, root, run)
+    return S.jobs.read_latest(spark, run, ["tenant_id", "payment_id"])
+
+
+def stream_reject_counts(spark: SparkSession, root: str) -> DataFrame:
+    run = _stream_run(spark, "stream_reject_counts")
+    S.stream_reject_counts(spark, root, run)
+    return S.jobs.read_reject_counts(spark, run)
+
+
+def stream_token_capture(spark: SparkSession, root: str) -> DataFrame:
+    run = _stream_run(spark, "stream_token_capture")
+    S.stream_token_capture(spark, root, run)
+    return S.jobs.read_latest(spark, run, ["tenant_id", "payment_method_id"])
+
+
+# ---------------------------------------------------------------- reports
+
+def settlement_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    return R.settlement_daily_summary(_src(spark, root).notifications)
+
+
+def notification_retry_report(spark: SparkSession, root: str) -> DataFrame:
+    return R.notification_retry_report(_src(spark, root).notifications)
+
+
+def orphan_ledger_payments(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return R.orphan_ledger_payments(src.responses, src.payments)
+
+
+def refund_exposure(spark: SparkSession, root: str) -> DataFrame:
+    return R.refund_exposure(_src(spark, root).responses)
+
+
+def payment_status_timeline(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return R.payment_status_timeline(src.responses, src.notifications)
+
+
+def pending_transactions_as_of(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    src = _src(spark, root)
+    return R.pending_transactions_as_of(src.responses, src.notifications, as_of)
+
+
+def settlement_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return R.settlement_latency_quantiles(src.responses, src.notifications)
+
+
+def distinct_paying_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return R.distinct_paying_accounts(_src(spark, root).responses)
+
+
+def tenant_volume_daily(spark: SparkSession, root: str) -> DataFrame:
+    return R.tenant_volume_daily(_src(spark, root).responses)
+
+
+def chargeback_exposure(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return R.chargeback_exposure(src.responses, src.notifications)

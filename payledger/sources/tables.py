@@ -62,6 +62,27 @@ class TableSource:
     def read(self, table: str) -> DataFrame:
         return read_table(self.spark, self.path(table), table)
 
+    def is_folder(self, table: str) -> bool:
+        """Whether the table is a folder of files (else a single file)."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.getFileStatus(path).isDirectory()
+
+    def stream(self, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+        """The table as a streaming source with its declared schema.
+
+        New files landing in a table folder become new micro-batches.  A
+        table stored as one file is read from its parent folder through a
+        file-name filter, since a streaming source needs a folder.
+        """
+        reader = self.spark.readStream.schema(schemas.TABLES[table])
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        if self.is_folder(table):
+            return reader.parquet(self.path(table))
+        return reader.option("pathGlobFilter", f"{table}.parquet").parquet(self.root)
+
     def __getattr__(self, table: str) -> DataFrame:
         if table in schemas.TABLES:
             return self.read(table)
