@@ -73,3 +73,16 @@ def amounts_from_minor(items: DataFrame, currencies: DataFrame) -> DataFrame:
     )
     amount = F.when(~missing & f.isNotNull() & in_range, quotient.cast(schemas.LEDGER_AMOUNT))
     return df.select("seq", "item_index", "amount_value", "amount_currency", amount.alias("amount"), reason.alias("reason"))
+
+
+# DuckDB statement over the stored tables that states the expected result.
+AMOUNTS_TO_MINOR_SQL = """
+SELECT c.seq, c.amount, c.currency,
+       CASE WHEN c.amount IS NULL OR x.minor_factor IS NULL
+                 OR c.amount * x.minor_factor <> floor(c.amount * x.minor_factor) THEN NULL
+            ELSE CAST(c.amount * x.minor_factor AS BIGINT) END AS amount_minor,
+       CASE WHEN c.amount IS NULL THEN NULL
+            WHEN x.minor_factor IS NULL THEN 'UNKNOWN_CURRENCY'
+            WHEN c.amount * x.minor_factor <> floor(c.amount * x.minor_factor) THEN 'FRACTIONAL_MINOR_UNIT' END AS reason
+FROM commands c LEFT JOIN currencies x ON x.currency = c.currency
+"""

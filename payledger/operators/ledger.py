@@ -228,3 +228,43 @@ SELECT tenant_id, payment_id, count(*) AS transactions,
        CASE WHEN count(*) = 1 THEN min(psp_reference) END AS psp_reference
 FROM responses GROUP BY tenant_id, payment_id
 """
+
+
+def duck_is_object(x: str) -> str:
+    """DuckDB text: ``x`` is a JSON object (invalid text is never parsed further)."""
+    return f"CASE WHEN json_valid({x}) THEN json_type({x}) = 'OBJECT' ELSE false END"
+
+
+def duck_json_map(x: str, keep_nulls: bool = True) -> str:
+    """DuckDB text that parses the JSON object text ``x`` into a
+    ``MAP(VARCHAR, VARCHAR)`` the way :func:`json_bag` does; null when ``x`` is
+    not a JSON object."""
+    value = "CASE WHEN json_type(e.value) = 'VARCHAR' THEN json_extract_string(e.value, '$') ELSE e.value::VARCHAR END"
+    guarded = f"CASE WHEN {duck_is_object(x)} THEN {x} END"
+    entries = f"map_entries(json_transform({guarded}, '\"MAP(VARCHAR, JSON)\"'))"
+    if not keep_nulls:
+        entries = f"list_filter({entries}, lambda e: e.value IS NOT NULL)"
+    return (
+        f"CASE WHEN {duck_is_object(x)} THEN "
+        f"map_from_entries(list_transform({entries}, lambda e: {{'key': e.key, 'value': {value}}})) END"
+    )
+
+
+PAYMENT_HISTORY_SQL = f"""
+SELECT tenant_id, payment_id,
+       CAST(row_number() OVER (PARTITION BY tenant_id, payment_id ORDER BY record_id DESC) AS INTEGER) AS history_rank,
+       record_id, payment_transaction_id, transaction_type, transaction_status, amount, currency,
+       session_id AS first_reference, reference AS second_reference, created_date, created_date AS effective_date,
+       coalesce({duck_json_map('additional_data', keep_nulls=False)}, MAP {{}}::MAP(VARCHAR, VARCHAR)) AS properties
+FROM responses
+"""
+
+TRANSACTION_GATEWAY_VIEW_SQL = f"""
+SELECT record_id, payment_transaction_id, transaction_type, psp_reference AS first_reference,
+       session_id AS second_reference, NULL::VARCHAR AS status, psp_error_codes AS gateway_error,
+       psp_error_codes AS gateway_error_code, amount, nullif(currency, '') AS currency, created_date,
+       created_date AS effective_date,
+       {duck_json_map('additional_data', keep_nulls=False)} AS properties,
+       additional_data IS NOT NULL AND NOT {duck_is_object('additional_data')} AS properties_malformed
+FROM responses
+"""

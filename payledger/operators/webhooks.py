@@ -317,3 +317,79 @@ def redelivered(items: DataFrame, notifications: DataFrame) -> DataFrame:
         F.when(in_log, F.col("lg._first_log")).otherwise(F.col("ff._first_seq")).alias("first_seen"),
         in_log.alias("in_log"),
     )
+
+
+# DuckDB statements over the stored tables (registered as views under their
+# table names) that state the expected item, match and amount results.
+WEBHOOK_ITEMS_SQL = """
+WITH bodies AS (
+  SELECT seq, received_at,
+         CASE WHEN CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
+              THEN CASE WHEN json_type(json_extract(body, '$.notificationItems')) = 'ARRAY'
+                             AND json_array_length(json_extract(body, '$.notificationItems')) > 0
+                        THEN json_extract(body, '$.notificationItems[*]') END END AS items
+  FROM webhooks
+), elements AS (
+  SELECT seq, received_at, NULL::INTEGER AS item_index, NULL::JSON AS nri FROM bodies WHERE items IS NULL
+  UNION ALL
+  SELECT seq, received_at, item_index, json_extract(el, '$.NotificationRequestItem') AS nri
+  FROM (SELECT seq, received_at, unnest(items) AS el, CAST(generate_subscripts(items, 1) - 1 AS INTEGER) AS item_index
+        FROM bodies WHERE items IS NOT NULL)
+), fields AS (
+  SELECT seq, item_index, received_at,
+         CASE WHEN json_type(nri) = 'OBJECT' THEN nri END AS nri
+  FROM elements
+)
+SELECT seq, item_index, received_at,
+       json_extract_string(nri, '$.pspReference') AS psp_reference,
+       json_extract_string(nri, '$.originalReference') AS original_reference,
+       json_extract_string(nri, '$.merchantAccountCode') AS merchant_account_code,
+       json_extract_string(nri, '$.merchantReference') AS merchant_reference,
+       TRY_CAST(json_extract_string(nri, '$.amount.value') AS BIGINT) AS amount_value,
+       json_extract_string(nri, '$.amount.currency') AS amount_currency,
+       json_extract_string(nri, '$.eventCode') AS event_code,
+       CASE json_extract_string(nri, '$.success') WHEN 'true' THEN TRUE WHEN 'false' THEN FALSE END AS success,
+       json_extract_string(nri, '$.reason') AS gateway_reason,
+       json_extract_string(nri, '$.additionalData.hmacSignature') AS hmac_signature,
+       json_extract_string(nri, '$.additionalData."recurring.recurringDetailReference"') AS recurring_detail_reference,
+       CASE WHEN item_index IS NULL OR nri IS NULL THEN 'MALFORMED' WHEN item_index > 0 THEN 'NOT_FIRST_ITEM' END AS reason
+FROM fields
+"""
+
+NOTIFICATION_MATCH_SQL = f"""
+WITH items AS ({WEBHOOK_ITEMS_SQL}),
+cand AS (
+  SELECT i.seq, i.item_index, count(r.record_id) AS n, any_value(r.tenant_id) AS tenant_id,
+         any_value(r.account_id) AS account_id, any_value(r.payment_id) AS payment_id,
+         any_value(r.payment_transaction_id) AS payment_transaction_id, any_value(r.record_id) AS ledger_record_id
+  FROM items i
+  LEFT JOIN responses r ON i.reason IS NULL AND r.payment_transaction_id = i.merchant_reference
+                       AND r.created_date <= i.received_at
+  GROUP BY i.seq, i.item_index
+)
+SELECT i.seq, i.item_index, i.merchant_reference,
+       CASE WHEN i.reason IS NULL AND c.n = 1 THEN c.tenant_id END AS tenant_id,
+       CASE WHEN i.reason IS NULL AND c.n = 1 THEN c.account_id END AS account_id,
+       CASE WHEN i.reason IS NULL AND c.n = 1 THEN c.payment_id END AS payment_id,
+       CASE WHEN i.reason IS NULL AND c.n = 1 THEN c.payment_transaction_id END AS payment_transaction_id,
+       CASE WHEN i.reason IS NULL AND c.n = 1 THEN c.ledger_record_id END AS ledger_record_id,
+       CASE WHEN i.reason IS NOT NULL THEN i.reason WHEN c.n = 0 THEN 'UNKNOWN_REFERENCE'
+            WHEN c.n > 1 THEN 'AMBIGUOUS_REFERENCE' END AS reason
+FROM items i JOIN cand c ON c.seq = i.seq AND c.item_index IS NOT DISTINCT FROM i.item_index
+"""
+
+AMOUNTS_FROM_MINOR_SQL = f"""
+WITH items AS ({WEBHOOK_ITEMS_SQL}),
+q AS (
+  SELECT i.seq, i.item_index, i.amount_value, i.amount_currency, x.minor_factor,
+         CAST(i.amount_value AS DECIMAL(38, 9)) / x.minor_factor AS quotient
+  FROM items i LEFT JOIN currencies x ON x.currency = i.amount_currency
+)
+SELECT seq, item_index, amount_value, amount_currency,
+       CASE WHEN amount_value IS NULL OR amount_currency IS NULL OR minor_factor IS NULL OR abs(quotient) >= 1000000
+            THEN NULL ELSE CAST(quotient AS DECIMAL(15, 9)) END AS amount,
+       CASE WHEN amount_value IS NULL OR amount_currency IS NULL THEN NULL
+            WHEN minor_factor IS NULL THEN 'UNKNOWN_CURRENCY'
+            WHEN abs(quotient) >= 1000000 THEN 'AMOUNT_OUT_OF_RANGE' END AS reason
+FROM q
+"""
