@@ -301,3 +301,134 @@ def screen_checkouts(enriched: DataFrame, methods: DataFrame, settings: DataFram
 
 def settings_columns() -> dict[str, Column]:
     return effective()
+
+
+# DuckDB statements over the stored tables that state the expected results,
+# written the direct way: each refund or void counts its snapshot rows with a
+# join on the payment and the time condition.
+def _screening_sql(settled_ledger_sql: str) -> str:
+    return f"""
+WITH s AS (SELECT DISTINCT * FROM tenant_settings),
+own AS (SELECT * FROM s WHERE tenant_id IS NOT NULL),
+def AS (SELECT * FROM s WHERE tenant_id IS NULL),
+m AS (SELECT payment_method_id, tenant_id, is_recurring, is_deleted, recurring_detail_reference,
+             row_number() OVER (PARTITION BY payment_method_id ORDER BY record_id DESC) AS rn
+      FROM payment_methods),
+c AS (
+  SELECT c.*, x.minor_factor,
+         CASE WHEN o.tenant_id IS NOT NULL THEN o.has_api_key ELSE d.has_api_key END AS e_has_api_key,
+         CASE WHEN o.tenant_id IS NOT NULL THEN o.merchant_account ELSE d.merchant_account END AS e_merchant_account,
+         mm.payment_method_id AS m_id, mm.tenant_id AS m_tenant, mm.is_recurring AS m_rec, mm.is_deleted AS m_del,
+         mm.recurring_detail_reference AS m_token
+  FROM commands c
+  LEFT JOIN currencies x ON x.currency = c.currency
+  LEFT JOIN own o ON o.tenant_id = c.tenant_id
+  LEFT JOIN def d ON TRUE
+  LEFT JOIN m mm ON mm.rn = 1 AND c.transaction_type = 'PURCHASE' AND mm.payment_method_id = c.payment_method_id
+),
+checks AS (
+  SELECT *,
+         CASE WHEN transaction_type = 'PURCHASE' AND m_id IS NULL THEN 'UNKNOWN_METHOD' END AS route_reason,
+         CASE WHEN NOT (coalesce(e_has_api_key, false) AND nullif(e_merchant_account, '') IS NOT NULL)
+              THEN 'MISSING_SETTINGS' END AS gate_reason,
+         CASE WHEN amount IS NULL THEN 'MISSING_AMOUNT' WHEN minor_factor IS NULL THEN 'UNKNOWN_CURRENCY'
+              WHEN amount * minor_factor <> floor(amount * minor_factor) THEN 'FRACTIONAL_MINOR_UNIT'
+              WHEN abs(amount) >= 1000000 THEN 'AMOUNT_OUT_OF_RANGE' END AS amount_reason
+  FROM c
+),
+snapshot AS (
+  SELECT tenant_id, payment_id, created_date, record_id, amount, currency, psp_reference
+  FROM ({settled_ledger_sql})
+  UNION ALL
+  SELECT tenant_id, payment_id, requested_at, seq, CAST(amount AS DECIMAL(15, 9)), currency, NULL
+  FROM checks WHERE transaction_type = 'PURCHASE' AND coalesce(route_reason, gate_reason, amount_reason) IS NULL
+),
+counted AS (
+  SELECT k.seq, count(sn.record_id) AS n, any_value(sn.record_id) AS o_id, any_value(sn.amount) AS o_amount,
+         any_value(sn.currency) AS o_currency, any_value(sn.psp_reference) AS o_psp
+  FROM checks k
+  LEFT JOIN snapshot sn ON sn.tenant_id = k.tenant_id AND sn.payment_id = k.payment_id
+                       AND sn.created_date <= k.requested_at
+  WHERE k.transaction_type IN ('REFUND', 'VOID')
+  GROUP BY k.seq
+),
+own_checks AS (
+  SELECT k.seq, k.tenant_id, k.payment_id, k.transaction_type, k.amount, k.currency, q.n,
+         CASE WHEN q.n = 1 THEN q.o_id END AS original_record_id,
+         CASE WHEN q.n = 1 THEN q.o_amount END AS original_amount,
+         CASE WHEN q.n = 1 THEN q.o_currency END AS original_currency,
+         CASE WHEN q.n = 1 THEN q.o_psp END AS original_psp_reference,
+         CASE WHEN q.n > 1 THEN 'AMBIGUOUS_PAYMENT' WHEN q.n = 0 THEN 'NO_PURCHASE'
+              WHEN k.transaction_type = 'REFUND' AND (k.amount IS NULL OR q.o_amount IS NULL) THEN 'MISSING_AMOUNT'
+              WHEN k.transaction_type = 'REFUND' AND k.amount > q.o_amount THEN 'EXCEEDS_PURCHASE'
+              WHEN k.transaction_type = 'REFUND' AND k.amount = 0 THEN 'ZERO_AMOUNT' END AS own_reason
+  FROM checks k JOIN counted q ON q.seq = k.seq
+),
+screened AS (
+  SELECT *,
+         CASE WHEN seq > min(CASE WHEN own_reason IS NULL THEN seq END) OVER (PARTITION BY tenant_id, payment_id)
+              THEN 'AMBIGUOUS_PAYMENT' ELSE own_reason END AS screen_reason
+  FROM own_checks
+),
+verdicts AS (
+  SELECT k.*, sc.screen_reason, sc.original_record_id, sc.original_amount, sc.original_currency,
+         sc.original_psp_reference,
+         CASE WHEN k.transaction_type IN ('AUTHORIZE', 'CAPTURE', 'CREDIT') THEN 'UNSUPPORTED'
+              WHEN k.transaction_type NOT IN ('PURCHASE', 'REFUND', 'VOID') THEN 'UNKNOWN_TYPE'
+              WHEN k.transaction_type = 'PURCHASE' THEN coalesce(k.route_reason, k.gate_reason, k.amount_reason)
+              WHEN k.transaction_type = 'REFUND' THEN coalesce(sc.screen_reason, k.gate_reason, k.amount_reason)
+              ELSE coalesce(sc.screen_reason, k.gate_reason) END AS reason
+  FROM checks k LEFT JOIN screened sc ON sc.seq = k.seq
+)"""
+
+
+_SCREENING = _screening_sql(L.SETTLED_LEDGER_SQL)
+
+COMMAND_VERDICTS_SQL = _SCREENING + """
+SELECT seq, tenant_id, payment_id, payment_transaction_id, transaction_type, reason FROM verdicts
+"""
+
+REFUND_SCREENING_SQL = _SCREENING + """
+SELECT seq, tenant_id, payment_id, original_record_id, original_amount, original_psp_reference,
+       screen_reason AS reason,
+       list_filter([CASE WHEN amount < 0 THEN 'NEGATIVE_AMOUNT' END,
+                    CASE WHEN original_currency <> currency THEN 'OTHER_CURRENCY' END], lambda x: x IS NOT NULL)
+         AS warnings
+FROM verdicts WHERE transaction_type = 'REFUND'
+"""
+
+VOID_SCREENING_SQL = _SCREENING + """
+SELECT seq, tenant_id, payment_id, original_record_id, original_psp_reference, screen_reason AS reason
+FROM verdicts WHERE transaction_type = 'VOID'
+"""
+
+PURCHASE_ROUTING_SQL = _SCREENING + """
+SELECT seq, payment_method_id,
+       CASE WHEN m_id IS NOT NULL THEN CASE WHEN m_rec IN (1, 49) THEN 'RECURRING' WHEN m_rec IN (0, 48) THEN 'ONE_TIME' END END
+         AS method_kind,
+       CASE WHEN m_id IS NOT NULL THEN CASE WHEN is_checkout THEN 'SESSION' ELSE 'TOKEN' END END AS route,
+       m_token AS recurring_detail_reference,
+       route_reason AS reason,
+       list_filter([CASE WHEN m_id IS NOT NULL AND m_del IN (1, 49) THEN 'DELETED_METHOD' END,
+                    CASE WHEN m_id IS NOT NULL AND m_tenant <> tenant_id THEN 'OTHER_TENANT_METHOD' END],
+                   lambda x: x IS NOT NULL) AS warnings
+FROM verdicts WHERE transaction_type = 'PURCHASE'
+"""
+
+UNSUPPORTED_COMMANDS_SQL = """
+SELECT seq, tenant_id, account_id, payment_id, payment_transaction_id, transaction_type,
+       'CANCELED' AS status, 'INTERNAL' AS error_code, 'UNSUPPORTED' AS reason, NULL::DECIMAL(15, 9) AS amount
+FROM commands WHERE transaction_type IN ('AUTHORIZE', 'CAPTURE', 'CREDIT')
+"""
+
+CHECKOUT_ENRICH_SQL = """
+SELECT k.seq, k.requested_at, k.tenant_id, k.account_id, k.payment_id, k.payment_transaction_id, k.payment_method_id,
+       'PURCHASE' AS transaction_type,
+       CASE WHEN a.account_id IS NOT NULL THEN TRY_CAST(CAST(k.amount AS DECIMAL(38, 9)) / x.minor_factor AS DECIMAL(18, 9)) END
+         AS amount,
+       a.currency, TRUE AS is_checkout,
+       CASE WHEN a.account_id IS NULL THEN 'UNKNOWN_ACCOUNT' END AS reason
+FROM checkouts k
+LEFT JOIN accounts a ON a.account_id = k.account_id AND a.tenant_id = k.tenant_id
+LEFT JOIN currencies x ON x.currency = a.currency
+"""

@@ -198,3 +198,55 @@ def methods_refresh(methods: DataFrame, changes: DataFrame, settings: DataFrame,
     combined = methods.select(*schemas.METHOD_COLUMNS).unionByName(accepted_method_rows(regs))
     deleted = soft_delete(combined, changes, respect_time=True)
     return token_capture(deleted, notifications, payments)
+
+
+def _duck_flag(c: str) -> str:
+    return f"CASE WHEN {c} IN (1, 49) THEN TRUE WHEN {c} IN (0, 48) THEN FALSE END"
+
+
+_DECODED_METHODS = f"""
+SELECT record_id, account_id, payment_method_id, {_duck_flag('is_recurring')} AS is_recurring,
+       {_duck_flag('is_default')} AS is_default, {_duck_flag('is_deleted')} AS is_deleted,
+       recurring_detail_reference, additional_data, created_date, updated_date, tenant_id
+FROM payment_methods"""
+
+# DuckDB statements over the stored tables that state the expected results.
+ACTIVE_METHODS_SQL = f"""
+SELECT tenant_id, account_id, payment_method_id, is_default, NULL::VARCHAR AS external_payment_method_id
+FROM (SELECT *, row_number() OVER (PARTITION BY payment_method_id ORDER BY record_id DESC) AS rn
+      FROM ({_DECODED_METHODS}))
+WHERE rn = 1 AND is_deleted = FALSE
+"""
+
+LATEST_ACTIVE_METHOD_SQL = f"""
+SELECT * EXCLUDE (rn)
+FROM (SELECT *, row_number() OVER (PARTITION BY payment_method_id ORDER BY record_id DESC) AS rn
+      FROM ({_DECODED_METHODS}) WHERE is_deleted = FALSE)
+WHERE rn = 1
+"""
+
+METHOD_DELETE_SQL = f"""
+SELECT m.* REPLACE (CASE WHEN EXISTS (SELECT 1 FROM method_changes c WHERE c.action = 'DELETE'
+                                       AND c.tenant_id = m.tenant_id AND c.payment_method_id = m.payment_method_id)
+                         THEN TRUE ELSE m.is_deleted END AS is_deleted)
+FROM ({_DECODED_METHODS}) m
+"""
+
+TOKEN_CAPTURE_SQL = f"""
+WITH carried AS (
+  SELECT n.tenant_id, p.payment_method_id, n.created_date, n.record_id,
+         CASE WHEN CASE WHEN json_valid(n.additional_data) THEN json_type(n.additional_data) = 'OBJECT' ELSE false END
+              THEN json_extract_string(n.additional_data, '$."recurring.recurringDetailReference"') END AS token
+  FROM notifications n JOIN payments p ON p.tenant_id = n.tenant_id AND p.payment_id = n.payment_id
+), won AS (
+  SELECT tenant_id, payment_method_id, token
+  FROM (SELECT *, row_number() OVER (PARTITION BY tenant_id, payment_method_id
+                                     ORDER BY created_date DESC, record_id DESC) AS rn
+        FROM carried WHERE token IS NOT NULL AND token <> '')
+  WHERE rn = 1
+)
+SELECT m.* REPLACE (CASE WHEN w.tenant_id IS NOT NULL THEN w.token ELSE m.recurring_detail_reference END
+                    AS recurring_detail_reference)
+FROM ({_DECODED_METHODS}) m
+LEFT JOIN won w ON w.tenant_id = m.tenant_id AND w.payment_method_id = m.payment_method_id
+"""

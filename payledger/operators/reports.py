@@ -183,3 +183,96 @@ def chargeback_exposure(responses: DataFrame, notifications: DataFrame) -> DataF
         F.col("last.created_date").alias("chargeback_at"),
         "purchase_amount", "currency",
     )
+
+
+def _duck_flag(c: str) -> str:
+    return f"CASE WHEN {c} IN (1, 49) THEN TRUE WHEN {c} IN (0, 48) THEN FALSE END"
+
+
+# DuckDB statements over the stored tables that state the expected results.
+SETTLEMENT_DAILY_SUMMARY_SQL = f"""
+SELECT tenant_id, CAST(created_date AS DATE) AS activity_date, event_code, {_duck_flag('success')} AS success, currency,
+       count(*) AS notifications, count(DISTINCT psp_reference) AS psp_references,
+       CAST(sum(amount) AS DECIMAL(25, 9)) AS amount_total
+FROM notifications GROUP BY ALL
+"""
+
+NOTIFICATION_RETRY_REPORT_SQL = """
+SELECT psp_reference, event_code, count(*) AS copies, min(created_date) AS first_created,
+       max(created_date) AS last_created,
+       coalesce(bool_or(success IN (1, 49)), false) AND coalesce(bool_or(success IN (0, 48)), false) AS conflicting,
+       count(DISTINCT tenant_id) AS tenants
+FROM notifications WHERE psp_reference IS NOT NULL
+GROUP BY psp_reference, event_code HAVING count(*) > 1
+"""
+
+ORPHAN_LEDGER_PAYMENTS_SQL = """
+SELECT r.tenant_id, r.payment_id, 'LEDGER_ONLY' AS side, count(*) AS ledger_rows
+FROM responses r
+WHERE NOT EXISTS (SELECT 1 FROM payments p WHERE p.tenant_id = r.tenant_id AND p.payment_id = r.payment_id)
+GROUP BY r.tenant_id, r.payment_id
+UNION ALL
+SELECT DISTINCT p.tenant_id, p.payment_id, 'HOST_ONLY', 0
+FROM payments p
+WHERE NOT EXISTS (SELECT 1 FROM responses r WHERE r.tenant_id = p.tenant_id AND r.payment_id = p.payment_id)
+"""
+
+REFUND_EXPOSURE_SQL = """
+SELECT tenant_id, payment_id,
+       CAST(sum(amount) FILTER (WHERE transaction_type = 'PURCHASE') AS DECIMAL(25, 9)) AS purchase_amount,
+       CAST(coalesce(sum(amount) FILTER (WHERE transaction_type = 'REFUND'), 0) AS DECIMAL(25, 9)) AS refund_amount,
+       count(*) FILTER (WHERE transaction_type = 'REFUND') AS refunds,
+       count(*) FILTER (WHERE transaction_type = 'VOID') AS voids,
+       coalesce(sum(amount) FILTER (WHERE transaction_type = 'REFUND'), 0)
+         > sum(amount) FILTER (WHERE transaction_type = 'PURCHASE') AS over_refunded
+FROM responses GROUP BY tenant_id, payment_id
+HAVING count(*) FILTER (WHERE transaction_type = 'PURCHASE') > 0
+"""
+
+PAYMENT_STATUS_TIMELINE_SQL = """
+SELECT r.record_id, n.record_id AS notification_record_id,
+       CAST(row_number() OVER (PARTITION BY r.record_id ORDER BY n.created_date, n.record_id) AS INTEGER) AS step_no,
+       CASE WHEN n.success IN (1, 49) THEN 'PROCESSED' ELSE 'ERROR' END AS status,
+       n.psp_reference, n.event_code, n.created_date AS applied_at
+FROM responses r
+JOIN notifications n ON n.tenant_id = r.tenant_id AND n.payment_id = r.payment_id
+ AND n.created_date >= r.created_date AND n.success IN (0, 1, 48, 49)
+"""
+
+PENDING_TRANSACTIONS_AS_OF_SQL = """
+WITH r AS (SELECT * FROM responses WHERE created_date <= TIMESTAMP '2026-07-01 00:00:00'),
+n AS (SELECT * FROM notifications WHERE created_date <= TIMESTAMP '2026-07-01 00:00:00' AND success IN (0, 1, 48, 49)),
+last AS (
+  SELECT r.record_id, CASE WHEN n.success IN (1, 49) THEN 'PROCESSED' ELSE 'ERROR' END AS status,
+         row_number() OVER (PARTITION BY r.record_id ORDER BY n.created_date DESC, n.record_id DESC) AS rn
+  FROM r JOIN n ON n.tenant_id = r.tenant_id AND n.payment_id = r.payment_id AND n.created_date >= r.created_date
+)
+SELECT r.record_id, r.tenant_id, r.payment_id, r.payment_transaction_id, r.transaction_type, r.created_date,
+       CAST(floor(epoch_us(TIMESTAMP '2026-07-01 00:00:00' - r.created_date) / 3600000000) AS BIGINT) AS age_hours
+FROM r LEFT JOIN last l ON l.record_id = r.record_id AND l.rn = 1
+WHERE coalesce(l.status, r.transaction_status) = 'PENDING'
+"""
+
+TENANT_VOLUME_DAILY_SQL = """
+SELECT tenant_id, CAST(created_date AS DATE) AS activity_date, transaction_type, currency,
+       count(*) AS transactions, count(DISTINCT account_id) AS accounts,
+       CAST(sum(amount) AS DECIMAL(25, 9)) AS amount_total
+FROM responses GROUP BY ALL
+"""
+
+CHARGEBACK_EXPOSURE_SQL = """
+WITH last AS (
+  SELECT * FROM (
+    SELECT n.*, row_number() OVER (PARTITION BY tenant_id, payment_id ORDER BY created_date DESC, record_id DESC) AS rn
+    FROM notifications n WHERE success IN (0, 1, 48, 49) AND tenant_id IS NOT NULL AND payment_id IS NOT NULL)
+  WHERE rn = 1 AND event_code = 'CHARGEBACK'
+), p AS (
+  SELECT tenant_id, payment_id,
+         CAST(sum(amount) FILTER (WHERE transaction_type = 'PURCHASE') AS DECIMAL(25, 9)) AS purchase_amount,
+         arg_min(currency, record_id) FILTER (WHERE transaction_type = 'PURCHASE') AS currency
+  FROM responses GROUP BY tenant_id, payment_id
+)
+SELECT p.tenant_id, p.payment_id, l.psp_reference AS chargeback_psp_reference, l.created_date AS chargeback_at,
+       p.purchase_amount, p.currency
+FROM p JOIN last l ON l.tenant_id = p.tenant_id AND l.payment_id = p.payment_id
+"""

@@ -165,3 +165,61 @@ def tenant_settings_audit(settings: DataFrame, *tenant_sources: DataFrame) -> Da
         registration_ready().alias("registration_ready"),
         effective()["environment"].alias("environment"),
     )
+
+
+# DuckDB statements over the stored tables that state the expected results.
+# ``_SETTINGS_CTE`` resolves every tenant of ``{facts}`` to its own settings
+# row, else the default row taken whole.
+_SETTINGS_CTE = """
+s AS (SELECT DISTINCT * FROM tenant_settings),
+own AS (SELECT * FROM s WHERE tenant_id IS NOT NULL),
+def AS (SELECT * FROM s WHERE tenant_id IS NULL),
+eff AS (
+  SELECT f.*, o.tenant_id IS NULL AS uses_default,
+         CASE WHEN o.tenant_id IS NOT NULL THEN o.has_api_key ELSE d.has_api_key END AS e_has_api_key,
+         CASE WHEN o.tenant_id IS NOT NULL THEN o.hmac_key ELSE d.hmac_key END AS e_hmac_key,
+         CASE WHEN o.tenant_id IS NOT NULL THEN o.merchant_account ELSE d.merchant_account END AS e_merchant_account,
+         CASE WHEN o.tenant_id IS NOT NULL THEN o.return_url ELSE d.return_url END AS e_return_url,
+         CASE WHEN o.tenant_id IS NOT NULL THEN o.capture_delay_hours ELSE d.capture_delay_hours END AS e_capture_delay_hours,
+         CASE WHEN o.tenant_id IS NOT NULL THEN o.environment ELSE d.environment END AS e_environment,
+         CASE WHEN o.tenant_id IS NOT NULL THEN o.region ELSE d.region END AS e_region
+  FROM ({facts}) f LEFT JOIN own o ON o.tenant_id = f.tenant_id LEFT JOIN def d ON TRUE
+)"""
+
+TENANT_ENRICH_SQL = "WITH " + _SETTINGS_CTE.format(facts="SELECT seq, tenant_id FROM commands") + """
+SELECT seq, tenant_id, uses_default, e_has_api_key AS has_api_key,
+       nullif(e_merchant_account, '') AS merchant_account, nullif(e_return_url, '') AS return_url,
+       CASE WHEN regexp_full_match(e_capture_delay_hours, '[+-]?[0-9]+') THEN TRY_CAST(e_capture_delay_hours AS INTEGER) END
+         AS capture_delay_hours,
+       coalesce(nullif(e_environment, ''), 'TEST') AS environment, nullif(e_region, '') AS region
+FROM eff
+"""
+
+TENANT_GATE_SQL = "WITH " + _SETTINGS_CTE.format(facts="""
+  SELECT 'commands' AS input_table, seq, tenant_id, 'PAYMENT' AS purpose FROM commands
+  UNION ALL
+  SELECT 'method_changes', seq, tenant_id, 'REGISTRATION' FROM method_changes WHERE action = 'ADD'""") + """
+SELECT input_table, seq, tenant_id, purpose,
+       CASE WHEN NOT (coalesce(e_has_api_key, false) AND nullif(e_merchant_account, '') IS NOT NULL
+                      AND (purpose = 'PAYMENT'
+                           OR (nullif(e_hmac_key, '') IS NOT NULL AND nullif(e_return_url, '') IS NOT NULL)))
+            THEN 'MISSING_SETTINGS' END AS reason
+FROM eff
+"""
+
+TENANT_SETTINGS_AUDIT_SQL = "WITH " + _SETTINGS_CTE.format(facts="""
+  SELECT DISTINCT tenant_id FROM (
+    SELECT tenant_id FROM tenant_settings UNION ALL SELECT tenant_id FROM accounts
+    UNION ALL SELECT tenant_id FROM responses UNION ALL SELECT tenant_id FROM commands
+    UNION ALL SELECT tenant_id FROM method_changes) WHERE tenant_id IS NOT NULL""") + """
+SELECT tenant_id, uses_default,
+       list_filter([CASE WHEN NOT coalesce(e_has_api_key, false) THEN 'api_key' END,
+                    CASE WHEN nullif(e_hmac_key, '') IS NULL THEN 'hmac_key' END,
+                    CASE WHEN nullif(e_merchant_account, '') IS NULL THEN 'merchant_account' END,
+                    CASE WHEN nullif(e_return_url, '') IS NULL THEN 'return_url' END], lambda x: x IS NOT NULL) AS missing,
+       coalesce(e_has_api_key, false) AND nullif(e_merchant_account, '') IS NOT NULL AS payment_ready,
+       coalesce(e_has_api_key, false) AND nullif(e_merchant_account, '') IS NOT NULL
+         AND nullif(e_hmac_key, '') IS NOT NULL AND nullif(e_return_url, '') IS NOT NULL AS registration_ready,
+       coalesce(nullif(e_environment, ''), 'TEST') AS environment
+FROM eff
+"""
