@@ -26,7 +26,7 @@ from payledger import schemas
 from payledger.functions.columns import decode_flag
 from payledger.operators import amounts as A
 from payledger.operators import ledger as L
-from payledger.operators.common import first_reason, null_of
+from payledger.operators.common import first_reason, join_key, null_of
 from payledger.operators.methods import newest_per
 from payledger.operators.tenants import PAYMENT, effective, gate_reason, resolve_settings
 
@@ -69,7 +69,7 @@ def route_purchases(cmds: DataFrame, methods: DataFrame) -> DataFrame:
 
     The method is found by id alone (newest row per id); ``route_reason`` is
     ``UNKNOWN_METHOD`` when there is none.  Other commands get null routing
-    columns without taking part in the join.
+    columns; they pass through the same join under keys that match nothing.
     """
     newest = newest_per(
         methods.select("payment_method_id", "record_id", "tenant_id", "is_recurring", "is_deleted",
@@ -80,15 +80,9 @@ def route_purchases(cmds: DataFrame, methods: DataFrame) -> DataFrame:
         F.col("is_recurring").alias("_m_recurring"), F.col("is_deleted").alias("_m_deleted"),
         F.col("recurring_detail_reference").alias("_m_token"),
     )
-    joinable = (F.col("transaction_type") == PURCHASE) & F.col("payment_method_id").isNotNull()
-    joinable = F.coalesce(joinable, F.lit(False))
-    left = cmds.where(joinable).join(newest, F.col("payment_method_id") == F.col("_m_id"), "left")
-    rest = cmds.where(~joinable)
-    for c, t in [("_m_id", "string"), ("_m_tenant", "string"), ("_m_recurring", "boolean"),
-                 ("_m_deleted", "boolean"), ("_m_token", "string")]:
-        rest = rest.withColumn(c, null_of(t))
-    both = left.unionByName(rest)
     purchase = F.col("transaction_type") == PURCHASE
+    probe = cmds.withColumn("_key", join_key("payment_method_id", purchase, "seq"))
+    both = probe.join(newest, F.col("_key") == F.col("_m_id"), "left")
     found = F.col("_m_id").isNotNull()
     return both.select(
         *cmds.columns,
@@ -135,13 +129,12 @@ def screen_refunds_and_voids(cmds: DataFrame, snapshot: DataFrame) -> DataFrame:
     ``original_psp_reference``.  Other commands pass through with nulls.
     """
     rv = F.coalesce(F.col("transaction_type").isin(REFUND, VOID), F.lit(False))
-    todo = cmds.where(rv)
-    rest = cmds.where(~rv)
     summary = L.two_earliest(snapshot, L.PAYMENT_KEY, ["amount", "currency", "psp_reference"]).select(
         F.col("tenant_id").alias("_s_tenant"), F.col("payment_id").alias("_s_payment"), "first", "second_created"
     )
-    joined = todo.join(
-        summary, (F.col("tenant_id") == F.col("_s_tenant")) & (F.col("payment_id") == F.col("_s_payment")), "left"
+    probe = cmds.withColumn("_key", join_key("payment_id", rv, "seq"))
+    joined = probe.join(
+        summary, (F.col("tenant_id") == F.col("_s_tenant")) & (F.col("_key") == F.col("_s_payment")), "left"
     )
     none, one = L.rows_existing_at("first", "second_created", F.col("requested_at"))
     orig_amount = F.col("first.amount")
@@ -154,29 +147,22 @@ def screen_refunds_and_voids(cmds: DataFrame, snapshot: DataFrame) -> DataFrame:
         .when(is_refund & (amt > orig_amount), F.lit(EXCEEDS_PURCHASE))
         .when(is_refund & (amt == 0), F.lit(ZERO_AMOUNT))
     )
-    with_own = joined.withColumn("_own", own)
-    per_payment = Window.partitionBy("tenant_id", "payment_id")
-    first_pass = F.min(F.when(F.col("_own").isNull(), F.col("seq"))).over(per_payment)
+    with_own = joined.withColumn("_own", F.when(rv, own))
+    # Same partitioning as the join above, so the window needs no new shuffle.
+    per_payment = Window.partitionBy("tenant_id", "_key")
+    first_pass = F.min(F.when(rv & F.col("_own").isNull(), F.col("seq"))).over(per_payment)
     reason = F.when(first_pass.isNotNull() & (F.col("seq") > first_pass), F.lit(AMBIGUOUS_PAYMENT)).otherwise(F.col("_own"))
-    screened = with_own.select(
+    return with_own.select(
         *cmds.columns,
-        reason.alias("screen_reason"),
+        F.when(rv, reason).alias("screen_reason"),
         F.when(is_refund, warnings(
             (amt < 0, NEGATIVE_AMOUNT),
             (one & (F.col("first.currency") != F.col("currency")), OTHER_CURRENCY),
         )).alias("screen_warnings"),
-        F.when(one, F.col("first.record_id")).alias("original_record_id"),
-        F.when(one, orig_amount).alias("original_amount"),
-        F.when(one, F.col("first.psp_reference")).alias("original_psp_reference"),
+        F.when(rv & one, F.col("first.record_id")).alias("original_record_id"),
+        F.when(rv & one, orig_amount).alias("original_amount"),
+        F.when(rv & one, F.col("first.psp_reference")).alias("original_psp_reference"),
     )
-    rest = (
-        rest.withColumn("screen_reason", null_of("string"))
-        .withColumn("screen_warnings", null_of("array<string>"))
-        .withColumn("original_record_id", null_of("long"))
-        .withColumn("original_amount", null_of("decimal(15,9)"))
-        .withColumn("original_psp_reference", null_of("string"))
-    )
-    return screened.unionByName(rest)
 
 
 # ---------------------------------------------------------------- the frame

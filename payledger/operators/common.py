@@ -41,3 +41,17 @@ def keep_reason(existing: Column, *checks: tuple[Column, str]) -> Column:
 
 def null_of(dtype: str) -> Column:
     return F.lit(None).cast(dtype)
+
+
+def join_key(key, active: Column, *row_id) -> Column:
+    """``key`` where ``active`` holds; elsewhere a per-row value that matches
+    nothing.
+
+    Rows that must not match (already refused, or with a null key) still go
+    through the same join, so the input is read once; their stand-in keys are
+    distinct, so they spread evenly over the shuffle instead of piling onto the
+    one partition that null keys would hash to.
+    """
+    stand_in = F.concat(F.lit("\u0000"), F.concat_ws(":", *[F.col(c).cast("string") for c in row_id]))
+    k = F.col(key) if isinstance(key, str) else key
+    return F.when(F.coalesce(active, F.lit(False)) & k.isNotNull(), k).otherwise(stand_in)

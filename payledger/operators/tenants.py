@@ -52,19 +52,21 @@ def resolve_settings(df: DataFrame, settings: DataFrame, tenant_col: str = "tena
         F.col("tenant_id").alias("_own_tenant"), F.lit(True).alias("_own_found"),
         *[F.col(f).alias(f"_own_{f}") for f in fields],
     )
-    default = s.where(F.col("tenant_id").isNull()).select(
-        F.lit(1).alias("_def_key"), *[F.col(f).alias(f"_def_{f}") for f in fields],
-    )
-    joined = (
-        df.join(broadcast_if_small(own), F.col(tenant_col) == F.col("_own_tenant"), "left")
-        .withColumn("_def_join", F.lit(1))
-        .join(broadcast_if_small(default), F.col("_def_join") == F.col("_def_key"), "left")
+    # The default row is one value for the whole job: a scalar subquery that
+    # Spark evaluates once, instead of a join that would pair it with every
+    # fact row.  The aggregate always yields exactly one row (null when the
+    # table has no default row).
+    default = (
+        s.where(F.col("tenant_id").isNull())
+        .agg(F.first(F.struct(*fields), ignorenulls=True).alias("_def"))
+        .scalar()
     )
+    joined = df.join(broadcast_if_small(own), F.col(tenant_col) == F.col("_own_tenant"), "left")
     found = F.coalesce(F.col("_own_found"), F.lit(False))
     out = joined.withColumn(f"{prefix}uses_default", ~found)
     for f in fields:
-        out = out.withColumn(f"{prefix}{f}", F.when(found, F.col(f"_own_{f}")).otherwise(F.col(f"_def_{f}")))
-    drop = ["_own_tenant", "_own_found", "_def_key", "_def_join"] + [f"_own_{f}" for f in fields] + [f"_def_{f}" for f in fields]
+        out = out.withColumn(f"{prefix}{f}", F.when(found, F.col(f"_own_{f}")).otherwise(default[f]))
+    drop = ["_own_tenant", "_own_found"] + [f"_own_{f}" for f in fields]
     if with_pads:
         drop.append(f"{prefix}hmac_key")
     return out.drop(*drop)

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from payledger import schemas
 from payledger.functions.columns import hmac_sha256_base64, is_json_object, lookup, signed_text
 from payledger.operators.amounts import ledger_amount_from_minor, with_factor
-from payledger.operators.common import keep_reason, null_of
+from payledger.operators.common import join_key, null_of
 from payledger.operators.ledger import rows_existing_at, two_earliest
 from payledger.operators.tenants import resolve_settings
 
@@ -149,33 +149,30 @@ def notification_match(items: DataFrame, responses: DataFrame, at_arrival: bool
     Candidates are ledger rows whose ``payment_transaction_id`` equals the
     item's ``merchant_reference`` and, with ``at_arrival``, were created at or
     before ``received_at``.  None (or a null reference) is
-    ``UNKNOWN_REFERENCE``; several are ``AMBIGUOUS_REFERENCE``.  All input
+    ``UNKNOWN_REFERENCE``; several are ``AMBIGUOUS_REFERENCE``.  Rows that
+    already carry a reason keep it and get null match columns.  All input
     columns are kept.
     """
-    open_ = F.col("reason").isNull() & F.col("merchant_reference").isNotNull()
-    todo = items.where(open_)
-    done = items.where(~open_).select(
-        "*", *[null_of("long" if c == "ledger_record_id" else "string").alias(c) for c in MATCH_COLUMNS]
-    ).withColumn("reason", F.coalesce("reason", F.lit(UNKNOWN_REFERENCE)))
-
+    open_ = F.col("reason").isNull()
+    keyed = items.withColumn("_key", join_key("merchant_reference", open_, "seq", "item_index"))
     summary = ledger_transactions(responses).withColumnRenamed("payment_transaction_id", "_txn")
-    joined = todo.join(summary, F.col("merchant_reference") == F.col("_txn"), "left")
-    at = F.col("received_at") if at_arrival else F.lit(None).cast("timestamp_ntz")
+    joined = keyed.join(summary, F.col("_key") == F.col("_txn"), "left")
     if at_arrival:
-        none, one = rows_existing_at("first", "second_created", at)
+        none, one = rows_existing_at("first", "second_created", F.col("received_at"))
     else:
         none = F.col("first").isNull()
         one = ~none & F.col("second_created").isNull()
-    matched = joined.select(
+    one = open_ & one
+    return joined.select(
         *[c for c in items.columns if c != "reason"],
         F.when(one, F.col("first.tenant_id")).alias("tenant_id"),
         F.when(one, F.col("first.account_id")).alias("account_id"),
         F.when(one, F.col("first.payment_id")).alias("payment_id"),
         F.when(one, F.col("_txn")).alias("payment_transaction_id"),
         F.when(one, F.col("first.record_id")).alias("ledger_record_id"),
-        F.when(none, F.lit(UNKNOWN_REFERENCE)).when(~one, F.lit(AMBIGUOUS_REFERENCE)).alias("reason"),
+        F.when(~open_, F.col("reason")).when(none, F.lit(UNKNOWN_REFERENCE)).when(~one, F.lit(AMBIGUOUS_REFERENCE))
+        .alias("reason"),
     )
-    return matched.unionByName(done)
 
 
 def notification_verify(matched: DataFrame, settings: DataFrame, payments: DataFrame) -> DataFrame:
@@ -186,32 +183,24 @@ def notification_verify(matched: DataFrame, settings: DataFrame, payments: DataF
     signed fields joined by ':'.  Then (tenant, payment) must be a known
     payment.  Key material is dropped before returning.
     """
-    open_ = F.col("reason").isNull()
-    todo = matched.where(open_)
-    done = matched.where(~open_).withColumn("payment_method_id", null_of("string"))
-
-    keyed = resolve_settings(todo, settings.select("tenant_id", "has_api_key", "hmac_key", "merchant_account",
-                                                   "return_url", "capture_delay_hours", "environment", "region"),
-                             prefix="_k_", with_pads=True)
+    keyed = resolve_settings(matched, settings, prefix="_k_", with_pads=True)
     text = signed_text(*[
         F.when(F.col("success"), F.lit("true")).when(~F.col("success"), F.lit("false")) if f == "success_text" else f
         for f in SIGNED_FIELDS
     ])
     expected = hmac_sha256_base64("_k_hmac_inner", "_k_hmac_outer", text)
     good = F.coalesce(F.col("hmac_signature") == expected, F.lit(False))
-    signed = keyed.withColumn("reason", F.when(~good, F.lit(BAD_SIGNATURE))).drop(
+    signed = keyed.withColumn("reason", F.coalesce(F.col("reason"), F.when(~good, F.lit(BAD_SIGNATURE)))).drop(
         *[c for c in keyed.columns if c.startswith("_k_")]
     )
-
+    open_ = F.col("reason").isNull()
     pay = payments.select(F.col("tenant_id").alias("_p_tenant"), F.col("payment_id").alias("_p_payment"),
                           F.col("payment_method_id").alias("_p_method"), F.lit(True).alias("_p_found"))
-    ok = signed.where(F.col("reason").isNull())
-    bad = signed.where(F.col("reason").isNotNull()).withColumn("payment_method_id", null_of("string"))
-    looked = ok.join(pay, (F.col("tenant_id") == F.col("_p_tenant")) & (F.col("payment_id") == F.col("_p_payment")), "left")
-    looked = looked.withColumn("reason", F.when(F.col("_p_found").isNull(), F.lit(UNKNOWN_PAYMENT))).withColumn(
-        "payment_method_id", F.col("_p_method")
-    ).drop("_p_tenant", "_p_payment", "_p_method", "_p_found")
-    return looked.unionByName(bad).unionByName(done)
+    probe = signed.withColumn("_key", join_key("payment_id", open_, "seq", "item_index"))
+    looked = probe.join(pay, (F.col("tenant_id") == F.col("_p_tenant")) & (F.col("_key") == F.col("_p_payment")), "left")
+    return looked.withColumn(
+        "reason", F.when(open_ & F.col("_p_found").isNull(), F.lit(UNKNOWN_PAYMENT)).otherwise(F.col("reason"))
+    ).withColumn("payment_method_id", F.col("_p_method")).drop("_key", "_p_tenant", "_p_payment", "_p_method", "_p_found")
 
 
 def verified_items(webhooks: DataFrame, responses: DataFrame, settings: DataFrame, payments: DataFrame,
