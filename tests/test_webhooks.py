@@ -149,3 +149,23 @@ def test_settlement_keeps_keys_out(spark, sf01):
     assert not any("hmac" in c or "key" in c for c in df.columns)
     verify = Q.notification_verify(spark, sf01)
     assert not any("hmac" in c or "inner" in c or "outer" in c for c in verify.columns)
+
+
+def test_all_items_variant(spark):
+    received = ts("2026-05-21 12:00:00")
+    many = body(*[item(f"P{i}", "x1") for i in range(1001)])
+    root = table_folder(spark, {
+        "responses": [_ledger_row(1, "x1"), _ledger_row(2, "x2", payment="p2")],
+        "payments": [{"payment_id": p, "tenant_id": TENANT, "account_id": "a1", "payment_method_id": "m1"}
+                     for p in ("p1", "p2")],
+        "tenant_settings": SETTINGS,
+        "currencies": [{"currency": "USD", "minor_factor": dec(100)}],
+        "webhooks": [
+            {"seq": 7, "received_at": received, "body": body(item("A", "x1"), item("B", "x2"), item("C", "x1"))},
+            {"seq": 8, "received_at": received, "body": many},
+        ],
+    })
+    rows = Q.webhook_settlement_all_items(spark, root).orderBy("record_id").collect()
+    assert [(r.record_id, r.psp_reference) for r in rows] == [(7000, "A"), (7001, "B"), (7002, "C")]
+    first_only = Q.webhook_settlement(spark, root).collect()
+    assert sorted(r.record_id for r in first_only) == [7, 8]
