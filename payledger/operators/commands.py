@@ -304,6 +304,9 @@ c AS (
   SELECT c.*, x.minor_factor,
          CASE WHEN o.tenant_id IS NOT NULL THEN o.has_api_key ELSE d.has_api_key END AS e_has_api_key,
          CASE WHEN o.tenant_id IS NOT NULL THEN o.merchant_account ELSE d.merchant_account END AS e_merchant_account,
+         CASE WHEN o.tenant_id IS NOT NULL THEN o.return_url ELSE d.return_url END AS e_return_url,
+         CASE WHEN o.tenant_id IS NOT NULL THEN o.capture_delay_hours ELSE d.capture_delay_hours END AS e_capture_delay,
+         CASE WHEN o.tenant_id IS NOT NULL THEN o.region ELSE d.region END AS e_region,
          mm.payment_method_id AS m_id, mm.tenant_id AS m_tenant, mm.is_recurring AS m_rec, mm.is_deleted AS m_del,
          mm.recurring_detail_reference AS m_token
   FROM commands c
@@ -368,13 +371,13 @@ verdicts AS (
 )"""
 
 
-_SCREENING = _screening_sql(L.SETTLED_LEDGER_SQL)
+SCREENING_CTE = _screening_sql(L.SETTLED_LEDGER_SQL)
 
-COMMAND_VERDICTS_SQL = _SCREENING + """
+COMMAND_VERDICTS_SQL = SCREENING_CTE + """
 SELECT seq, tenant_id, payment_id, payment_transaction_id, transaction_type, reason FROM verdicts
 """
 
-REFUND_SCREENING_SQL = _SCREENING + """
+REFUND_SCREENING_SQL = SCREENING_CTE + """
 SELECT seq, tenant_id, payment_id, original_record_id, original_amount, original_psp_reference,
        screen_reason AS reason,
        list_filter([CASE WHEN amount < 0 THEN 'NEGATIVE_AMOUNT' END,
@@ -383,12 +386,12 @@ SELECT seq, tenant_id, payment_id, original_record_id, original_amount, original
 FROM verdicts WHERE transaction_type = 'REFUND'
 """
 
-VOID_SCREENING_SQL = _SCREENING + """
+VOID_SCREENING_SQL = SCREENING_CTE + """
 SELECT seq, tenant_id, payment_id, original_record_id, original_psp_reference, screen_reason AS reason
 FROM verdicts WHERE transaction_type = 'VOID'
 """
 
-PURCHASE_ROUTING_SQL = _SCREENING + """
+PURCHASE_ROUTING_SQL = SCREENING_CTE + """
 SELECT seq, payment_method_id,
        CASE WHEN m_id IS NOT NULL THEN CASE WHEN m_rec IN (1, 49) THEN 'RECURRING' WHEN m_rec IN (0, 48) THEN 'ONE_TIME' END END
          AS method_kind,
@@ -418,3 +421,38 @@ FROM checkouts k
 LEFT JOIN accounts a ON a.account_id = k.account_id AND a.tenant_id = k.tenant_id
 LEFT JOIN currencies x ON x.currency = a.currency
 """
+
+
+_DELAY = ("CASE WHEN regexp_full_match(nullif(e_capture_delay, ''), '[+-]?[0-9]+') "
+          "THEN TRY_CAST(e_capture_delay AS INTEGER) END")
+
+CHECKOUT_SESSION_REQUESTS_SQL = SCREENING_CTE + f"""
+SELECT seq, nullif(e_merchant_account, '') AS merchant_account, 'Web' AS channel, payment_transaction_id AS reference,
+       nullif(e_return_url, '') AS return_url, CAST(amount * minor_factor AS BIGINT) AS amount_minor, currency,
+       nullif(e_region, '') AS country_code, {_DELAY} AS capture_delay_hours, account_id AS shopper_reference,
+       CASE WHEN m_rec IN (1, 49) THEN 'CardOnFile' END AS recurring_processing_model,
+       CASE WHEN m_rec IN (1, 49) THEN 'Ecommerce' END AS shopper_interaction,
+       CASE WHEN m_rec IN (1, 49) THEN TRUE END AS store_payment_method
+FROM verdicts WHERE transaction_type = 'PURCHASE' AND is_checkout AND reason IS NULL
+"""
+
+TOKEN_CHARGE_REQUESTS_SQL = SCREENING_CTE + f"""
+SELECT seq, CAST(amount * minor_factor AS BIGINT) AS amount_minor, currency, payment_transaction_id AS reference,
+       account_id AS shopper_reference, nullif(e_return_url, '') AS return_url,
+       nullif(e_merchant_account, '') AS merchant_account, 'ContAuth' AS shopper_interaction,
+       'CardOnFile' AS recurring_processing_model, m_token AS recurring_detail_reference,
+       {_DELAY} AS capture_delay_hours
+FROM verdicts WHERE transaction_type = 'PURCHASE' AND NOT is_checkout AND reason IS NULL
+"""
+
+REFUND_REQUESTS_SQL = SCREENING_CTE + """
+SELECT seq, original_psp_reference, CAST(amount * minor_factor AS BIGINT) AS amount_minor, currency,
+       nullif(e_merchant_account, '') AS merchant_account, payment_transaction_id AS reference
+FROM verdicts WHERE transaction_type = 'REFUND' AND reason IS NULL
+"""
+
+REVERSAL_REQUESTS_SQL = SCREENING_CTE + """
+SELECT seq, original_psp_reference, nullif(e_merchant_account, '') AS merchant_account,
+       payment_transaction_id AS reference
+FROM verdicts WHERE transaction_type = 'VOID' AND reason IS NULL
+"""

@@ -160,3 +160,55 @@ def check_commands(commands: DataFrame, currencies: DataFrame) -> DataFrame:
         + [_v(out_of_ledger_range("amount"), "amount", AMOUNT_OUT_OF_RANGE), dup, dup_txn]
     )
     return checked(df, "seq", checks).select(*cols, "_violations")
+
+
+def _duck_checks(table: str, id_col: str, required: list[str], limits: dict[str, int], extra: list[str]) -> str:
+    parts = [f"SELECT {id_col} AS record_id, '{c}' AS column_name, 'NULL_REQUIRED' AS violation FROM {table} "
+             f"WHERE {c} IS NULL" for c in required]
+    parts += [f"SELECT {id_col}, '{c}', 'TOO_LONG' FROM {table} WHERE length({c}) > {n}" for c, n in limits.items()]
+    parts += extra
+    return "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n)"
+
+
+def _duck_repeated(table: str, id_col: str, key: str, violation: str) -> str:
+    return (f"SELECT {id_col}, '{key}', '{violation}' FROM {table} WHERE {key} IN "
+            f"(SELECT {key} FROM {table} WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1)")
+
+
+def _duck_currency(table: str, id_col: str, c: str) -> str:
+    return (f"SELECT {id_col}, '{c}', 'UNKNOWN_CURRENCY' FROM {table} "
+            f"WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT currency FROM currencies)")
+
+
+# DuckDB statements over the stored tables that state the expected violations.
+CONFORMANCE_RESPONSES_SQL = _duck_checks("responses", "record_id", RESPONSES_REQUIRED, RESPONSES_LENGTHS, [
+    "SELECT record_id, 'transaction_type', 'UNKNOWN_TYPE' FROM responses "
+    "WHERE transaction_type NOT IN ('PURCHASE', 'REFUND', 'VOID')",
+    "SELECT record_id, 'transaction_status', 'UNKNOWN_STATUS' FROM responses "
+    "WHERE transaction_status NOT IN ('PENDING', 'PROCESSED', 'ERROR')",
+    _duck_currency("responses", "record_id", "currency"),
+    _duck_currency("responses", "record_id", "dcc_currency"),
+    _duck_repeated("responses", "record_id", "record_id", "DUPLICATE_KEY"),
+])
+
+CONFORMANCE_NOTIFICATIONS_SQL = _duck_checks("notifications", "record_id", NOTIFICATIONS_REQUIRED, NOTIFICATIONS_LENGTHS, [
+    "SELECT record_id, 'success', 'BAD_FLAG' FROM notifications WHERE success NOT IN (0, 1, 48, 49)",
+    _duck_currency("notifications", "record_id", "currency"),
+    _duck_repeated("notifications", "record_id", "record_id", "DUPLICATE_KEY"),
+])
+
+CONFORMANCE_PAYMENT_METHODS_SQL = _duck_checks("payment_methods", "record_id", METHODS_REQUIRED, METHODS_LENGTHS, [
+    *[f"SELECT record_id, '{c}', 'BAD_FLAG' FROM payment_methods WHERE {c} NOT IN (0, 1, 48, 49)"
+      for c in ("is_recurring", "is_default", "is_deleted")],
+    _duck_repeated("payment_methods", "record_id", "record_id", "DUPLICATE_KEY"),
+    _duck_repeated("payment_methods", "record_id", "payment_method_id", "DUPLICATE_METHOD_ID"),
+])
+
+CONFORMANCE_COMMANDS_SQL = _duck_checks("commands", "seq", COMMANDS_REQUIRED, {c: 36 for c in COMMAND_ID_COLUMNS}, [
+    "SELECT seq, 'transaction_type', 'UNKNOWN_TYPE' FROM commands "
+    "WHERE transaction_type NOT IN ('PURCHASE', 'REFUND', 'VOID', 'AUTHORIZE', 'CAPTURE', 'CREDIT')",
+    _duck_currency("commands", "seq", "currency"),
+    "SELECT seq, 'amount', 'AMOUNT_OUT_OF_RANGE' FROM commands WHERE abs(amount) >= 1000000",
+    _duck_repeated("commands", "seq", "seq", "DUPLICATE_KEY"),
+    _duck_repeated("commands", "seq", "payment_transaction_id", "DUPLICATE_TRANSACTION"),
+])

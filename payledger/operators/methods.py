@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from payledger import schemas
 from payledger.functions.columns import drop_missing_values, json_bag, lookup, sorted_json
 from payledger.operators.common import null_of
+from payledger.operators.ledger import duck_json_map
 from payledger.operators.tenants import REGISTRATION, gate_reason, resolve_settings
 
 DUPLICATE_METHOD = "DUPLICATE_METHOD"
@@ -250,3 +251,19 @@ SELECT m.* REPLACE (CASE WHEN w.tenant_id IS NOT NULL THEN w.token ELSE m.recurr
 FROM ({_DECODED_METHODS}) m
 LEFT JOIN won w ON w.tenant_id = m.tenant_id AND w.payment_method_id = m.payment_method_id
 """
+
+METHOD_DETAIL_SQL = """
+WITH keys AS (SELECT DISTINCT tenant_id, payment_method_id FROM payments),
+newest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tenant_id, payment_method_id ORDER BY record_id DESC) AS rn
+                 FROM payment_methods) WHERE rn = 1
+)
+SELECT k.tenant_id, k.payment_method_id,
+       n.record_id IS NOT NULL AND NOT coalesce(n.is_deleted IN (1, 49), false) AS found,
+       CASE WHEN n.record_id IS NOT NULL AND NOT coalesce(n.is_deleted IN (1, 49), false)
+            THEN CASE WHEN n.is_default IN (1, 49) THEN TRUE WHEN n.is_default IN (0, 48) THEN FALSE END
+            ELSE FALSE END AS is_default,
+       CASE WHEN n.record_id IS NOT NULL AND NOT coalesce(n.is_deleted IN (1, 49), false)
+            THEN __JSON_MAP__ END AS properties
+FROM keys k LEFT JOIN newest n ON n.tenant_id = k.tenant_id AND n.payment_method_id = k.payment_method_id
+""".replace("__JSON_MAP__", duck_json_map("n.additional_data"))

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger import schemas
-from payledger.functions.columns import json_bag, lookup, minor_units, sorted_json
-from payledger.operators.commands import PURCHASE, RECURRING, REFUND, VOID
+from payledger.functions.columns import json_bag, lookup, minor_units
+from payledger.operators.commands import PURCHASE, RECURRING, REFUND, SCREENING_CTE, VOID
 from payledger.operators.common import null_of
 from payledger.operators.tenants import effective
 
@@ -28,12 +28,18 @@ REPLY_KEY = ["tenant_id", "payment_transaction_id"]
 def distinct_replies(replies: DataFrame) -> DataFrame:
     """Recorded replies with exact repeats removed.
 
-    A map column cannot be compared, so the bag is deduplicated as its sorted
-    entry array and turned back into a map afterwards.
+    A map column cannot be compared, so repeats are found on the bag's sorted
+    entries; the kept row's bag keeps its stored key order.
     """
     cols = [c for c in replies.columns if c != "additional_data"]
-    keyed = replies.select(*cols, F.array_sort(F.map_entries("additional_data")).alias("_bag_entries"))
-    return keyed.distinct().select(*cols, F.map_from_entries("_bag_entries").alias("additional_data"))
+    keyed = replies.select(
+        *cols,
+        F.array_sort(F.map_entries("additional_data")).alias("_bag_key"),
+        F.map_entries("additional_data").alias("_bag"),
+    )
+    return keyed.dropDuplicates(cols + ["_bag_key"]).select(
+        *cols, F.map_from_entries("_bag").alias("additional_data")
+    )
 
 
 def call_failed() -> Column:
@@ -197,7 +203,7 @@ def new_ledger_rows(frame: DataFrame, replies: DataFrame, transaction_type: str)
     if transaction_type == PURCHASE:
         session_id = F.when(usable & kind.isin(SESSION, CHARGE), F.col("reply_first"))
         reference = F.when(usable & (kind == SESSION), F.col("reply_second"))
-        bag = F.when(usable & kind.isin(SESSION, CHARGE), sorted_json("reply_bag"))
+        bag = F.when(usable & kind.isin(SESSION, CHARGE), F.to_json("reply_bag"))
     else:
         expected = REFUND_REPLY if transaction_type == REFUND else REVERSAL
         session_id = F.when(usable & (kind == expected), F.col("reply_first"))
@@ -255,3 +261,105 @@ def checkout_session_result(ledger: DataFrame) -> DataFrame:
         F.col("_last.session_id").alias("session_id"),
         lookup(json_bag("_last.additional_data"), SESSION_DATA_KEY).alias("session_data"),
     )
+
+
+# DuckDB statements over the stored tables that state the expected results.
+_REPLIES = """
+replies AS (SELECT DISTINCT * FROM gateway_replies),
+normalized AS (
+  SELECT tenant_id, payment_transaction_id, kind,
+         session_id IS NULL AND merchant_order_reference IS NULL AND session_data IS NULL AND psp_reference IS NULL
+           AS call_failed,
+         CASE WHEN kind = 'SESSION' THEN session_id WHEN kind IN ('CHARGE', 'REFUND', 'REVERSAL') THEN psp_reference END
+           AS r_first,
+         CASE WHEN kind = 'SESSION' THEN merchant_order_reference END AS r_second,
+         CASE WHEN kind = 'SESSION' AND session_data IS NOT NULL THEN MAP {'sessionData': session_data}
+              WHEN kind = 'CHARGE' THEN additional_data END AS r_bag
+  FROM replies
+),
+per_key AS (
+  SELECT tenant_id, payment_transaction_id, count(*) AS reply_count, any_value(kind) AS kind,
+         any_value(call_failed) AS call_failed, any_value(r_first) AS r_first, any_value(r_second) AS r_second,
+         any_value(r_bag) AS r_bag
+  FROM normalized GROUP BY tenant_id, payment_transaction_id
+)"""
+
+GATEWAY_REPLY_NORMALIZE_SQL = "WITH" + _REPLIES + """
+SELECT tenant_id, payment_transaction_id, kind,
+       CASE WHEN NOT call_failed THEN r_first END AS first_reference,
+       CASE WHEN NOT call_failed THEN r_second END AS second_reference,
+       CASE WHEN NOT call_failed THEN r_bag END AS bag,
+       call_failed
+FROM normalized
+"""
+
+
+def _with_replies(screening_sql: str) -> str:
+    return screening_sql + "," + _REPLIES
+
+
+def command_results_sql(screening_sql: str) -> str:
+    return _with_replies(screening_sql) + """
+SELECT v.seq, v.tenant_id, v.payment_id, v.payment_transaction_id, v.transaction_type,
+       CASE WHEN v.reason IS NULL THEN 'PENDING' ELSE 'CANCELED' END AS status,
+       CASE WHEN v.reason IS NOT NULL THEN 'INTERNAL' END AS error_code,
+       v.reason,
+       CASE WHEN v.reason IS NULL AND v.transaction_type <> 'VOID' THEN CAST(v.amount AS DECIMAL(15, 9)) END AS amount,
+       CASE WHEN v.reason IS NULL AND v.transaction_type <> 'VOID' THEN v.currency END AS currency,
+       CASE WHEN v.reason IS NULL AND k.reply_count = 1 AND NOT k.call_failed THEN k.r_first END AS first_reference,
+       CASE WHEN v.reason IS NULL AND k.reply_count = 1 AND NOT k.call_failed THEN k.r_second END AS second_reference,
+       CASE WHEN v.reason IS NULL AND coalesce(k.reply_count, 0) <= 1
+            THEN k.reply_count IS NULL OR k.call_failed END AS reply_missing
+FROM verdicts v
+LEFT JOIN per_key k ON k.tenant_id = v.tenant_id AND k.payment_transaction_id = v.payment_transaction_id
+"""
+
+
+def new_ledger_rows_sql(screening_sql: str, transaction_type: str) -> str:
+    """Expected PENDING ledger rows of the accepted commands of one type."""
+    if transaction_type == "PURCHASE":
+        session = "CASE WHEN NOT k.call_failed AND k.kind IN ('SESSION', 'CHARGE') THEN k.r_first END"
+        reference = "CASE WHEN NOT k.call_failed AND k.kind = 'SESSION' THEN k.r_second END"
+        bag = "CASE WHEN NOT k.call_failed AND k.kind IN ('SESSION', 'CHARGE') THEN to_json(k.r_bag)::VARCHAR END"
+        amount, currency = "CAST(v.amount AS DECIMAL(15, 9))", "v.currency"
+    else:
+        expected = "REFUND" if transaction_type == "REFUND" else "REVERSAL"
+        session = f"CASE WHEN NOT k.call_failed AND k.kind = '{expected}' THEN k.r_first END"
+        reference, bag = "NULL", "NULL"
+        amount, currency = ("NULL", "NULL") if transaction_type == "VOID" else ("CAST(v.amount AS DECIMAL(15, 9))", "v.currency")
+    return _with_replies(screening_sql) + f"""
+SELECT v.seq AS record_id, v.account_id, v.payment_id, v.payment_transaction_id, v.transaction_type,
+       'PENDING' AS transaction_status, {amount}::DECIMAL(15, 9) AS amount, {currency}::VARCHAR AS currency,
+       CASE WHEN k.reply_count = 1 THEN {session} END AS session_id,
+       NULL::VARCHAR AS psp_result, NULL::VARCHAR AS psp_reference, NULL::VARCHAR AS auth_code,
+       NULL::VARCHAR AS result_code, NULL::VARCHAR AS refusal_reason,
+       CASE WHEN k.reply_count = 1 THEN {reference} END::VARCHAR AS reference,
+       NULL::VARCHAR AS psp_error_codes, NULL::VARCHAR AS payment_internal_ref, NULL::VARCHAR AS form_url,
+       NULL::DECIMAL(15, 9) AS dcc_amount, NULL::VARCHAR AS dcc_currency, NULL::VARCHAR AS dcc_signature,
+       NULL::VARCHAR AS issuer_url, NULL::VARCHAR AS md, NULL::VARCHAR AS pa_request,
+       CASE WHEN k.reply_count = 1 THEN {bag} END::VARCHAR AS additional_data,
+       v.requested_at AS created_date, v.tenant_id
+FROM verdicts v
+LEFT JOIN per_key k ON k.tenant_id = v.tenant_id AND k.payment_transaction_id = v.payment_transaction_id
+WHERE v.transaction_type = '{transaction_type}' AND v.reason IS NULL
+"""
+
+
+CHECKOUT_SESSION_RESULT_SQL = """
+WITH last AS (
+  SELECT *, row_number() OVER (PARTITION BY tenant_id, payment_id ORDER BY record_id DESC) AS rn FROM responses
+), checkout AS (
+  SELECT DISTINCT tenant_id, payment_id FROM responses WHERE transaction_type = 'PURCHASE' AND reference IS NOT NULL
+)
+SELECT l.tenant_id, l.payment_id, l.record_id AS last_record_id, l.session_id,
+       CASE WHEN CASE WHEN json_valid(l.additional_data) THEN json_type(l.additional_data) = 'OBJECT' ELSE false END
+            THEN json_extract_string(l.additional_data, '$.sessionData') END AS session_data
+FROM last l JOIN checkout c ON c.tenant_id = l.tenant_id AND c.payment_id = l.payment_id
+WHERE l.rn = 1
+"""
+
+
+COMMAND_RESULTS_SQL = command_results_sql(SCREENING_CTE)
+PURCHASE_LEDGER_ROWS_SQL = new_ledger_rows_sql(SCREENING_CTE, "PURCHASE")
+REFUND_LEDGER_ROWS_SQL = new_ledger_rows_sql(SCREENING_CTE, "REFUND")
+VOID_LEDGER_ROWS_SQL = new_ledger_rows_sql(SCREENING_CTE, "VOID")
