@@ -310,12 +310,16 @@ def redelivered(items: DataFrame, notifications: DataFrame) -> DataFrame:
 
 # DuckDB statements over the stored tables (registered as views under their
 # table names) that state the expected item, match and amount results.
-WEBHOOK_ITEMS_SQL = """
+def _item_rows_sql(items: str = "first") -> str:
+    """Items with ``additional_data`` (the additionalData object as JSON text)."""
+    size_ok = "" if items == "first" else f" AND json_array_length(json_extract(body, '$.notificationItems')) <= {ITEMS_PER_BODY}"
+    later = "'NOT_FIRST_ITEM'" if items == "first" else "NULL"
+    return f"""
 WITH bodies AS (
   SELECT seq, received_at,
          CASE WHEN CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
               THEN CASE WHEN json_type(json_extract(body, '$.notificationItems')) = 'ARRAY'
-                             AND json_array_length(json_extract(body, '$.notificationItems')) > 0
+                             AND json_array_length(json_extract(body, '$.notificationItems')) > 0{size_ok}
                         THEN json_extract(body, '$.notificationItems[*]') END END AS items
   FROM webhooks
 ), elements AS (
@@ -341,10 +345,155 @@ SELECT seq, item_index, received_at,
        json_extract_string(nri, '$.reason') AS gateway_reason,
        json_extract_string(nri, '$.additionalData.hmacSignature') AS hmac_signature,
        json_extract_string(nri, '$.additionalData."recurring.recurringDetailReference"') AS recurring_detail_reference,
-       CASE WHEN item_index IS NULL OR nri IS NULL THEN 'MALFORMED' WHEN item_index > 0 THEN 'NOT_FIRST_ITEM' END AS reason
+       CASE WHEN item_index IS NULL OR nri IS NULL THEN 'MALFORMED' WHEN item_index > 0 THEN {later} END AS reason,
+       json_extract(nri, '$.additionalData')::VARCHAR AS additional_data
 FROM fields
 """
 
+
+def _matched_sql(items_sql: str, at_arrival: bool = True) -> str:
+    """Items with the single ledger row they name (or a reason)."""
+    time_cond = " AND r.created_date <= i.received_at" if at_arrival else ""
+    return f"""
+WITH items AS ({items_sql}),
+cand AS (
+  SELECT i.seq, i.item_index, count(r.record_id) AS n, any_value(r.tenant_id) AS m_tenant,
+         any_value(r.account_id) AS m_account, any_value(r.payment_id) AS m_payment,
+         any_value(r.payment_transaction_id) AS m_txn, any_value(r.record_id) AS m_record
+  FROM items i
+  LEFT JOIN responses r ON i.reason IS NULL AND r.payment_transaction_id = i.merchant_reference{time_cond}
+  GROUP BY i.seq, i.item_index
+)
+SELECT i.* EXCLUDE (reason),
+       CASE WHEN i.reason IS NULL AND c.n = 1 THEN c.m_tenant END AS tenant_id,
+       CASE WHEN i.reason IS NULL AND c.n = 1 THEN c.m_account END AS account_id,
+       CASE WHEN i.reason IS NULL AND c.n = 1 THEN c.m_payment END AS payment_id,
+       CASE WHEN i.reason IS NULL AND c.n = 1 THEN c.m_txn END AS payment_transaction_id,
+       CASE WHEN i.reason IS NULL AND c.n = 1 THEN c.m_record END AS ledger_record_id,
+       CASE WHEN i.reason IS NOT NULL THEN i.reason WHEN c.n = 0 THEN 'UNKNOWN_REFERENCE'
+            WHEN c.n > 1 THEN 'AMBIGUOUS_REFERENCE' END AS reason
+FROM items i JOIN cand c ON c.seq = i.seq AND c.item_index IS NOT DISTINCT FROM i.item_index
+"""
+
+
+def _verified_sql(matched_sql: str) -> str:
+    """Matched items with the signature and payment checks applied."""
+    return f"""
+WITH matched AS ({matched_sql}),
+s AS (SELECT DISTINCT * FROM tenant_settings),
+own AS (SELECT * FROM s WHERE tenant_id IS NOT NULL),
+def AS (SELECT * FROM s WHERE tenant_id IS NULL),
+keyed AS (
+  SELECT m.*,
+         nullif(CASE WHEN o.tenant_id IS NOT NULL THEN o.hmac_key ELSE d.hmac_key END, '') AS hk,
+         concat_ws(':', coalesce(m.psp_reference, ''), coalesce(m.original_reference, ''),
+                   coalesce(m.merchant_account_code, ''), coalesce(m.merchant_reference, ''),
+                   coalesce(CAST(m.amount_value AS VARCHAR), ''), coalesce(m.amount_currency, ''),
+                   coalesce(m.event_code, ''),
+                   CASE WHEN m.success THEN 'true' WHEN NOT m.success THEN 'false' ELSE '' END) AS signed_text
+  FROM matched m LEFT JOIN own o ON o.tenant_id = m.tenant_id LEFT JOIN def d ON TRUE
+),
+raw AS (
+  SELECT *, CASE WHEN regexp_full_match(hk, '([0-9a-fA-F][0-9a-fA-F])+') THEN from_hex(hk) END AS k_raw FROM keyed
+),
+padded AS (
+  SELECT *, CASE WHEN octet_length(k_raw) > 64 THEN from_hex(sha256(k_raw)) ELSE k_raw END AS k0 FROM raw
+),
+signed AS (
+  SELECT *,
+         CASE WHEN k0 IS NOT NULL THEN to_base64(from_hex(sha256(
+           xor((k0 || from_hex(repeat('00', 64 - octet_length(k0))))::BIT, from_hex(repeat('5c', 64))::BIT)::BLOB
+           || from_hex(sha256(
+             xor((k0 || from_hex(repeat('00', 64 - octet_length(k0))))::BIT, from_hex(repeat('36', 64))::BIT)::BLOB
+             || encode(signed_text)))))) END AS expected
+  FROM padded
+)
+SELECT x.* EXCLUDE (hk, signed_text, k_raw, k0, expected, reason),
+       p.payment_method_id,
+       CASE WHEN x.reason IS NOT NULL THEN x.reason
+            WHEN x.hmac_signature IS NULL OR x.expected IS NULL OR x.hmac_signature <> x.expected THEN 'BAD_SIGNATURE'
+            WHEN p.payment_id IS NULL THEN 'UNKNOWN_PAYMENT' END AS reason
+FROM signed x
+LEFT JOIN payments p ON x.reason IS NULL AND x.hmac_signature = x.expected
+                    AND p.tenant_id = x.tenant_id AND p.payment_id = x.payment_id
+"""
+
+
+def _log_rows_sql(verified_sql: str, record_id: str = "seq") -> str:
+    return f"""
+WITH v AS ({verified_sql})
+SELECT CAST({record_id} AS BIGINT) AS record_id, v.account_id, v.payment_id, v.payment_transaction_id,
+       NULL::VARCHAR AS transaction_type,
+       CASE WHEN abs(CAST(v.amount_value AS DECIMAL(38, 9)) / x.minor_factor) < 1000000
+            THEN CAST(CAST(v.amount_value AS DECIMAL(38, 9)) / x.minor_factor AS DECIMAL(15, 9)) END AS amount,
+       v.amount_currency AS currency, v.event_code, NULL::TIMESTAMP AS event_date, v.merchant_account_code,
+       v.merchant_reference, NULL::VARCHAR AS operations, v.original_reference, NULL::VARCHAR AS payment_method,
+       v.psp_reference, v.gateway_reason AS reason, v.success, v.additional_data, v.received_at AS created_date,
+       v.tenant_id
+FROM v LEFT JOIN currencies x ON x.currency = v.amount_currency
+WHERE v.reason IS NULL
+"""
+
+
+_FIRST_ITEMS = _item_rows_sql("first")
+_VERIFIED_FIRST = _verified_sql(_matched_sql(_FIRST_ITEMS))
+
+WEBHOOK_ITEMS_SQL = f"""
+SELECT seq, item_index, received_at, psp_reference, original_reference, merchant_account_code, merchant_reference,
+       amount_value, amount_currency, event_code, success, gateway_reason, hmac_signature, recurring_detail_reference,
+       reason
+FROM ({_FIRST_ITEMS})
+"""
+
+NOTIFICATION_VERIFY_SQL = f"""
+SELECT seq, item_index, tenant_id, payment_id, payment_method_id, reason FROM ({_VERIFIED_FIRST})
+"""
+
+WEBHOOK_SETTLEMENT_SQL = _log_rows_sql(_VERIFIED_FIRST)
+
+WEBHOOK_SETTLEMENT_ALL_ITEMS_SQL = _log_rows_sql(
+    _verified_sql(_matched_sql(_item_rows_sql("all"))), f"seq * {ITEMS_PER_BODY} + item_index"
+)
+
+WEBHOOK_REJECT_SUMMARY_SQL = f"""
+SELECT tenant_id, CAST(received_at AS DATE) AS activity_date, coalesce(reason, 'ACCEPTED') AS outcome,
+       count(*) AS items, count(DISTINCT seq) AS webhooks
+FROM ({_VERIFIED_FIRST}) GROUP BY ALL
+"""
+
+STREAM_REJECT_COUNTS_SQL = f"""
+SELECT tenant_id, coalesce(reason, 'ACCEPTED') AS outcome, count(*) AS items
+FROM ({_VERIFIED_FIRST}) GROUP BY ALL
+"""
+
+WEBHOOK_REJECT_REPLAY_SQL = _log_rows_sql(_verified_sql(_matched_sql(f"""
+SELECT * EXCLUDE (tenant_id, account_id, payment_id, payment_transaction_id, ledger_record_id, reason),
+       NULL::VARCHAR AS reason
+FROM ({_matched_sql(_FIRST_ITEMS)}) WHERE reason = 'UNKNOWN_REFERENCE'
+""", at_arrival=False)))
+
+REDELIVERED_WEBHOOKS_SQL = f"""
+WITH items AS (SELECT * FROM ({_FIRST_ITEMS}) WHERE reason IS NULL AND psp_reference IS NOT NULL),
+logged AS (
+  SELECT psp_reference, event_code, CASE WHEN success IN (1, 49) THEN TRUE WHEN success IN (0, 48) THEN FALSE END
+         AS success, min(record_id) AS first_log
+  FROM notifications WHERE psp_reference IS NOT NULL GROUP BY ALL
+),
+feed AS (
+  SELECT i.seq, min(e.seq) AS first_seq
+  FROM items i JOIN items e ON e.psp_reference = i.psp_reference AND e.event_code IS NOT DISTINCT FROM i.event_code
+   AND e.success IS NOT DISTINCT FROM i.success AND e.seq < i.seq
+  GROUP BY i.seq
+)
+SELECT i.seq, i.psp_reference, i.event_code, coalesce(l.first_log, f.first_seq) AS first_seen,
+       l.first_log IS NOT NULL AS in_log
+FROM items i
+LEFT JOIN logged l ON l.psp_reference = i.psp_reference AND l.event_code IS NOT DISTINCT FROM i.event_code
+ AND l.success IS NOT DISTINCT FROM i.success
+LEFT JOIN feed f ON f.seq = i.seq
+WHERE l.first_log IS NOT NULL OR f.first_seq IS NOT NULL
+"""
+
 NOTIFICATION_MATCH_SQL = f"""
 WITH items AS ({WEBHOOK_ITEMS_SQL}),
 cand AS (

@@ -99,3 +99,16 @@ def scan_with_flags(df: DataFrame, table: str) -> DataFrame:
     """Decode the stored smallint flags of ``table`` to booleans, in place."""
     flags = FLAG_COLUMNS.get(table, [])
     return df.select([decode_flag(c).alias(c) if c in flags else c for c in df.columns])
+
+
+def _duck_flag(c: str) -> str:
+    return f"CASE WHEN {c} IN (1, 49) THEN TRUE WHEN {c} IN (0, 48) THEN FALSE END AS {c}"
+
+
+# DuckDB statements over the stored tables that state what each scan returns.
+SCAN_RESPONSES_SQL = "SELECT * FROM responses"
+SCAN_NOTIFICATIONS_SQL = f"SELECT * REPLACE ({_duck_flag('success')}) FROM notifications"
+SCAN_PAYMENT_METHODS_SQL = (
+    f"SELECT * REPLACE ({_duck_flag('is_recurring')}, {_duck_flag('is_default')}, {_duck_flag('is_deleted')}) "
+    "FROM payment_methods"
+)

@@ -186,3 +186,30 @@ def read_latest(spark: SparkSession, run: StreamRun, key: list[str]) -> DataFram
     return updates.groupBy(*key).agg(
         F.max_by(F.struct(*payload), F.struct("last_created_date", "last_record_id")).alias("_w")
     ).select(*key, *[F.col(f"_w.{c}").alias(c) for c in payload])
+
+
+# DuckDB statements over the stored tables that state the final state each
+# stateful stream reaches once all input is consumed.
+STREAM_PAYMENT_STATUS_SQL = """
+SELECT tenant_id, payment_id, CASE WHEN success IN (1, 49) THEN 'PROCESSED' ELSE 'ERROR' END AS transaction_status,
+       psp_reference, created_date AS last_created_date, record_id AS last_record_id
+FROM (SELECT *, row_number() OVER (PARTITION BY tenant_id, payment_id ORDER BY created_date DESC, record_id DESC) AS rn
+      FROM notifications
+      WHERE tenant_id IS NOT NULL AND payment_id IS NOT NULL AND success IN (0, 1, 48, 49))
+WHERE rn = 1
+"""
+
+STREAM_TOKEN_CAPTURE_SQL = """
+WITH carried AS (
+  SELECT n.tenant_id, p.payment_method_id, n.created_date, n.record_id,
+         CASE WHEN CASE WHEN json_valid(n.additional_data) THEN json_type(n.additional_data) = 'OBJECT' ELSE false END
+              THEN json_extract_string(n.additional_data, '$."recurring.recurringDetailReference"') END AS token
+  FROM notifications n JOIN payments p ON p.tenant_id = n.tenant_id AND p.payment_id = n.payment_id
+)
+SELECT tenant_id, payment_method_id, token AS recurring_detail_reference, created_date AS last_created_date,
+       record_id AS last_record_id
+FROM (SELECT *, row_number() OVER (PARTITION BY tenant_id, payment_method_id
+                                   ORDER BY created_date DESC, record_id DESC) AS rn
+      FROM carried WHERE token IS NOT NULL AND token <> '')
+WHERE rn = 1
+"""
