@@ -26,7 +26,7 @@ from payledger import schemas
 from payledger.functions.columns import decode_flag
 from payledger.operators import amounts as A
 from payledger.operators import ledger as L
-from payledger.operators.common import first_reason, join_key, null_of
+from payledger.operators.common import first_reason, join_key, null_of, restrict_to
 from payledger.operators.methods import newest_per
 from payledger.operators.tenants import PAYMENT, effective, gate_reason, resolve_settings
 
@@ -71,9 +71,12 @@ def route_purchases(cmds: DataFrame, methods: DataFrame) -> DataFrame:
     ``UNKNOWN_METHOD`` when there is none.  Other commands get null routing
     columns; they pass through the same join under keys that match nothing.
     """
+    # Only the methods the batch's purchases name are reduced and joined.
+    named = restrict_to(methods, cmds.where(F.col("transaction_type") == PURCHASE),
+                        [("payment_method_id", "payment_method_id")])
     newest = newest_per(
-        methods.select("payment_method_id", "record_id", "tenant_id", "is_recurring", "is_deleted",
-                       "recurring_detail_reference"),
+        named.select("payment_method_id", "record_id", "tenant_id", "is_recurring", "is_deleted",
+                     "recurring_detail_reference"),
         ["payment_method_id"],
     ).select(
         F.col("payment_method_id").alias("_m_id"), F.col("tenant_id").alias("_m_tenant"),
@@ -189,7 +192,7 @@ def screen_commands(commands: DataFrame, responses: DataFrame, notifications: Da
     cmds = cmds.withColumn("purchase_reason", F.when(typ == PURCHASE, purchase_reason))
 
     # Only the payments this batch refunds or voids need the ledger.
-    touched = cmds.where(typ.isin(REFUND, VOID)).select("tenant_id", "payment_id").distinct()
+    touched = commands.where(typ.isin(REFUND, VOID)).select("tenant_id", "payment_id").distinct()
     ledger = responses.join(touched, L.PAYMENT_KEY, "left_semi")
     log = notifications.join(touched, L.PAYMENT_KEY, "left_semi")
     settled = L.status_apply(ledger, log)

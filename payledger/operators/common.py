@@ -55,3 +55,22 @@ def join_key(key, active: Column, *row_id) -> Column:
     stand_in = F.concat(F.lit("\u0000"), F.concat_ws(":", *[F.col(c).cast("string") for c in row_id]))
     k = F.col(key) if isinstance(key, str) else key
     return F.when(F.coalesce(active, F.lit(False)) & k.isNotNull(), k).otherwise(stand_in)
+
+
+def restrict_to(big: DataFrame, keys: DataFrame, on: list[tuple[str, str]]) -> DataFrame:
+    """Rows of ``big`` whose key appears in ``keys`` (a semi join).
+
+    Used to cut a large table (the ledger, payments, methods) down to the keys
+    a batch touches before it is aggregated or shuffled.  ``on`` pairs a
+    column of ``big`` with a column of ``keys``.  Spark broadcasts the key set
+    when its size is known to be small and shuffles it otherwise.
+    """
+    k = keys.select(*[F.col(kc).alias(f"_rk{i}") for i, (_, kc) in enumerate(on)])
+    for i in range(len(on)):
+        k = k.where(F.col(f"_rk{i}").isNotNull())
+    k = k.distinct()
+    cond = None
+    for i, (bc, _) in enumerate(on):
+        c = F.col(bc) == F.col(f"_rk{i}")
+        cond = c if cond is None else cond & c
+    return big.join(k, cond, "left_semi")

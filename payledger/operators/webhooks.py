@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from payledger import schemas
 from payledger.functions.columns import hmac_sha256_base64, is_json_object, lookup, signed_text
 from payledger.operators.amounts import ledger_amount_from_minor, with_factor
-from payledger.operators.common import join_key, null_of
+from payledger.operators.common import join_key, null_of, restrict_to
 from payledger.operators.ledger import rows_existing_at, two_earliest
 from payledger.operators.tenants import resolve_settings
 
@@ -155,7 +155,9 @@ def notification_match(items: DataFrame, responses: DataFrame, at_arrival: bool
     """
     open_ = F.col("reason").isNull()
     keyed = items.withColumn("_key", join_key("merchant_reference", open_, "seq", "item_index"))
-    summary = ledger_transactions(responses).withColumnRenamed("payment_transaction_id", "_txn")
+    # Only the ledger rows of transactions this batch names are summarised.
+    named = restrict_to(responses, items.where(open_), [("payment_transaction_id", "merchant_reference")])
+    summary = ledger_transactions(named).withColumnRenamed("payment_transaction_id", "_txn")
     joined = keyed.join(summary, F.col("_key") == F.col("_txn"), "left")
     if at_arrival:
         none, one = rows_existing_at("first", "second_created", F.col("received_at"))
@@ -194,7 +196,8 @@ def notification_verify(matched: DataFrame, settings: DataFrame, payments: DataF
         *[c for c in keyed.columns if c.startswith("_k_")]
     )
     open_ = F.col("reason").isNull()
-    pay = payments.select(F.col("tenant_id").alias("_p_tenant"), F.col("payment_id").alias("_p_payment"),
+    wanted = restrict_to(payments, signed.where(open_), [("tenant_id", "tenant_id"), ("payment_id", "payment_id")])
+    pay = wanted.select(F.col("tenant_id").alias("_p_tenant"), F.col("payment_id").alias("_p_payment"),
                           F.col("payment_method_id").alias("_p_method"), F.lit(True).alias("_p_found"))
     probe = signed.withColumn("_key", join_key("payment_id", open_, "seq", "item_index"))
     looked = probe.join(pay, (F.col("tenant_id") == F.col("_p_tenant")) & (F.col("_key") == F.col("_p_payment")), "left")
@@ -204,9 +207,15 @@ def notification_verify(matched: DataFrame, settings: DataFrame, payments: DataF
 
 
 def verified_items(webhooks: DataFrame, responses: DataFrame, settings: DataFrame, payments: DataFrame,
-                   items: str = "first") -> DataFrame:
-    """Parse, match and verify: every item with its final reason."""
-    return notification_verify(notification_match(parse_items(webhooks, items), responses), settings, payments)
+                   items: str = "first", parsed: DataFrame | None = None) -> DataFrame:
+    """Parse, match and verify: every item with its final reason.
+
+    ``parsed`` may pass items already parsed (and stored) by the caller, so
+    that the bodies are parsed once although the batch is read twice (for its
+    keys and for its rows).
+    """
+    rows = parsed if parsed is not None else parse_items(webhooks, items)
+    return notification_verify(notification_match(rows, responses), settings, payments)
 
 
 def outcome(reason: Column) -> Column:

@@ -398,7 +398,8 @@ def _stored_log(rows: DataFrame) -> DataFrame:
 def _settle(spark: SparkSession, root: str, job: str, items: str) -> DataFrame:
     src = _src(spark, root)
     out = RunOutputs(spark, job)
-    verified = out.write(W.verified_items(src.webhooks, src.responses, src.tenant_settings, src.payments, items),
+    parsed = out.write(W.parse_items(src.webhooks, items), "parsed")
+    verified = out.write(W.verified_items(None, src.responses, src.tenant_settings, src.payments, parsed=parsed),
                          "items")
     out.write(W.reject_rows(verified), "rejects")
     record_id = W.all_items_record_id() if items == "all" else None

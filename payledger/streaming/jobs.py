@@ -68,8 +68,12 @@ def settle_webhook_batch(spark: SparkSession, batch: DataFrame, batch_id: int, t
     """One micro-batch of the webhook feed: items with final reasons, then
     log rows and rejects, each written to this batch's folders."""
     src = TableSource(spark, tables_root)
-    verified = W.verified_items(batch, src.responses, src.tenant_settings, src.payments, items)
-    # The classified items feed two outputs: write them once and read back.
+    # Bodies are parsed once: the parsed batch is stored and read back for
+    # both its keys and its rows; the classified items feed two outputs.
+    parsed_path = run.batch_path("parsed", batch_id)
+    W.parse_items(batch, items).write.mode("overwrite").parquet(parsed_path)
+    parsed = spark.read.parquet(parsed_path)
+    verified = W.verified_items(None, src.responses, src.tenant_settings, src.payments, parsed=parsed)
     item_path = run.batch_path("items", batch_id)
     verified.write.mode("overwrite").parquet(item_path)
     verified = spark.read.parquet(item_path)
