@@ -11,15 +11,20 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 100_000
 
 
+_SMALL: dict[tuple, bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` when ``df`` has at most ``limit`` rows, else ``df``.
 
     The check runs a count of at most ``limit + 1`` rows, so it stays cheap
-    however large the table is.
+    however large the table is.  Its answer is remembered per session and plan,
+    so a job that joins the same dimension several times counts it once.
     """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+    key = (id(df.sparkSession), df.semanticHash(), limit)
+    if key not in _SMALL:
+        _SMALL[key] = df.limit(limit + 1).count() <= limit
+    return F.broadcast(df) if _SMALL[key] else df
 
 
 def first_reason(*checks: tuple[Column, str]) -> Column:
