@@ -78,13 +78,16 @@ def status_report(ledger: DataFrame) -> DataFrame:
     )
 
 
-def payment_history(ledger: DataFrame) -> DataFrame:
+def payment_history(ledger: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Every payment's transactions, newest record first (``history_rank`` 1).
 
     The first reference is the session id, the second the order reference;
     the property bag drops JSON nulls, and bad or missing JSON gives an empty
-    map.
+    map.  With ``keys`` (tenant_id, payment_id) only those payments are
+    returned; an unknown payment gives no rows.
     """
+    if keys is not None:
+        ledger = ledger.join(keys.select(*PAYMENT_KEY).distinct(), PAYMENT_KEY, "left_semi")
     newest_first = Window.partitionBy(*PAYMENT_KEY).orderBy(F.col("record_id").desc())
     props = F.coalesce(drop_null_values(json_bag("additional_data")), F.create_map().cast(schemas.PROPS))
     return ledger.select(

@@ -31,9 +31,16 @@ def newest_per(df: DataFrame, key: list[str], order: str = "record_id") -> DataF
     return agg.select(*key, *[F.col(f"_row.{c}").alias(c) for c in payload]).select(*df.columns)
 
 
-def active_methods(methods: DataFrame) -> DataFrame:
+def active_methods(methods: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Undeleted methods as the host lists them: the newest row per method id
-    represents it, and only a row whose deleted flag is false is listed."""
+    represents it, and only a row whose deleted flag is false is listed.
+
+    With ``keys`` (tenant_id, account_id) only those accounts' methods are
+    listed.
+    """
+    if keys is not None:
+        methods = methods.join(keys.select("tenant_id", "account_id").distinct(), ["tenant_id", "account_id"],
+                               "left_semi")
     newest = newest_per(methods.select("payment_method_id", "record_id", "tenant_id", "account_id",
                                        "is_default", "is_deleted"), ["payment_method_id"])
     return newest.where(F.col("is_deleted") == F.lit(False)).select(

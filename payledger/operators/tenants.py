@@ -118,10 +118,22 @@ def gate_reason(purpose: str, prefix: str = "s_") -> Column:
     return F.when(~ready, F.lit(MISSING_SETTINGS))
 
 
-def tenant_enrich(commands: DataFrame, settings: DataFrame) -> DataFrame:
-    """Each command with its tenant's effective settings (key excluded)."""
-    eff = effective()
-    return resolve_settings(commands.select("seq", "tenant_id"), settings).select(
+def tenant_enrich(commands: DataFrame, settings: DataFrame, fallback: dict | None = None) -> DataFrame:
+    """Each command with its tenant's effective settings (key excluded).
+
+    ``fallback`` optionally maps a setting name (merchant_account, return_url,
+    capture_delay_hours, environment, region) to a value that fills it where
+    the effective settings leave it null or empty -- the deployment-wide
+    defaults of an installation.  The environment finally defaults to TEST.
+    """
+    fallback = fallback or {}
+    prefix = "s_"
+    rows = resolve_settings(commands.select("seq", "tenant_id"), settings, prefix=prefix)
+    for name, value in fallback.items():
+        c = f"{prefix}{name}"
+        rows = rows.withColumn(c, F.coalesce(blank_to_null(c), F.lit(value).cast("string")))
+    eff = effective(prefix)
+    return rows.select(
         "seq", "tenant_id",
         eff["uses_default"].alias("uses_default"),
         eff["has_api_key"].alias("has_api_key"),

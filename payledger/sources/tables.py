@@ -10,6 +10,7 @@ column pruning into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payledger import schemas
@@ -89,6 +90,34 @@ class TableSource:
         raise AttributeError(table)
 
 
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict, partitions: int,
+                    lower: int, upper: int, source_table: str | None = None) -> DataFrame:
+    """Read a stored table from a relational database in parallel.
+
+    The read is split into ``partitions`` ranges of ``record_id`` between
+    ``lower`` and ``upper`` (rows outside the bounds still land in the first
+    and last ranges), so every executor pulls its own slice.  Columns are
+    renamed to the declared names (a ``kb_`` or ``adyen_`` prefix is dropped)
+    and cast to the declared types; smallint flags stay smallints.
+    """
+    declared = schemas.TABLES[table]
+    raw = spark.read.jdbc(
+        url, source_table or table, column="record_id", lowerBound=lower, upperBound=upper,
+        numPartitions=partitions, properties=properties,
+    )
+    found = {}
+    for c in raw.columns:
+        name = c.lower()
+        for prefix in ("kb_", "adyen_"):
+            if name.startswith(prefix):
+                name = name[len(prefix):]
+        found[name] = c
+    missing = [f.name for f in declared.fields if f.name not in found]
+    if missing:
+        raise SchemaMismatch(f"{table}: missing column(s) {', '.join(missing)}")
+    return raw.select([F.col(found[f.name]).cast(f.dataType).alias(f.name) for f in declared.fields])
+
+
 FLAG_COLUMNS = {
     "notifications": ["success"],
     "payment_methods": ["is_recurring", "is_default", "is_deleted"],
