@@ -459,3 +459,56 @@ SELECT seq, original_psp_reference, nullif(e_merchant_account, '') AS merchant_a
        payment_transaction_id AS reference
 FROM verdicts WHERE transaction_type = 'VOID' AND reason IS NULL
 """
+
+CHECKOUT_PROCESSING_SQL = """
+WITH s AS (SELECT DISTINCT * FROM tenant_settings),
+own AS (SELECT * FROM s WHERE tenant_id IS NOT NULL),
+def AS (SELECT * FROM s WHERE tenant_id IS NULL),
+m AS (SELECT payment_method_id, row_number() OVER (PARTITION BY payment_method_id ORDER BY record_id DESC) AS rn
+      FROM payment_methods),
+enriched AS (""" + CHECKOUT_ENRICH_SQL + """),
+c AS (
+  SELECT e.*, x.minor_factor, mm.payment_method_id AS m_id,
+         coalesce(CASE WHEN o.tenant_id IS NOT NULL THEN o.has_api_key ELSE d.has_api_key END, false)
+         AND nullif(CASE WHEN o.tenant_id IS NOT NULL THEN o.merchant_account ELSE d.merchant_account END, '')
+             IS NOT NULL AS ready
+  FROM enriched e
+  LEFT JOIN currencies x ON x.currency = e.currency
+  LEFT JOIN own o ON o.tenant_id = e.tenant_id
+  LEFT JOIN def d ON TRUE
+  LEFT JOIN m mm ON mm.rn = 1 AND mm.payment_method_id = e.payment_method_id
+),
+v AS (
+  SELECT *, coalesce(reason,
+           CASE WHEN m_id IS NULL THEN 'UNKNOWN_METHOD' END,
+           CASE WHEN NOT ready THEN 'MISSING_SETTINGS' END,
+           CASE WHEN amount IS NULL THEN 'MISSING_AMOUNT' WHEN minor_factor IS NULL THEN 'UNKNOWN_CURRENCY'
+                WHEN amount * minor_factor <> floor(amount * minor_factor) THEN 'FRACTIONAL_MINOR_UNIT'
+                WHEN abs(amount) >= 1000000 THEN 'AMOUNT_OUT_OF_RANGE' END) AS verdict
+  FROM c
+),
+replies AS (SELECT DISTINCT * FROM gateway_replies),
+per_key AS (
+  SELECT tenant_id, payment_transaction_id, count(*) AS n, any_value(kind) AS kind,
+         any_value(session_id) AS session_id, any_value(merchant_order_reference) AS mor,
+         any_value(session_data) AS session_data,
+         any_value(session_id IS NULL AND merchant_order_reference IS NULL AND session_data IS NULL
+                   AND psp_reference IS NULL) AS failed
+  FROM replies GROUP BY ALL
+)
+SELECT v.seq AS record_id, v.account_id, v.payment_id, v.payment_transaction_id, 'PURCHASE' AS transaction_type,
+       'PENDING' AS transaction_status, CAST(v.amount AS DECIMAL(15, 9)) AS amount, v.currency,
+       CASE WHEN k.n = 1 AND NOT k.failed AND k.kind = 'SESSION' THEN k.session_id END AS session_id,
+       NULL::VARCHAR AS psp_result, NULL::VARCHAR AS psp_reference, NULL::VARCHAR AS auth_code,
+       NULL::VARCHAR AS result_code, NULL::VARCHAR AS refusal_reason,
+       CASE WHEN k.n = 1 AND NOT k.failed AND k.kind = 'SESSION' THEN k.mor END AS reference,
+       NULL::VARCHAR AS psp_error_codes, NULL::VARCHAR AS payment_internal_ref, NULL::VARCHAR AS form_url,
+       NULL::DECIMAL(15, 9) AS dcc_amount, NULL::VARCHAR AS dcc_currency, NULL::VARCHAR AS dcc_signature,
+       NULL::VARCHAR AS issuer_url, NULL::VARCHAR AS md, NULL::VARCHAR AS pa_request,
+       CASE WHEN k.n = 1 AND NOT k.failed AND k.kind = 'SESSION'
+            THEN CASE WHEN k.session_data IS NULL THEN NULL ELSE to_json(MAP {'sessionData': k.session_data})::VARCHAR END
+       END AS additional_data,
+       v.requested_at AS created_date, v.tenant_id
+FROM v LEFT JOIN per_key k ON k.tenant_id = v.tenant_id AND k.payment_transaction_id = v.payment_transaction_id
+WHERE v.verdict IS NULL
+"""

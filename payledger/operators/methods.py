@@ -274,3 +274,80 @@ SELECT k.tenant_id, k.payment_method_id,
             THEN __JSON_MAP__ END AS properties
 FROM keys k LEFT JOIN newest n ON n.tenant_id = k.tenant_id AND n.payment_method_id = k.payment_method_id
 """.replace("__JSON_MAP__", duck_json_map("n.additional_data"))
+
+
+def _duck_merged(method_props: str, call_props: str) -> str:
+    """DuckDB text: call properties over method properties, null and empty
+    values dropped."""
+    def clean(m: str) -> str:
+        return (f"map_from_entries(list_filter(map_entries(coalesce({m}, MAP {{}}::MAP(VARCHAR, VARCHAR))), "
+                f"lambda e: e.value IS NOT NULL AND e.value <> ''))")
+    return f"map_concat({clean(method_props)}, {clean(call_props)})"
+
+
+def _duck_sorted_json(m: str) -> str:
+    return f"CASE WHEN cardinality({m}) > 0 THEN to_json(map_from_entries(list_sort(map_entries({m}))))::VARCHAR END"
+
+
+PROPERTIES_PACK_SQL = f"""
+SELECT seq, CASE WHEN cardinality(m) > 0 THEN m END AS properties, {_duck_sorted_json('m')} AS properties_json
+FROM (SELECT seq, {_duck_merged('method_properties', 'call_properties')} AS m FROM method_changes WHERE action = 'ADD')
+"""
+
+_REGISTRATIONS = f"""
+WITH s AS (SELECT DISTINCT * FROM tenant_settings),
+own AS (SELECT * FROM s WHERE tenant_id IS NOT NULL),
+def AS (SELECT * FROM s WHERE tenant_id IS NULL),
+adds AS (
+  SELECT a.*, {_duck_merged('a.method_properties', 'a.call_properties')} AS m,
+         coalesce(CASE WHEN o.tenant_id IS NOT NULL THEN o.has_api_key ELSE d.has_api_key END, false)
+         AND nullif(CASE WHEN o.tenant_id IS NOT NULL THEN o.merchant_account ELSE d.merchant_account END, '') IS NOT NULL
+         AND nullif(CASE WHEN o.tenant_id IS NOT NULL THEN o.hmac_key ELSE d.hmac_key END, '') IS NOT NULL
+         AND nullif(CASE WHEN o.tenant_id IS NOT NULL THEN o.return_url ELSE d.return_url END, '') IS NOT NULL AS ready,
+         a.payment_method_id IN (SELECT payment_method_id FROM payment_methods) AS stored
+  FROM method_changes a LEFT JOIN own o ON o.tenant_id = a.tenant_id LEFT JOIN def d ON TRUE
+  WHERE a.action = 'ADD'
+),
+verdicts AS (
+  SELECT *, CASE WHEN NOT ready THEN 'MISSING_SETTINGS'
+                 WHEN stored OR seq > min(CASE WHEN ready AND NOT stored THEN seq END)
+                                     OVER (PARTITION BY payment_method_id) THEN 'DUPLICATE_METHOD' END AS reason
+  FROM adds
+),
+added AS (
+  SELECT seq AS record_id, account_id, payment_method_id,
+         coalesce(m['enableRecurring'] = 'true', false) AS is_recurring, set_default AS is_default,
+         FALSE AS is_deleted, NULL::VARCHAR AS recurring_detail_reference,
+         {_duck_sorted_json('m')} AS additional_data, requested_at AS created_date, requested_at AS updated_date,
+         tenant_id
+  FROM verdicts WHERE reason IS NULL
+)"""
+
+METHOD_ADD_PROCESSING_SQL = _REGISTRATIONS + "\nSELECT * FROM added\n"
+
+PAYMENT_METHODS_REFRESH_SQL = _REGISTRATIONS + f""",
+combined AS (SELECT * FROM ({_DECODED_METHODS}) UNION ALL SELECT * FROM added),
+deleted AS (
+  SELECT c.* REPLACE (CASE WHEN EXISTS (
+           SELECT 1 FROM method_changes x WHERE x.action = 'DELETE' AND x.tenant_id = c.tenant_id
+             AND x.payment_method_id = c.payment_method_id AND c.created_date <= x.requested_at)
+         THEN TRUE ELSE c.is_deleted END AS is_deleted)
+  FROM combined c
+),
+carried AS (
+  SELECT n.tenant_id, p.payment_method_id, n.created_date, n.record_id,
+         CASE WHEN CASE WHEN json_valid(n.additional_data) THEN json_type(n.additional_data) = 'OBJECT' ELSE false END
+              THEN json_extract_string(n.additional_data, '$."recurring.recurringDetailReference"') END AS token
+  FROM notifications n JOIN payments p ON p.tenant_id = n.tenant_id AND p.payment_id = n.payment_id
+),
+won AS (
+  SELECT tenant_id, payment_method_id, token
+  FROM (SELECT *, row_number() OVER (PARTITION BY tenant_id, payment_method_id
+                                     ORDER BY created_date DESC, record_id DESC) AS rn
+        FROM carried WHERE token IS NOT NULL AND token <> '')
+  WHERE rn = 1
+)
+SELECT d.* REPLACE (CASE WHEN w.tenant_id IS NOT NULL THEN w.token ELSE d.recurring_detail_reference END
+                    AS recurring_detail_reference)
+FROM deleted d LEFT JOIN won w ON w.tenant_id = d.tenant_id AND w.payment_method_id = d.payment_method_id
+"""
