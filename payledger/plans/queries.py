@@ -28,6 +28,7 @@ from payledger.operators import reports as R
 from payledger.operators import requests as Q
 from payledger.operators import tenants as T
 from payledger.operators import webhooks as W
+from payledger.operators.common import restrict_to
 from payledger.plans.sinks import RunOutputs
 from payledger.session import run_dir
 from payledger.sources import TableSource, scan_with_flags
@@ -406,12 +407,30 @@ def _settle(spark: SparkSession, root: str, job: str, items: str) -> DataFrame:
     rows = out.write(W.log_rows(verified.where(F.col("reason").isNull()), src.currencies, record_id),
                      "notifications_appended")
     if items == "first":
-        log = src.notifications.unionByName(_stored_log(rows))
-        out.write(L.status_apply(src.responses, log), "responses")
-        out.write(M.token_capture(_methods(src), log, src.payments), "payment_methods")
+        _apply_new_log_rows(src, out, rows)
     return rows
 
 
+def _apply_new_log_rows(src: TableSource, out: RunOutputs, rows: DataFrame) -> None:
+    """Re-settle only what the new log rows touch.
+
+    Only payments named by the new rows can change status, and only their
+    methods can change token, so the ledger, the log, the payments and the
+    methods are cut to those keys first.  The outputs hold the updated rows
+    (``responses_updated``, ``payment_methods_updated``); the current tables
+    are the stored ones with these rows replacing the rows of equal
+    ``record_id``.
+    """
+    log = src.notifications.unionByName(_stored_log(rows))
+    pairs = [("tenant_id", "tenant_id"), ("payment_id", "payment_id")]
+    touched = rows.select("tenant_id", "payment_id")
+    ledger = restrict_to(src.responses, touched, pairs)
+    out.write(L.status_apply(ledger, restrict_to(log, touched, pairs)), "responses_updated")
+    payments = restrict_to(src.payments, touched, pairs)
+    methods = restrict_to(_methods(src), payments, [("tenant_id", "tenant_id"), ("payment_method_id", "payment_method_id")])
+    out.write(M.token_capture(methods, restrict_to(log, payments, pairs), payments), "payment_methods_updated")
+
+
 def webhook_settlement(spark: SparkSession, root: str) -> DataFrame:
     """Raw signed bodies become log rows; rejects, settled ledger and tokens are written."""
     return _settle(spark, root, "webhook_settlement", "first")

@@ -169,3 +169,24 @@ def test_all_items_variant(spark):
     assert [(r.record_id, r.psp_reference) for r in rows] == [(7000, "A"), (7001, "B"), (7002, "C")]
     first_only = Q.webhook_settlement(spark, root).collect()
     assert sorted(r.record_id for r in first_only) == [7, 8]
+
+
+def test_settlement_updates_touched_rows(spark, sf01):
+    """The re-settled rows equal the full refresh over the combined log."""
+    import glob
+    import os
+
+    from payledger.operators import ledger as L
+    from payledger.session import shared_dir
+    from payledger.sources import TableSource
+    from tests.compare import spark_rows
+
+    rows = Q.webhook_settlement(spark, sf01)
+    run = max(glob.glob(f"{shared_dir(spark)}/payledger/webhook_settlement/*"), key=os.path.getmtime)
+    updated = spark.read.parquet(f"{run}/responses_updated")
+    src = TableSource(spark, sf01)
+    stored = rows.withColumn("success", F.when(F.col("success"), 1).when(~F.col("success"), 0).cast("smallint"))
+    full = L.status_apply(src.responses, src.notifications.unionByName(stored))
+    touched = full.join(rows.select("tenant_id", "payment_id").distinct(), ["tenant_id", "payment_id"], "left_semi")
+    assert updated.count() > 0
+    assert spark_rows(updated) == spark_rows(touched, updated.columns)
