@@ -51,6 +51,20 @@ def last_notifications(notifications: DataFrame, key: list[str] = PAYMENT_KEY) -
     )
 
 
+def with_settled(responses: DataFrame, notifications: DataFrame, scope: str = "payment") -> DataFrame:
+    """The ledger rows with ``settled_status`` and ``settled_psp_reference``
+    beside the stored values (equal to them when no notification applies)."""
+    key = PAYMENT_KEY if scope == "payment" else TRANSACTION_KEY
+    last = last_notifications(notifications, key)
+    joined = responses.join(last, key, "left")
+    applies = F.col("last").isNotNull() & (F.col("last.created_date") >= F.col("created_date"))
+    return joined.select(
+        *responses.columns,
+        F.when(applies, F.col("last.status")).otherwise(F.col("transaction_status")).alias("settled_status"),
+        F.when(applies, F.col("last.psp_reference")).otherwise(F.col("psp_reference")).alias("settled_psp_reference"),
+    )
+
+
 def status_apply(responses: DataFrame, notifications: DataFrame, scope: str = "payment") -> DataFrame:
     """The settled ledger: every ledger row with its current status.
 
@@ -59,15 +73,9 @@ def status_apply(responses: DataFrame, notifications: DataFrame, scope: str = "p
     restricts it to the row of its own transaction.  All other columns are
     copied; no row is lost or added.
     """
-    key = PAYMENT_KEY if scope == "payment" else TRANSACTION_KEY
-    last = last_notifications(notifications, key)
-    joined = responses.join(last, key, "left")
-    applies = F.col("last").isNotNull() & (F.col("last.created_date") >= F.col("created_date"))
-    settled = {
-        "transaction_status": F.when(applies, F.col("last.status")).otherwise(F.col("transaction_status")),
-        "psp_reference": F.when(applies, F.col("last.psp_reference")).otherwise(F.col("psp_reference")),
-    }
-    return joined.select([settled[c].alias(c) if c in settled else F.col(c) for c in schemas.LEDGER_COLUMNS])
+    settled = with_settled(responses, notifications, scope)
+    renamed = {"transaction_status": "settled_status", "psp_reference": "settled_psp_reference"}
+    return settled.select([F.col(renamed.get(c, c)).alias(c) for c in schemas.LEDGER_COLUMNS])
 
 
 def status_report(ledger: DataFrame) -> DataFrame:
@@ -180,8 +188,8 @@ def rows_existing_at(summary_first: str, summary_second: str, at) -> tuple:
 # DuckDB statements over the stored tables (registered as views under their
 # table names) that state the expected results row by row: every ledger row is
 # paired with each notification that applies to it and the last one is kept.
-SETTLED_LEDGER_SQL = """
-WITH applicable AS (
+APPLICABLE_CTE = """
+applicable AS (
   SELECT r.record_id AS ledger_record_id, n.psp_reference AS n_psp,
          CASE WHEN n.success IN (1, 49) THEN 'PROCESSED' ELSE 'ERROR' END AS n_status,
          row_number() OVER (PARTITION BY r.record_id ORDER BY n.created_date DESC, n.record_id DESC) AS rn
@@ -189,7 +197,9 @@ WITH applicable AS (
   JOIN notifications n
     ON n.tenant_id = r.tenant_id AND n.payment_id = r.payment_id
    AND n.created_date >= r.created_date AND n.success IN (0, 1, 48, 49)
-)
+)"""
+
+SETTLED_LEDGER_SQL = "WITH " + APPLICABLE_CTE + """
 SELECT r.record_id, r.account_id, r.payment_id, r.payment_transaction_id, r.transaction_type,
        CASE WHEN a.ledger_record_id IS NULL THEN r.transaction_status ELSE a.n_status END AS transaction_status,
        r.amount, r.currency, r.session_id, r.psp_result,

@@ -276,3 +276,72 @@ SELECT p.tenant_id, p.payment_id, l.psp_reference AS chargeback_psp_reference, l
        p.purchase_amount, p.currency
 FROM p JOIN last l ON l.tenant_id = p.tenant_id AND l.payment_id = p.payment_id
 """
+
+
+def ledger_status_drift(responses: DataFrame, notifications: DataFrame) -> DataFrame:
+    """Ledger rows whose stored status or gateway reference differs from what
+    the notification log implies (the settled values).
+
+    Rows with no applicable notification keep their stored values and never
+    drift.  Comparison is exact and null-safe.
+    """
+    joined = L.with_settled(responses, notifications).select(
+        "record_id", "tenant_id", "payment_id", "payment_transaction_id", "transaction_type",
+        F.col("transaction_status").alias("stored_status"), F.col("psp_reference").alias("stored_psp_reference"),
+        "settled_status", "settled_psp_reference",
+    )
+    differs = ~F.col("stored_status").eqNullSafe(F.col("settled_status")) | ~F.col("stored_psp_reference").eqNullSafe(
+        F.col("settled_psp_reference"))
+    return joined.where(differs)
+
+
+def token_drift(methods: DataFrame, notifications: DataFrame, payments: DataFrame) -> DataFrame:
+    """Stored methods whose token differs from the token the log reports.
+
+    The reported token is the winning one of token capture: the last carrying
+    notification of the method's payments by (created_date, record_id).
+    """
+    from payledger.operators.methods import winning_tokens
+
+    won = winning_tokens(notifications, payments)
+    joined = methods.select(
+        "record_id", "tenant_id", "payment_method_id", "is_deleted",
+        F.col("recurring_detail_reference").alias("stored_token"),
+    ).join(won, ["tenant_id", "payment_method_id"], "inner")
+    return joined.where(~F.col("stored_token").eqNullSafe(F.col("recurring_detail_reference"))).select(
+        "record_id", "tenant_id", "payment_method_id", "is_deleted", "stored_token",
+        F.col("recurring_detail_reference").alias("reported_token"),
+        F.col("last_created_date").alias("reported_at"),
+    )
+
+
+LEDGER_STATUS_DRIFT_SQL = "WITH " + L.APPLICABLE_CTE + """,
+settled AS (
+  SELECT r.*, CASE WHEN a.ledger_record_id IS NULL THEN r.transaction_status ELSE a.n_status END AS settled_status,
+         CASE WHEN a.ledger_record_id IS NULL THEN r.psp_reference ELSE a.n_psp END AS settled_psp_reference
+  FROM responses r LEFT JOIN applicable a ON a.ledger_record_id = r.record_id AND a.rn = 1
+)
+SELECT record_id, tenant_id, payment_id, payment_transaction_id, transaction_type,
+       transaction_status AS stored_status, psp_reference AS stored_psp_reference, settled_status,
+       settled_psp_reference
+FROM settled
+WHERE transaction_status IS DISTINCT FROM settled_status OR psp_reference IS DISTINCT FROM settled_psp_reference
+"""
+
+TOKEN_DRIFT_SQL = """
+WITH carried AS (
+  SELECT n.tenant_id, p.payment_method_id, n.created_date, n.record_id,
+         CASE WHEN CASE WHEN json_valid(n.additional_data) THEN json_type(n.additional_data) = 'OBJECT' ELSE false END
+              THEN json_extract_string(n.additional_data, '$."recurring.recurringDetailReference"') END AS token
+  FROM notifications n JOIN payments p ON p.tenant_id = n.tenant_id AND p.payment_id = n.payment_id
+), won AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tenant_id, payment_method_id
+                                              ORDER BY created_date DESC, record_id DESC) AS rn
+                 FROM carried WHERE token IS NOT NULL AND token <> '') WHERE rn = 1
+)
+SELECT m.record_id, m.tenant_id, m.payment_method_id,
+       CASE WHEN m.is_deleted IN (1, 49) THEN TRUE WHEN m.is_deleted IN (0, 48) THEN FALSE END AS is_deleted,
+       m.recurring_detail_reference AS stored_token, w.token AS reported_token, w.created_date AS reported_at
+FROM payment_methods m JOIN won w ON w.tenant_id = m.tenant_id AND w.payment_method_id = m.payment_method_id
+WHERE m.recurring_detail_reference IS DISTINCT FROM w.token
+"""

@@ -537,3 +537,15 @@ def tenant_volume_daily(spark: SparkSession, root: str) -> DataFrame:
 def chargeback_exposure(spark: SparkSession, root: str) -> DataFrame:
     src = _src(spark, root)
     return R.chargeback_exposure(src.responses, src.notifications)
+
+
+def ledger_status_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Stored ledger rows whose status or gateway reference the log contradicts."""
+    src = _src(spark, root)
+    return R.ledger_status_drift(src.responses, src.notifications)
+
+
+def token_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Stored methods whose token differs from the token the log reports."""
+    src = _src(spark, root)
+    return R.token_drift(_methods(src), src.notifications, src.payments)
