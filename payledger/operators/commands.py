@@ -28,7 +28,7 @@ from payledger.operators import amounts as A
 from payledger.operators import ledger as L
 from payledger.operators.common import first_reason, join_key, null_of, restrict_to
 from payledger.operators.methods import newest_per
-from payledger.operators.tenants import PAYMENT, effective, gate_reason, resolve_settings
+from payledger.operators.tenants import PAYMENT, gate_reason, resolve_settings
 
 PURCHASE, REFUND, VOID = "PURCHASE", "REFUND", "VOID"
 UNSUPPORTED_TYPES = ("AUTHORIZE", "CAPTURE", "CREDIT")
@@ -288,10 +288,6 @@ def screen_checkouts(enriched: DataFrame, methods: DataFrame, settings: DataFram
     )
 
 
-def settings_columns() -> dict[str, Column]:
-    return effective()
-
-
 # DuckDB statements over the stored tables that state the expected results,
 # written the direct way: each refund or void counts its snapshot rows with a
 # join on the payment and the time condition.

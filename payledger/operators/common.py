@@ -39,11 +39,6 @@ def first_reason(*checks: tuple[Column, str]) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
-def keep_reason(existing: Column, *checks: tuple[Column, str]) -> Column:
-    """An earlier reason wins; otherwise the first failing check."""
-    return F.coalesce(existing, first_reason(*checks))
-
-
 def null_of(dtype: str) -> Column:
     return F.lit(None).cast(dtype)
 

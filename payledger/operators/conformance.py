@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions.columns import out_of_ledger_range
-from payledger.operators.amounts import with_factor
 from payledger.operators.common import broadcast_if_small
 
 NULL_REQUIRED = "NULL_REQUIRED"

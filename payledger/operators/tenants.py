@@ -20,7 +20,6 @@ SETTING_FIELDS = [
     "has_api_key", "hmac_key", "merchant_account", "return_url",
     "capture_delay_hours", "environment", "region",
 ]
-TEXT_FIELDS = ["hmac_key", "merchant_account", "return_url", "capture_delay_hours", "environment", "region"]
 DEFAULT_ENVIRONMENT = "TEST"
 
 PAYMENT = "PAYMENT"
