@@ -18,6 +18,21 @@ RECOMMENDED_CONF = {
 }
 
 
+# Starting points for a large cluster (hundreds of executors, tables of many
+# terabytes): let AQE coalesce small shuffle partitions and split skewed ones,
+# aim shuffle partitions at a few hundred megabytes, read files in splits of
+# the same size, and keep streaming state in RocksDB (off-heap, spills to
+# local disk).  Tune ``spark.sql.shuffle.partitions`` to input size / 256 MB.
+LARGE_CLUSTER_CONF = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str = "local[*]", app: str = "payledger", conf: dict | None = None) -> SparkSession:
     builder = SparkSession.builder.master(master).appName(app)
     for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
