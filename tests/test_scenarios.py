@@ -7,6 +7,7 @@ from payledger.plans import queries as Q
 from tests.builders import TEST_KEY_HEX, dec, table_folder, ts
 
 T1, T2 = "t1", "t2"
+# Made-up tenant settings (signing key included) for tests only.
 SETTINGS = [
     {"tenant_id": T1, "has_api_key": True, "hmac_key": TEST_KEY_HEX, "merchant_account": "shop-a",
      "return_url": "https://shop.example/return", "capture_delay_hours": "0", "environment": "", "region": "US"},

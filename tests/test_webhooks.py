@@ -15,6 +15,7 @@ from payledger.plans import queries as Q
 from tests.builders import TEST_KEY_HEX, body, dec, item, table_folder, ts
 
 TENANT = "t1"
+# Made-up tenant settings and signing key for tests only.
 SETTINGS = [{"tenant_id": TENANT, "has_api_key": True, "hmac_key": TEST_KEY_HEX, "merchant_account": "shop-a",
              "return_url": "https://shop.example/return", "capture_delay_hours": "0", "environment": "TEST",
              "region": "US"}]
@@ -35,6 +36,8 @@ def _ledger_row(record_id, txn, payment="p1", created="2026-05-01 10:00:00", ten
 
 
 def test_items_first_only_and_malformed(spark):
+    # Made-up bodies: seq 4 is deliberately truncated, seq 5 has an element
+    # without a notification item.
     root = table_folder(spark, {"webhooks": [
         {"seq": 1, "received_at": ts("2026-05-21 00:00:00"), "body": body(item("A", "x1"), item("B", "x2"))},
         {"seq": 2, "received_at": ts("2026-05-21 00:00:00"), "body": body()},
