@@ -91,14 +91,16 @@ class TableSource:
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict, partitions: int,
-                    lower: int, upper: int, source_table: str | None = None) -> DataFrame:
+                    lower: int, upper: int, source_table: str | None = None,
+                    column_prefixes: tuple[str, ...] = ()) -> DataFrame:
     """Read a stored table from a relational database in parallel.
 
     The read is split into ``partitions`` ranges of ``record_id`` between
     ``lower`` and ``upper`` (rows outside the bounds still land in the first
-    and last ranges), so every executor pulls its own slice.  Columns are
-    renamed to the declared names (a ``kb_`` or ``adyen_`` prefix is dropped)
-    and cast to the declared types; smallint flags stay smallints.
+    and last ranges), so every executor pulls its own slice.  Stored column
+    names are matched case-insensitively to the declared ones after dropping
+    any of ``column_prefixes``, and cast to the declared types; smallint flags
+    stay smallints.
     """
     declared = schemas.TABLES[table]
     raw = spark.read.jdbc(
@@ -108,7 +110,7 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict,
     found = {}
     for c in raw.columns:
         name = c.lower()
-        for prefix in ("kb_", "adyen_"):
+        for prefix in column_prefixes:
             if name.startswith(prefix):
                 name = name[len(prefix):]
         found[name] = c
