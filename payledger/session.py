@@ -44,12 +44,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written intermediate tables and stream state.
 
     It is the folder the cluster names in ``spark.checkpoint.dir`` (or the one
-    set on the SparkContext).  Jobs never fall back to a machine-local folder:
-    without a shared folder they refuse to run.
+    set on the SparkContext).  On a cluster, jobs never fall back to a
+    machine-local folder: without a shared folder they refuse to run.  A
+    single-machine session (``local`` master) whose folder is unset gets a
+    fresh temporary folder, since there the local disk is the shared one.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="payledger-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their outputs")
     return path.rstrip("/")
