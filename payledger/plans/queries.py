@@ -82,44 +82,46 @@ def scan_hpp_requests(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ conformance
 
-def _conformance(spark: SparkSession, job: str, checked: DataFrame, id_col: str, columns: list[str],
-                 quarantine: bool = True, passed: bool = False) -> DataFrame:
+def _conformance(spark: SparkSession, job: str, checked: DataFrame, id_col: str, split_rows: bool = True) -> DataFrame:
+    """Write the violations of a checked load and, with ``split_rows``, the
+    load itself once, split by verdict.
+
+    ``rows/verdict=quarantine`` holds the rows with any violation (with their
+    ``_violations``) and ``rows/verdict=clean`` the rows passed on unchanged
+    (read them with the table's columns); the violations table is then derived
+    from the quarantined part alone.
+    """
     out = RunOutputs(spark, job)
-    checked = out.write(checked, "checked")
-    violations = out.write(K.violations(checked, id_col), "violations")
-    if quarantine:
-        out.write(K.quarantine(checked, columns), "quarantine")
-    if passed:
-        out.write(K.clean(checked, columns), "clean")
-    return violations
+    if not split_rows:
+        return out.write(K.violations(checked, id_col), "violations")
+    verdict = F.when(F.size("_violations") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
+    rows = out.write(checked.withColumn("verdict", verdict), "rows", partition_by=["verdict"])
+    return out.write(K.violations(rows.where(F.col("verdict") == "quarantine"), id_col), "violations")
 
 
 def conformance_responses(spark: SparkSession, root: str) -> DataFrame:
     """Ledger load check: violations, quarantined rows and clean rows."""
     src = _src(spark, root)
     r = src.responses
-    return _conformance(spark, "conformance_responses", K.check_responses(r, src.currencies), "record_id", r.columns,
-                        passed=True)
+    return _conformance(spark, "conformance_responses", K.check_responses(r, src.currencies), "record_id")
 
 
 def conformance_notifications(spark: SparkSession, root: str) -> DataFrame:
     src = _src(spark, root)
     n = src.notifications
-    return _conformance(spark, "conformance_notifications", K.check_notifications(n, src.currencies), "record_id",
-                        n.columns)
+    return _conformance(spark, "conformance_notifications", K.check_notifications(n, src.currencies), "record_id")
 
 
 def conformance_payment_methods(spark: SparkSession, root: str) -> DataFrame:
     src = _src(spark, root)
     m = src.payment_methods
-    return _conformance(spark, "conformance_payment_methods", K.check_payment_methods(m), "record_id", m.columns)
+    return _conformance(spark, "conformance_payment_methods", K.check_payment_methods(m), "record_id")
 
 
 def conformance_commands(spark: SparkSession, root: str) -> DataFrame:
     src = _src(spark, root)
     c = src.commands
-    return _conformance(spark, "conformance_commands", K.check_commands(c, src.currencies), "seq", c.columns,
-                        quarantine=False)
+    return _conformance(spark, "conformance_commands", K.check_commands(c, src.currencies), "seq", split_rows=False)
 
 
 # --------------------------------------------------------------- settlement

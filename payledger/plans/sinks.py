@@ -22,9 +22,16 @@ class RunOutputs:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
-        """Write ``df`` as output ``name`` and return it read back from storage."""
-        df.write.mode(mode).parquet(self.path(name))
+    def write(self, df: DataFrame, name: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as output ``name`` and return it read back from storage.
+
+        With ``partition_by`` one pass writes one sub-folder per value of those
+        columns, so several outputs that split one input cost a single write.
+        """
+        writer = df.write.mode(mode)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.path(name))
         return self.spark.read.parquet(self.path(name))
 
     def append(self, df: DataFrame, name: str) -> None:

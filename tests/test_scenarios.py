@@ -3,6 +3,7 @@ method registration, deletion and tokens, amounts and flags."""
 
 from __future__ import annotations
 
+from payledger import schemas
 from payledger.plans import queries as Q
 from tests.builders import TEST_KEY_HEX, dec, table_folder, ts
 
@@ -265,3 +266,20 @@ def test_tenant_settings_fallback(spark):
     assert rows[2].uses_default is True and rows[2].merchant_account is None and rows[2].capture_delay_hours is None
     gate = {r.seq: r.reason for r in Q.tenant_gate(spark, root).collect()}
     assert gate == {1: None, 2: "MISSING_SETTINGS"}
+
+
+def test_conformance_splits_rows_by_verdict(spark):
+    import glob
+    import os
+
+    from payledger.session import shared_dir
+
+    rows = [ledger(1, "p1", "x1"), ledger(2, "p2", "x2", typ="CREDIT"), ledger(3, "p3", "x3", currency="XXX")]
+    root = table_folder(spark, {"responses": rows, "currencies": CURRENCIES})
+    found = {(r.record_id, r.violation) for r in Q.conformance_responses(spark, root).collect()}
+    assert found == {(2, "UNKNOWN_TYPE"), (3, "UNKNOWN_CURRENCY")}
+    run = max(glob.glob(f"{shared_dir(spark)}/payledger/conformance_responses/*"), key=os.path.getmtime)
+    clean = spark.read.parquet(f"{run}/rows").where("verdict = 'clean'").select(*schemas.LEDGER_COLUMNS)
+    quarantined = spark.read.parquet(f"{run}/rows").where("verdict = 'quarantine'")
+    assert [r.record_id for r in clean.collect()] == [1]
+    assert sorted(r.record_id for r in quarantined.collect()) == [2, 3]
