@@ -182,9 +182,10 @@ def screen_commands(commands: DataFrame, responses: DataFrame, notifications: Da
     cmds = commands.select(*COMMAND_COLUMNS)
     cmds = A.with_factor(cmds, currencies)
     cmds = resolve_settings(cmds, settings)
+    # The signing key is not needed for payments and never travels further.
     cmds = cmds.withColumn("gate_reason", gate_reason(PAYMENT)).withColumn(
         "amount_reason", first_reason(*A.amount_checks())
-    )
+    ).drop("s_hmac_key")
     cmds = route_purchases(cmds, decoded_methods(methods))
 
     typ = F.col("transaction_type")
@@ -281,7 +282,7 @@ def screen_checkouts(enriched: DataFrame, methods: DataFrame, settings: DataFram
     cmds = resolve_settings(cmds, settings)
     cmds = cmds.withColumn("gate_reason", gate_reason(PAYMENT)).withColumn(
         "amount_reason", first_reason(*A.amount_checks())
-    )
+    ).drop("s_hmac_key")
     cmds = route_purchases(cmds, decoded_methods(methods))
     return cmds.withColumn(
         "reason", F.coalesce(F.col("account_reason"), F.col("route_reason"), F.col("gate_reason"), F.col("amount_reason"))

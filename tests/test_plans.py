@@ -56,3 +56,18 @@ def test_settings_fallback(spark, sf01):
     filled = tenants.tenant_enrich(src.commands, src.tenant_settings, fallback={"return_url": "https://fallback.example"})
     assert plain.where(F.col("return_url").isNull()).count() > 0
     assert filled.where(F.col("return_url").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("name", ["purchase_processing", "checkout_processing", "webhook_settlement",
+                                  "method_add_processing", "payment_methods_refresh"])
+def test_written_outputs_hold_no_signing_key(spark, sf01, name):
+    import glob
+    import os
+
+    from payledger.session import shared_dir
+
+    getattr(Q, name)(spark, sf01)
+    run = max(glob.glob(f"{shared_dir(spark)}/payledger/{name}/*"), key=os.path.getmtime)
+    for output in os.listdir(run):
+        columns = spark.read.parquet(os.path.join(run, output)).columns
+        assert not any("hmac_key" in c or "hmac_inner" in c or "hmac_outer" in c for c in columns), (output, columns)
