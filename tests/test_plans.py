@@ -71,3 +71,42 @@ def test_written_outputs_hold_no_signing_key(spark, sf01, name):
     for output in os.listdir(run):
         columns = spark.read.parquet(os.path.join(run, output)).columns
         assert not any("hmac_key" in c or "hmac_inner" in c or "hmac_outer" in c for c in columns), (output, columns)
+
+
+def _unpartitioned_windows(text: str) -> list[str]:
+    bad = []
+    for line in text.splitlines():
+        if "Window [" not in line or "windowspecdefinition(" not in line:
+            continue
+        for spec in line.split("windowspecdefinition(")[1:]:
+            first = spec.split(",")[0]
+            if " ASC" in first or " DESC" in first or first.startswith("specifiedwindowframe"):
+                bad.append(line.strip()[:120])
+    return bad
+
+
+@pytest.mark.parametrize("name", ["payment_history", "command_verdicts", "notification_verify", "method_add_processing",
+                                  "payment_status_timeline", "void_screening", "checkout_session_result"])
+def test_windows_are_partitioned(spark, sf01, name):
+    assert _unpartitioned_windows(plan_text(getattr(Q, name)(spark, sf01))) == []
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_one_row_per_input_row(spark, folder):
+    """Screening, matching and settlement neither lose nor multiply rows."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    src = Q._src(spark, root)
+    commands = src.commands.count()
+    verdicts = Q.command_verdicts(spark, root)
+    assert verdicts.count() == commands == verdicts.select("seq").distinct().count()
+    assert Q.command_results(spark, root).count() == commands
+    assert Q.purchase_routing(spark, root).count() == src.commands.where(F.col("transaction_type") == "PURCHASE").count()
+    items = Q.webhook_items(spark, root).count()
+    assert Q.notification_match(spark, root).count() == items == Q.notification_verify(spark, root).count()
+    assert Q.ledger_status_refresh(spark, root).count() == src.responses.count()
+    assert Q.token_capture(spark, root).count() == src.payment_methods.count()
+    assert Q.tenant_enrich(spark, root).count() == commands
