@@ -15,8 +15,10 @@ The webhook feed is settled in four steps, each a DataFrame operator:
 4. :func:`log_rows` restates the accepted items as notification-log rows.
 
 Every item keeps exactly one row through all steps; a row that got a
-``reason`` keeps it.  Rows that cannot join (a reason already set, or a null
-key) bypass the joins instead of piling onto one null-key partition.
+``reason`` keeps it.  Rows that must not match (a reason already set, or a
+null key) go through the same joins under distinct stand-in keys, so they
+neither pile onto one null-key partition nor force a second pass.  The ledger
+and the payments are first cut down to the keys the batch names.
 """
 
 from __future__ import annotations
