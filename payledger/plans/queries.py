@@ -107,18 +107,21 @@ def conformance_responses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conformance_notifications(spark: SparkSession, root: str) -> DataFrame:
+    """Notification-log load check: violations and the load split into clean and quarantined rows."""
     src = _src(spark, root)
     n = src.notifications
     return _conformance(spark, "conformance_notifications", K.check_notifications(n, src.currencies), "record_id")
 
 
 def conformance_payment_methods(spark: SparkSession, root: str) -> DataFrame:
+    """Payment-method load check, including repeats of the unique method id."""
     src = _src(spark, root)
     m = src.payment_methods
     return _conformance(spark, "conformance_payment_methods", K.check_payment_methods(m), "record_id")
 
 
 def conformance_commands(spark: SparkSession, root: str) -> DataFrame:
+    """Command batch check before screening; writes the violations only."""
     src = _src(spark, root)
     c = src.commands
     return _conformance(spark, "conformance_commands", K.check_commands(c, src.currencies), "seq", split_rows=False)
@@ -134,6 +137,7 @@ def payment_status_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def settled_ledger(spark: SparkSession, root: str, scope: str = "payment") -> DataFrame:
+    """The ledger settled by the notification log, in payment or transaction scope."""
     src = _src(spark, root)
     return L.status_apply(src.responses, src.notifications, scope=scope)
 
@@ -169,31 +173,37 @@ def sole_transaction(spark: SparkSession, root: str) -> DataFrame:
 
 
 def checkout_session_result(spark: SparkSession, root: str) -> DataFrame:
+    """Session id and data of each checkout payment's last transaction."""
     return Q.checkout_session_result(_src(spark, root).responses)
 
 
 # ------------------------------------------------------------- properties
 
 def properties_explode(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger's property bags as (record, key, value) rows; bad bags give none."""
     return P.properties_explode(_src(spark, root).responses)
 
 
 def properties_explode_strict(spark: SparkSession, root: str) -> DataFrame:
+    """Stored methods' property bags as rows; a malformed bag is reported."""
     return P.properties_explode_strict(_src(spark, root).payment_methods)
 
 
 def properties_pack(spark: SparkSession, root: str) -> DataFrame:
+    """Merged method and call properties of each add call, as a map and sorted JSON."""
     return M.properties_pack(_src(spark, root).method_changes)
 
 
 # ---------------------------------------------------------------- amounts
 
 def amounts_to_minor(spark: SparkSession, root: str) -> DataFrame:
+    """Command amounts in integer minor units, or why they have none."""
     src = _src(spark, root)
     return A.amounts_to_minor(src.commands, src.currencies)
 
 
 def amounts_from_minor(spark: SparkSession, root: str) -> DataFrame:
+    """Webhook item amounts (minor units) as ledger decimals."""
     src = _src(spark, root)
     return A.amounts_from_minor(W.webhook_items(src.webhooks), src.currencies)
 
@@ -201,16 +211,19 @@ def amounts_from_minor(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- tenants
 
 def tenant_enrich(spark: SparkSession, root: str) -> DataFrame:
+    """Each command with its tenant's effective settings (default row taken whole)."""
     src = _src(spark, root)
     return T.tenant_enrich(src.commands, src.tenant_settings)
 
 
 def tenant_gate(spark: SparkSession, root: str) -> DataFrame:
+    """MISSING_SETTINGS for payment commands and registrations whose tenant lacks a needed setting."""
     src = _src(spark, root)
     return T.tenant_gate(src.commands, src.method_changes, src.tenant_settings)
 
 
 def tenant_settings_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per tenant seen anywhere: readiness for payments and registration, missing settings."""
     src = _src(spark, root)
     return T.tenant_settings_audit(src.tenant_settings, src.accounts, src.responses, src.commands, src.method_changes)
 
@@ -218,14 +231,17 @@ def tenant_settings_audit(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- methods
 
 def active_methods(spark: SparkSession, root: str) -> DataFrame:
+    """Undeleted methods per account as the host lists them."""
     return M.active_methods(_methods(_src(spark, root)))
 
 
 def latest_active_method(spark: SparkSession, root: str) -> DataFrame:
+    """Newest undeleted stored row per method id."""
     return M.latest_active_method(_methods(_src(spark, root)))
 
 
 def method_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Default flag and properties of every (tenant, method) the payments name."""
     src = _src(spark, root)
     return M.method_detail(src.payments, _methods(src))
 
@@ -268,6 +284,7 @@ def payment_methods_refresh(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- commands
 
 def screened_commands(spark: SparkSession, root: str) -> DataFrame:
+    """Every command with routing, settings, amount and ledger checks applied."""
     src = _src(spark, root)
     return C.screen_commands(src.commands, src.responses, src.notifications, src.payment_methods,
                              src.tenant_settings, src.currencies)
@@ -279,6 +296,7 @@ def _screened_written(spark: SparkSession, root: str, out: RunOutputs) -> DataFr
 
 
 def purchase_routing(spark: SparkSession, root: str) -> DataFrame:
+    """Each purchase's stored method, its kind, and its route (session or token)."""
     src = _src(spark, root)
     cmds = src.commands.where(F.col("transaction_type") == C.PURCHASE)
     routed = C.route_purchases(cmds.select(*C.COMMAND_COLUMNS), _methods(src))
@@ -289,47 +307,58 @@ def purchase_routing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refund_screening(spark: SparkSession, root: str) -> DataFrame:
+    """Refund verdicts against the ledger snapshot, with the original's references."""
     return C.refund_screening(screened_commands(spark, root))
 
 
 def void_screening(spark: SparkSession, root: str) -> DataFrame:
+    """Void verdicts against the ledger snapshot, with the original's references."""
     return C.void_screening(screened_commands(spark, root))
 
 
 def command_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """One verdict per command: accepted, or the first failing reason."""
     return C.command_verdicts(screened_commands(spark, root))
 
 
 def unsupported_commands(spark: SparkSession, root: str) -> DataFrame:
+    """Authorize, capture and credit commands, each CANCELED with INTERNAL."""
     return C.unsupported_commands(_src(spark, root).commands)
 
 
 def checkout_enrich(spark: SparkSession, root: str) -> DataFrame:
+    """Hosted checkouts as purchase commands in the account's currency."""
     src = _src(spark, root)
     return C.checkout_enrich(src.checkouts, src.accounts, src.currencies)
 
 
 def command_results(spark: SparkSession, root: str) -> DataFrame:
+    """One outcome per command: PENDING with gateway references, or CANCELED."""
     return Q.command_results(screened_commands(spark, root), _src(spark, root).gateway_replies)
 
 
 def gateway_reply_normalize(spark: SparkSession, root: str) -> DataFrame:
+    """The recorded reply shapes in one form: references, bag, failed-call flag."""
     return Q.gateway_reply_normalize(_src(spark, root).gateway_replies)
 
 
 def checkout_session_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Checkout-session request rows for accepted checkout purchases."""
     return Q.checkout_session_requests(screened_commands(spark, root))
 
 
 def token_charge_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Charge requests on stored tokens for accepted non-checkout purchases."""
     return Q.token_charge_requests(screened_commands(spark, root))
 
 
 def refund_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Refund request rows addressed by the original's gateway reference."""
     return Q.refund_requests(screened_commands(spark, root))
 
 
 def reversal_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Reversal request rows for accepted voids (no amount or currency)."""
     return Q.reversal_requests(screened_commands(spark, root))
 
 
@@ -356,10 +385,12 @@ def purchase_processing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refund_processing(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted refunds become PENDING ledger rows; requests and results are written."""
     return _processing(spark, root, C.REFUND, "refund_processing")
 
 
 def void_processing(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted voids become PENDING ledger rows; reversal requests and results are written."""
     return _processing(spark, root, C.VOID, "void_processing")
 
 
@@ -377,16 +408,19 @@ def checkout_processing(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- webhooks
 
 def webhook_items(spark: SparkSession, root: str) -> DataFrame:
+    """Raw webhook bodies parsed into typed items, with MALFORMED and NOT_FIRST_ITEM marks."""
     return W.webhook_items(_src(spark, root).webhooks)
 
 
 def notification_match(spark: SparkSession, root: str) -> DataFrame:
+    """Each item's ledger transaction among rows that existed on arrival."""
     src = _src(spark, root)
     matched = W.notification_match(W.webhook_items(src.webhooks), src.responses)
     return matched.select("seq", "item_index", "merchant_reference", *W.MATCH_COLUMNS, "reason")
 
 
 def notification_verify(spark: SparkSession, root: str) -> DataFrame:
+    """Signature and payment checks of matched items."""
     src = _src(spark, root)
     verified = W.verified_items(src.webhooks, src.responses, src.tenant_settings, src.payments)
     return verified.select("seq", "item_index", "tenant_id", "payment_id", "payment_method_id", "reason")
@@ -439,6 +473,7 @@ def webhook_settlement(spark: SparkSession, root: str) -> DataFrame:
 
 
 def webhook_settlement_all_items(spark: SparkSession, root: str) -> DataFrame:
+    """As the webhook settlement, logging every item of a batched body."""
     return _settle(spark, root, "webhook_settlement_all_items", "all")
 
 
@@ -453,11 +488,13 @@ def webhook_reject_replay(spark: SparkSession, root: str) -> DataFrame:
 
 
 def webhook_reject_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Items and webhooks per matched tenant, arrival day and outcome."""
     src = _src(spark, root)
     return W.reject_summary(W.verified_items(src.webhooks, src.responses, src.tenant_settings, src.payments))
 
 
 def redelivered_webhooks(spark: SparkSession, root: str) -> DataFrame:
+    """Items repeating a logged notification or an earlier item of the feed."""
     src = _src(spark, root)
     return W.redelivered(W.webhook_items(src.webhooks), _notifications_decoded(src))
 
@@ -477,18 +514,21 @@ def stream_notifications(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_payment_status(spark: SparkSession, root: str) -> DataFrame:
+    """Latest status per payment from the log as a stateful stream."""
     run = _stream_run(spark, "stream_payment_status")
     S.stream_payment_status(spark, root, run)
     return S.jobs.read_latest(spark, run, ["tenant_id", "payment_id"])
 
 
 def stream_reject_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running item counts per tenant and outcome while the feed runs."""
     run = _stream_run(spark, "stream_reject_counts")
     S.stream_reject_counts(spark, root, run)
     return S.jobs.read_reject_counts(spark, run)
 
 
 def stream_token_capture(spark: SparkSession, root: str) -> DataFrame:
+    """Winning recurring token per method from the log as a stateful stream."""
     run = _stream_run(spark, "stream_token_capture")
     S.stream_token_capture(spark, root, run)
     return S.jobs.read_latest(spark, run, ["tenant_id", "payment_method_id"])
@@ -497,46 +537,56 @@ def stream_token_capture(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def settlement_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily notification activity per tenant, event, outcome and currency."""
     return R.settlement_daily_summary(_src(spark, root).notifications)
 
 
 def notification_retry_report(spark: SparkSession, root: str) -> DataFrame:
+    """Gateway references and events logged more than once."""
     return R.notification_retry_report(_src(spark, root).notifications)
 
 
 def orphan_ledger_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payments known only to the ledger or only to the host."""
     src = _src(spark, root)
     return R.orphan_ledger_payments(src.responses, src.payments)
 
 
 def refund_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Purchased versus refunded amounts per payment, flagging over-refunds."""
     return R.refund_exposure(_src(spark, root).responses)
 
 
 def payment_status_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Every status each ledger row took, one step per applicable notification."""
     src = _src(spark, root)
     return R.payment_status_timeline(src.responses, src.notifications)
 
 
 def pending_transactions_as_of(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Ledger rows still pending at ``as_of``, with their age in hours."""
     src = _src(spark, root)
     return R.pending_transactions_as_of(src.responses, src.notifications, as_of)
 
 
 def settlement_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate per-tenant percentiles of purchase-to-first-notification delay."""
     src = _src(spark, root)
     return R.settlement_latency_quantiles(src.responses, src.notifications)
 
 
 def distinct_paying_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct paying accounts per tenant and month."""
     return R.distinct_paying_accounts(_src(spark, root).responses)
 
 
 def tenant_volume_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily ledger volume per tenant, type and currency."""
     return R.tenant_volume_daily(_src(spark, root).responses)
 
 
 def chargeback_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Payments whose last applied notification is a chargeback."""
     src = _src(spark, root)
     return R.chargeback_exposure(src.responses, src.notifications)
 
