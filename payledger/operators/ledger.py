@@ -78,6 +78,20 @@ def status_apply(responses: DataFrame, notifications: DataFrame, scope: str = "p
     return settled.select([F.col(renamed.get(c, c)).alias(c) for c in schemas.LEDGER_COLUMNS])
 
 
+def overlay(base: DataFrame, updates: DataFrame, key: str = "record_id") -> DataFrame:
+    """The current table: ``base`` with every row whose ``key`` appears in
+    ``updates`` replaced by the updated rows.
+
+    Batch jobs write only the rows they change (re-settled ledger rows, methods
+    with a new token); this reads the current table from the stored one and
+    those updates.  The update side is the small one: Spark broadcasts its keys
+    when their size is known to be small.
+    """
+    keys = updates.select(F.col(key).alias("_upd_key")).distinct()
+    kept = base.join(keys, F.col(key) == F.col("_upd_key"), "left_anti")
+    return kept.unionByName(updates.select(*base.columns))
+
+
 def status_report(ledger: DataFrame) -> DataFrame:
     """Transactions and amounts per tenant, currency, type and status."""
     return ledger.groupBy("tenant_id", "currency", "transaction_type", "transaction_status").agg(

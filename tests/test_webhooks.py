@@ -193,3 +193,4 @@ def test_settlement_updates_touched_rows(spark, sf01):
     touched = full.join(rows.select("tenant_id", "payment_id").distinct(), ["tenant_id", "payment_id"], "left_semi")
     assert updated.count() > 0
     assert spark_rows(updated) == spark_rows(touched, updated.columns)
+    assert spark_rows(L.overlay(src.responses, updated)) == spark_rows(full, updated.columns)
