@@ -193,4 +193,7 @@ def test_settlement_updates_touched_rows(spark, sf01):
     touched = full.join(rows.select("tenant_id", "payment_id").distinct(), ["tenant_id", "payment_id"], "left_semi")
     assert updated.count() > 0
     assert spark_rows(updated) == spark_rows(touched, updated.columns)
-    assert spark_rows(L.overlay(src.responses, updated)) == spark_rows(full, updated.columns)
+    # The ledger settled by the old log, overlaid with the re-settled rows,
+    # equals the ledger settled by the old and new log rows together.
+    before = L.status_apply(src.responses, src.notifications)
+    assert spark_rows(L.overlay(before, updated)) == spark_rows(full, updated.columns)
