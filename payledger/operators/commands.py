@@ -263,7 +263,9 @@ def checkout_enrich(checkouts: DataFrame, accounts: DataFrame, currencies: DataF
     found = F.col("_a_found").isNotNull()
     joined = joined.withColumn("currency", F.when(found, F.col("_a_currency")))
     joined = A.with_factor(joined, currencies, name="_factor")
-    amount = (F.col("amount").cast("decimal(24,0)") / F.col("_factor")).try_cast(schemas.COMMAND_AMOUNT)
+    # decimal(27,9) / decimal(5,0) is exact (scale 15), so fractional minor
+    # units survive and are refused later as FRACTIONAL_MINOR_UNIT.
+    amount = (F.col("amount").cast("decimal(27,9)") / F.col("_factor")).try_cast(schemas.COMMAND_AMOUNT)
     return joined.select(
         "seq", "requested_at", "tenant_id", "account_id", "payment_id", "payment_transaction_id", "payment_method_id",
         F.lit(PURCHASE).alias("transaction_type"),

@@ -283,3 +283,22 @@ def test_conformance_splits_rows_by_verdict(spark):
     quarantined = spark.read.parquet(f"{run}/rows").where("verdict = 'quarantine'")
     assert [r.record_id for r in clean.collect()] == [1]
     assert sorted(r.record_id for r in quarantined.collect()) == [2, 3]
+
+
+def test_checkout_amounts_from_minor_units(spark):
+    def checkout(seq, account, amount, tenant=T1):
+        return {"seq": seq, "requested_at": ts("2026-05-21 10:00:00"), "tenant_id": tenant, "account_id": account,
+                "payment_id": f"p{seq}", "payment_transaction_id": f"k{seq}", "payment_method_id": "m1",
+                "amount": dec(amount)}
+    root = table_folder(spark, {
+        "accounts": [{"account_id": "a1", "tenant_id": T1, "currency": "USD"},
+                     {"account_id": "a2", "tenant_id": T1, "currency": "KWD"}],
+        "payment_methods": [method(1, "m1")], "tenant_settings": SETTINGS, "currencies": CURRENCIES,
+        "checkouts": [checkout(1, "a1", 1050), checkout(2, "a1", 1050.5), checkout(3, "a2", 1234),
+                      checkout(4, "a1", 500, tenant=T2), checkout(5, "a1", None)],
+    })
+    enriched = {r.seq: (r.amount, r.currency, r.reason) for r in Q.checkout_enrich(spark, root).collect()}
+    assert enriched == {1: (dec("10.5"), "USD", None), 2: (dec("10.505"), "USD", None), 3: (dec("1.234"), "KWD", None),
+                        4: (None, None, "UNKNOWN_ACCOUNT"), 5: (None, "USD", None)}
+    accepted = {r.record_id: r.amount for r in Q.checkout_processing(spark, root).collect()}
+    assert accepted == {1: dec("10.5"), 3: dec("1.234")}
