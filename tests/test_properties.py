@@ -74,3 +74,78 @@ def test_settlement_equals_sequential_replay(spark, rows, notes, scope, parts):
     got = {r.record_id: (r.transaction_status, r.psp_reference)
            for r in L.status_apply(lf, nf, scope=scope).collect()}
     assert got == _replay(ledger_rows, note_rows, scope)
+
+
+def _screen_brute_force(ledger_rows, cmds):
+    """Refund and void screening applied command by command, in seq order."""
+    passed_payment = set()
+    out = {}
+    for c in sorted(cmds, key=lambda c: c["seq"]):
+        if c["transaction_type"] not in ("REFUND", "VOID"):
+            continue
+        key = (c["tenant_id"], c["payment_id"])
+        counting = [r for r in ledger_rows if (r["tenant_id"], r["payment_id"]) == key
+                    and r["created_date"] <= c["requested_at"]]
+        if len(counting) > 1:
+            reason = "AMBIGUOUS_PAYMENT"
+        elif not counting:
+            reason = "NO_PURCHASE"
+        elif c["transaction_type"] == "REFUND" and (c["amount"] is None or counting[0]["amount"] is None):
+            reason = "MISSING_AMOUNT"
+        elif c["transaction_type"] == "REFUND" and c["amount"] > counting[0]["amount"]:
+            reason = "EXCEEDS_PURCHASE"
+        elif c["transaction_type"] == "REFUND" and c["amount"] == 0:
+            reason = "ZERO_AMOUNT"
+        else:
+            reason = None
+        if key in passed_payment:
+            reason = "AMBIGUOUS_PAYMENT"
+        elif reason is None:
+            passed_payment.add(key)
+        out[c["seq"]] = reason
+    return out
+
+
+screen_ledger = st.fixed_dictionaries({
+    "payment_id": st.sampled_from(["p1", "p2", "p3"]),
+    "minutes": st.integers(0, 30),
+    "amount": st.sampled_from([None, 0, 5, 10]),
+})
+screen_command = st.fixed_dictionaries({
+    "payment_id": st.sampled_from(["p1", "p2", "p3"]),
+    "minutes": st.integers(0, 40),
+    "transaction_type": st.sampled_from(["REFUND", "REFUND", "VOID"]),
+    "amount": st.sampled_from([None, 0, 4, 10, 11, -1]),
+})
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(screen_ledger, max_size=6), st.lists(screen_command, min_size=1, max_size=8))
+def test_screening_equals_sequential_rules(spark, rows, cmds):
+    from decimal import Decimal
+
+    from payledger.operators import commands as C
+
+    ledger_rows = [{"tenant_id": "t1", "payment_id": r["payment_id"], "record_id": i,
+                    "created_date": BASE + dt.timedelta(minutes=r["minutes"]),
+                    "amount": None if r["amount"] is None else Decimal(r["amount"]),
+                    "currency": "USD", "psp_reference": f"P{i}"} for i, r in enumerate(rows)]
+    # Seq order and request times disagree on purpose (requests logged late).
+    command_rows = [{"seq": 100 + i, "tenant_id": "t1", "payment_id": c["payment_id"],
+                     "requested_at": BASE + dt.timedelta(minutes=c["minutes"]),
+                     "transaction_type": c["transaction_type"], "currency": "USD",
+                     "amount": None if c["amount"] is None else Decimal(c["amount"])} for i, c in enumerate(cmds)]
+    snap = spark.createDataFrame(
+        [(r["tenant_id"], r["payment_id"], r["created_date"], r["record_id"], r["amount"], r["currency"],
+          r["psp_reference"]) for r in ledger_rows],
+        "tenant_id string, payment_id string, created_date timestamp_ntz, record_id long, amount decimal(15,9), "
+        "currency string, psp_reference string",
+    )
+    frame = spark.createDataFrame(
+        [(c["seq"], c["tenant_id"], c["payment_id"], c["requested_at"], c["transaction_type"], c["amount"],
+          c["currency"]) for c in command_rows],
+        "seq long, tenant_id string, payment_id string, requested_at timestamp_ntz, transaction_type string, "
+        "amount decimal(18,9), currency string",
+    )
+    got = {r.seq: r.screen_reason for r in C.screen_refunds_and_voids(frame, snap).collect()}
+    assert got == _screen_brute_force(ledger_rows, command_rows)
