@@ -65,9 +65,10 @@ ITEM_SCHEMA = T.StructType([
     T.StructField("reason", _S),
     T.StructField("additionalData", _S),
 ])
-BODY_SCHEMA = T.StructType([
-    T.StructField("notificationItems", T.ArrayType(T.StructType([T.StructField("NotificationRequestItem", ITEM_SCHEMA)]))),
-])
+ELEMENT_SCHEMA = T.StructType([T.StructField("NotificationRequestItem", ITEM_SCHEMA)])
+BODY_SCHEMA = T.StructType([T.StructField("notificationItems", T.ArrayType(ELEMENT_SCHEMA))])
+# Fallback shape: elements kept as raw JSON text and parsed one by one.
+RAW_BODY_SCHEMA = T.StructType([T.StructField("notificationItems", T.ArrayType(_S))])
 
 ITEM_COLUMNS = [
     "seq", "item_index", "received_at", "psp_reference", "original_reference", "merchant_account_code",
@@ -97,8 +98,14 @@ def parse_items(webhooks: DataFrame, items: str = "first") -> DataFrame:
     ``ITEMS_PER_BODY`` items is ``MALFORMED`` whole.  An element without a
     ``NotificationRequestItem`` object is ``MALFORMED``.
     """
-    doc = F.when(is_json_object("body"), F.from_json("body", BODY_SCHEMA))
-    arr = doc["notificationItems"]
+    # One parse of the whole body serves well-formed traffic.  A body that is a
+    # JSON object but fails that parse (an element that is not an object) is
+    # parsed again element by element, so only the bad element is MALFORMED;
+    # ``coalesce`` evaluates the second parse only for those bodies.
+    fast = F.from_json("body", BODY_SCHEMA)["notificationItems"]
+    slow = F.transform(F.from_json("body", RAW_BODY_SCHEMA)["notificationItems"],
+                       lambda e: F.from_json(e, ELEMENT_SCHEMA))
+    arr = F.when(is_json_object("body"), F.coalesce(fast, slow))
     n = F.coalesce(F.size(arr), F.lit(0))
     ok = n > 0
     if items == "all":

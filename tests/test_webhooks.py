@@ -37,17 +37,19 @@ def _ledger_row(record_id, txn, payment="p1", created="2026-05-01 10:00:00", ten
 
 def test_items_first_only_and_malformed(spark):
     # Made-up bodies: seq 4 is deliberately truncated, seq 5 has an element
-    # without a notification item.
+    # without a notification item, seq 6 an element that is not an object.
     root = table_folder(spark, {"webhooks": [
         {"seq": 1, "received_at": ts("2026-05-21 00:00:00"), "body": body(item("A", "x1"), item("B", "x2"))},
         {"seq": 2, "received_at": ts("2026-05-21 00:00:00"), "body": body()},
         {"seq": 3, "received_at": ts("2026-05-21 00:00:00"), "body": "ping"},
         {"seq": 4, "received_at": ts("2026-05-21 00:00:00"), "body": body(item("C", "x3"))[:-5]},
         {"seq": 5, "received_at": ts("2026-05-21 00:00:00"), "body": body({"other": 1}, item("D", "x4"))},
+        {"seq": 6, "received_at": ts("2026-05-21 00:00:00"), "body": body(1, item("E", "x5"))},
     ]})
     rows = {(r.seq, r.item_index): r.reason for r in Q.webhook_items(spark, root).collect()}
     assert rows == {(1, 0): None, (1, 1): "NOT_FIRST_ITEM", (2, None): "MALFORMED", (3, None): "MALFORMED",
-                    (4, None): "MALFORMED", (5, 0): "MALFORMED", (5, 1): "NOT_FIRST_ITEM"}
+                    (4, None): "MALFORMED", (5, 0): "MALFORMED", (5, 1): "NOT_FIRST_ITEM",
+                    (6, 0): "MALFORMED", (6, 1): "NOT_FIRST_ITEM"}
 
 
 def test_match_verify_and_settle(spark):
