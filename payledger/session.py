@@ -33,8 +33,12 @@ LARGE_CLUSTER_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "payledger", conf: dict | None = None) -> SparkSession:
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = None, app: str = "payledger", conf: dict | None = None) -> SparkSession:
+    """A session with the recommended settings; ``master`` defaults to the one
+    the environment gives (``spark-submit``), else Spark's own default."""
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

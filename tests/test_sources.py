@@ -41,3 +41,11 @@ def test_load_fails_on_missing_or_retyped_column(spark):
     spark.createDataFrame([("1",)], "seq string").write.parquet(f"{root}/webhooks.parquet")
     with pytest.raises(SchemaMismatch):
         TableSource(spark, root).webhooks
+
+
+def test_command_line_lists_every_job():
+    from payledger.__main__ import jobs
+
+    names = set(jobs())
+    assert {"payment_status_report", "webhook_settlement", "stream_notifications", "token_drift"} <= names
+    assert "settled_ledger" in names and "screened_commands" in names
