@@ -110,3 +110,16 @@ def test_one_row_per_input_row(spark, folder):
     assert Q.ledger_status_refresh(spark, root).count() == src.responses.count()
     assert Q.token_capture(spark, root).count() == src.payment_methods.count()
     assert Q.tenant_enrich(spark, root).count() == commands
+
+
+def _scan_lines(text: str, table: str) -> list[str]:
+    return [line for line in text.splitlines() if f"{table}.parquet" in line and "FileScan" in line]
+
+
+def test_filters_reach_the_scan(spark, sf01):
+    pending = plan_text(Q.pending_transactions_as_of(spark, sf01))
+    for table in ("responses", "notifications"):
+        scans = _scan_lines(pending, table)
+        assert scans and all("LessThanOrEqual(created_date" in line for line in scans)
+    scans = _scan_lines(plan_text(Q.unsupported_commands(spark, sf01)), "commands")
+    assert scans and all("In(transaction_type" in line for line in scans)
