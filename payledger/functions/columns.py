@@ -27,6 +27,12 @@ def decode_flag(c) -> Column:
     return F.when(c.isin(*FLAG_TRUE), F.lit(True)).when(c.isin(*FLAG_FALSE), F.lit(False)).otherwise(F.lit(None).cast("boolean"))
 
 
+def is_settling(success) -> Column:
+    """A stored flag that decodes to true or false; written as ``IN`` on the
+    stored value so that it can be pushed into the Parquet scan."""
+    return col(success).isin(*FLAG_TRUE, *FLAG_FALSE)
+
+
 def settled_status(success) -> Column:
     """PROCESSED for a successful notification, ERROR for a failed one, else null."""
     flag = decode_flag(success)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payledger import schemas
-from payledger.functions.columns import FLAG_FALSE, FLAG_TRUE, blank_to_null, drop_null_values, json_bag, settled_status
+from payledger.functions.columns import blank_to_null, drop_null_values, is_settling, json_bag, settled_status
 
 PAYMENT_KEY = ["tenant_id", "payment_id"]
 TRANSACTION_KEY = ["tenant_id", "payment_id", "payment_transaction_id"]
@@ -35,8 +35,7 @@ def last_notifications(notifications: DataFrame, key: list[str] = PAYMENT_KEY) -
     anything.  Columns: key, ``last`` struct(created_date, record_id,
     psp_reference, status, event_code).
     """
-    # ``IN`` on the stored flag (rather than its decoded form) reaches the scan.
-    settling = notifications.where(F.col("success").isin(*FLAG_TRUE, *FLAG_FALSE))
+    settling = notifications.where(is_settling("success"))
     for k in key:
         settling = settling.where(F.col(k).isNotNull())
     return settling.groupBy(*key).agg(

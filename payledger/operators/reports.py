@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payledger import schemas
-from payledger.functions.columns import decode_flag, settled_status
+from payledger.functions.columns import decode_flag, is_settling, settled_status
 from payledger.operators import ledger as L
 
 PURCHASE, REFUND, VOID = "PURCHASE", "REFUND", "VOID"
@@ -91,7 +91,7 @@ def payment_status_timeline(responses: DataFrame, notifications: DataFrame) -> D
     payment key with the arrival condition as a residual filter, so only the
     notifications of one payment meet its rows.
     """
-    n = notifications.where(decode_flag("success").isNotNull()).select(
+    n = notifications.where(is_settling("success")).select(
         F.col("tenant_id").alias("_n_tenant"), F.col("payment_id").alias("_n_payment"),
         F.col("record_id").alias("notification_record_id"), F.col("created_date").alias("applied_at"),
         settled_status("success").alias("status"), F.col("psp_reference").alias("_n_psp"), "event_code",

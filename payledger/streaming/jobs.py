@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payledger.functions.columns import decode_flag, settled_status
+from payledger.functions.columns import is_settling, settled_status
 from payledger.operators import methods as M
 from payledger.operators import webhooks as W
 from payledger.sources import TableSource
@@ -142,7 +142,7 @@ def _write_updates(name: str, run: StreamRun):
 def payment_status_state(log: DataFrame) -> DataFrame:
     """Streaming aggregate: the latest settling notification per payment."""
     settling = log.where(
-        F.col("tenant_id").isNotNull() & F.col("payment_id").isNotNull() & decode_flag("success").isNotNull()
+        F.col("tenant_id").isNotNull() & F.col("payment_id").isNotNull() & is_settling("success")
     )
     return settling.groupBy("tenant_id", "payment_id").agg(
         F.max_by(
