@@ -255,7 +255,8 @@ def checkout_enrich(checkouts: DataFrame, accounts: DataFrame, currencies: DataF
     The account must exist under the checkout's tenant (``UNKNOWN_ACCOUNT``
     otherwise); the amount is restated from minor units of that currency.
     """
-    acc = accounts.select(F.col("tenant_id").alias("_a_tenant"), F.col("account_id").alias("_a_account"),
+    named = restrict_to(accounts, checkouts, [("tenant_id", "tenant_id"), ("account_id", "account_id")])
+    acc = named.select(F.col("tenant_id").alias("_a_tenant"), F.col("account_id").alias("_a_account"),
                           F.col("currency").alias("_a_currency"), F.lit(True).alias("_a_found"))
     joined = checkouts.join(
         acc, (F.col("tenant_id") == F.col("_a_tenant")) & (F.col("account_id") == F.col("_a_account")), "left"

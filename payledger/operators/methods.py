@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from payledger import schemas
 from payledger.functions.columns import drop_missing_values, json_bag, lookup, sorted_json
-from payledger.operators.common import null_of
+from payledger.operators.common import null_of, restrict_to
 from payledger.operators.ledger import duck_json_map
 from payledger.operators.tenants import REGISTRATION, gate_reason, resolve_settings
 
@@ -161,7 +161,9 @@ def method_registrations(changes: DataFrame, methods: DataFrame, settings: DataF
     adds = changes.where(F.col("action") == "ADD")
     gated = resolve_settings(adds, settings).withColumn("_gate", gate_reason(REGISTRATION))
     gated = gated.drop(*[c for c in gated.columns if c.startswith("s_")])
-    stored_ids = methods.select(F.col("payment_method_id").alias("_stored_id")).distinct()
+    # Only stored ids the batch adds again matter.
+    named = restrict_to(methods, adds, [("payment_method_id", "payment_method_id")])
+    stored_ids = named.select(F.col("payment_method_id").alias("_stored_id")).distinct()
     flagged = gated.join(stored_ids, F.col("payment_method_id") == F.col("_stored_id"), "left")
     candidate = F.col("_gate").isNull() & F.col("_stored_id").isNull()
     first_in_batch = F.row_number().over(
