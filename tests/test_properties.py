@@ -149,3 +149,44 @@ def test_screening_equals_sequential_rules(spark, rows, cmds):
     )
     got = {r.seq: r.screen_reason for r in C.screen_refunds_and_voids(frame, snap).collect()}
     assert got == _screen_brute_force(ledger_rows, command_rows)
+
+
+match_ledger = st.fixed_dictionaries({
+    "txn": st.sampled_from(["x1", "x2", "x3", None]),
+    "minutes": st.integers(0, 10),
+})
+match_item = st.fixed_dictionaries({
+    "ref": st.sampled_from(["x1", "x2", "x3", "x4", None]),
+    "minutes": st.integers(0, 12),
+    "reason": st.sampled_from([None, None, None, "MALFORMED"]),
+})
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(match_ledger, max_size=8), st.lists(match_item, min_size=1, max_size=8), st.integers(1, 4))
+def test_matching_equals_brute_force(spark, rows, items, parts):
+    from payledger.operators import webhooks as W
+
+    ledger_rows = [{"record_id": i, "account_id": "a", "payment_id": f"p{i}", "payment_transaction_id": r["txn"],
+                    "transaction_type": "PURCHASE", "transaction_status": "PENDING", "tenant_id": "t",
+                    "created_date": BASE + dt.timedelta(minutes=r["minutes"])} for i, r in enumerate(rows)]
+    lf = spark.createDataFrame(
+        [tuple(r.get(f.name) for f in schemas.RESPONSES.fields) for r in ledger_rows], schemas.RESPONSES
+    ).repartition(parts)
+    item_rows = [(i, 0, BASE + dt.timedelta(minutes=it["minutes"]), it["ref"], it["reason"])
+                 for i, it in enumerate(items)]
+    df = spark.createDataFrame(item_rows, "seq long, item_index int, received_at timestamp_ntz, "
+                                          "merchant_reference string, reason string")
+    got = {r.seq: (r.reason, r.ledger_record_id) for r in W.notification_match(df, lf).collect()}
+    want = {}
+    for seq, _, received, ref, reason in item_rows:
+        if reason is not None:
+            want[seq] = (reason, None)
+            continue
+        cands = [r for r in ledger_rows if ref is not None and r["payment_transaction_id"] == ref
+                 and r["created_date"] <= received]
+        if len(cands) == 1:
+            want[seq] = (None, cands[0]["record_id"])
+        else:
+            want[seq] = ("UNKNOWN_REFERENCE" if not cands else "AMBIGUOUS_REFERENCE", None)
+    assert got == want
