@@ -190,3 +190,35 @@ def test_matching_equals_brute_force(spark, rows, items, parts):
         else:
             want[seq] = ("UNKNOWN_REFERENCE" if not cands else "AMBIGUOUS_REFERENCE", None)
     assert got == want
+
+
+reg_call = st.fixed_dictionaries({
+    "mid": st.sampled_from(["m1", "m2", "m3", "old"]),
+    "tenant": st.sampled_from(["t1", "t2"]),
+})
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(reg_call, min_size=1, max_size=8))
+def test_registration_equals_sequential_rules(spark, calls):
+    from payledger.operators import methods as M
+
+    # Made-up settings: t1 can register, t2 lacks a return URL.
+    settings_df = spark.createDataFrame(
+        [("t1", True, "00" * 32, "shop", "https://r.example", "0", "TEST", "US"),
+         ("t2", True, "00" * 32, "shop", "", "0", "TEST", "US")], schemas.TENANT_SETTINGS)
+    stored = spark.createDataFrame(
+        [(1, "a", "old", 48, 48, 48, None, None, BASE, BASE, "t2")], schemas.PAYMENT_METHODS)
+    rows = [(100 + i, BASE, "ADD", c["tenant"], "a", c["mid"], False, None, None) for i, c in enumerate(calls)]
+    changes = spark.createDataFrame(rows, schemas.METHOD_CHANGES)
+    got = {r.seq: r.reason for r in M.method_registrations(changes, stored, settings_df).collect()}
+    want, accepted = {}, {"old"}
+    for seq, _, _, tenant, _, mid, *_ in rows:
+        if tenant == "t2":
+            want[seq] = "MISSING_SETTINGS"
+        elif mid in accepted:
+            want[seq] = "DUPLICATE_METHOD"
+        else:
+            want[seq] = None
+            accepted.add(mid)
+    assert got == want
