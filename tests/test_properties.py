@@ -222,3 +222,58 @@ def test_registration_equals_sequential_rules(spark, calls):
             want[seq] = None
             accepted.add(mid)
     assert got == want
+
+
+token_note = st.fixed_dictionaries({
+    "payment": st.sampled_from(["p1", "p2", "p3", "p9"]),
+    "minutes": st.integers(0, 5),
+    "token": st.sampled_from([None, "", "A", "B"]),
+    "success": st.sampled_from([0, 1]),
+    "malformed": st.booleans(),
+})
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(token_note, max_size=8))
+def test_token_capture_equals_brute_force(spark, notes):
+    import json
+
+    from payledger.operators import methods as M
+
+    pay_rows = [("p1", "t", "a", "m1"), ("p2", "t", "a", "m1"), ("p3", "t", "a", "m2")]
+    payments = spark.createDataFrame(pay_rows, schemas.PAYMENTS)
+    methods = spark.createDataFrame(
+        [(1, "a", "m1", True, True, False, "old", None, BASE, BASE, "t"),
+         (2, "a", "m2", True, True, True, None, None, BASE, BASE, "t"),
+         (3, "a", "m3", True, True, False, "keep", None, BASE, BASE, "t")],
+        "record_id long, account_id string, payment_method_id string, is_recurring boolean, is_default boolean, "
+        "is_deleted boolean, recurring_detail_reference string, additional_data string, created_date timestamp_ntz, "
+        "updated_date timestamp_ntz, tenant_id string")
+    note_rows = []
+    for i, n in enumerate(notes):
+        data = None if n["token"] is None else json.dumps({"recurring.recurringDetailReference": n["token"]})
+        if data is not None and n["malformed"]:
+            data = data[:-2]  # made-up truncated bag
+        note_rows.append({"record_id": 500 - i, "tenant_id": "t", "payment_id": n["payment"], "success": n["success"],
+                          "created_date": BASE + dt.timedelta(minutes=n["minutes"]), "additional_data": data})
+    nf = spark.createDataFrame(
+        [tuple(r.get(f.name) for f in schemas.NOTIFICATIONS.fields) for r in note_rows], schemas.NOTIFICATIONS)
+    got = {r.payment_method_id: r.recurring_detail_reference for r in M.token_capture(methods, nf, payments).collect()}
+    method_of = {p: m for p, _, _, m in pay_rows}
+    want = {"m1": "old", "m2": None, "m3": "keep"}
+    best = {}
+    for r in note_rows:
+        try:
+            bag = json.loads(r["additional_data"]) if r["additional_data"] else None
+        except ValueError:
+            bag = None
+        token = bag.get("recurring.recurringDetailReference") if isinstance(bag, dict) else None
+        m = method_of.get(r["payment_id"])
+        if not token or m is None:
+            continue
+        order = (r["created_date"], r["record_id"])
+        if m not in best or order > best[m][0]:
+            best[m] = (order, token)
+    for m, (_, token) in best.items():
+        want[m] = token
+    assert got == want
