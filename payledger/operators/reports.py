@@ -345,3 +345,42 @@ SELECT m.record_id, m.tenant_id, m.payment_method_id,
 FROM payment_methods m JOIN won w ON w.tenant_id = m.tenant_id AND w.payment_method_id = m.payment_method_id
 WHERE m.recurring_detail_reference IS DISTINCT FROM w.token
 """
+
+
+NULL_KEY, NO_LEDGER_PAYMENT, BEFORE_LEDGER_ROWS = "NULL_KEY", "NO_LEDGER_PAYMENT", "BEFORE_LEDGER_ROWS"
+
+
+def unapplied_notifications(responses: DataFrame, notifications: DataFrame) -> DataFrame:
+    """Settling log rows (success 0, 1, 48 or 49) that apply to no ledger row.
+
+    ``cause`` is NULL_KEY (tenant or payment missing), NO_LEDGER_PAYMENT (the
+    payment has no ledger row) or BEFORE_LEDGER_ROWS (it arrived before every
+    ledger row of its payment).  The ledger is reduced to each payment's
+    earliest row time before the join.
+    """
+    first_row = responses.groupBy(*L.PAYMENT_KEY).agg(F.min("created_date").alias("_first_row"))
+    settling = notifications.where(is_settling("success"))
+    joined = settling.join(first_row, L.PAYMENT_KEY, "left")
+    cause = (
+        F.when(F.col("tenant_id").isNull() | F.col("payment_id").isNull(), F.lit(NULL_KEY))
+        .when(F.col("_first_row").isNull(), F.lit(NO_LEDGER_PAYMENT))
+        .when(F.col("created_date") < F.col("_first_row"), F.lit(BEFORE_LEDGER_ROWS))
+    )
+    return joined.select(
+        "record_id", "tenant_id", "payment_id", "psp_reference", "event_code", "created_date", cause.alias("cause"),
+    ).where(F.col("cause").isNotNull())
+
+
+UNAPPLIED_NOTIFICATIONS_SQL = """
+WITH first_row AS (SELECT tenant_id, payment_id, min(created_date) AS first_row FROM responses GROUP BY ALL),
+classified AS (
+  SELECT n.record_id, n.tenant_id, n.payment_id, n.psp_reference, n.event_code, n.created_date,
+         CASE WHEN n.tenant_id IS NULL OR n.payment_id IS NULL THEN 'NULL_KEY'
+              WHEN f.first_row IS NULL THEN 'NO_LEDGER_PAYMENT'
+              WHEN n.created_date < f.first_row THEN 'BEFORE_LEDGER_ROWS' END AS cause
+  FROM notifications n
+  LEFT JOIN first_row f ON f.tenant_id = n.tenant_id AND f.payment_id = n.payment_id
+  WHERE n.success IN (0, 1, 48, 49)
+)
+SELECT * FROM classified WHERE cause IS NOT NULL
+"""

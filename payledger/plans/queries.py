@@ -601,3 +601,9 @@ def token_drift(spark: SparkSession, root: str) -> DataFrame:
     """Stored methods whose token differs from the token the log reports."""
     src = _src(spark, root)
     return R.token_drift(_methods(src), src.notifications, src.payments)
+
+
+def unapplied_notifications(spark: SparkSession, root: str) -> DataFrame:
+    """Settling log rows that apply to no ledger row, with the cause."""
+    src = _src(spark, root)
+    return R.unapplied_notifications(src.responses, src.notifications)
