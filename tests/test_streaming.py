@@ -111,3 +111,12 @@ def test_payment_status_and_token_streams(spark, sf01):
     src = Q._src(spark, sf01)
     batch_tokens = jobs.token_state(src.notifications, src.payments)
     assert spark_rows(tokens) == spark_rows(batch_tokens, tokens.columns)
+
+
+def test_all_items_stream_equals_batch(spark, sf01):
+    root, pieces = _split_folder(spark, sf01, "webhooks", "seq", 2)
+    for i, p in enumerate(pieces):
+        _land(p, root, "webhooks", i)
+    run = _run(spark, "all-items")
+    S.stream_notifications(spark, root, run, items="all", max_files_per_trigger=1)
+    assert spark_rows(jobs.read_log(spark, run)) == spark_rows(Q.webhook_settlement_all_items(spark, sf01))
