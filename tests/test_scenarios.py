@@ -283,6 +283,14 @@ def test_conformance_splits_rows_by_verdict(spark):
     quarantined = spark.read.parquet(f"{run}/rows").where("verdict = 'quarantine'")
     assert [r.record_id for r in clean.collect()] == [1]
     assert sorted(r.record_id for r in quarantined.collect()) == [2, 3]
+    # The same split without writing anything.
+    from payledger.operators import conformance as K
+    from payledger.sources import TableSource
+
+    src = TableSource(spark, root)
+    checked = K.check_responses(src.responses, src.currencies)
+    assert [r.record_id for r in K.clean(checked, schemas.LEDGER_COLUMNS).collect()] == [1]
+    assert sorted(r.record_id for r in K.quarantine(checked, schemas.LEDGER_COLUMNS).collect()) == [2, 3]
 
 
 def test_checkout_amounts_from_minor_units(spark):
