@@ -243,7 +243,8 @@ def near_classes(docs: DataFrame, percent: int = 85, **blocks: int) -> DataFrame
     firsts = written(sets.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("id"), F.min_by("sketch", "doc_id").alias("sketch")), "distinct-sets")
     sketches = firsts.select("id", "sketch")
     tied = connected_classes(tree_links(sketches, percent))
-    members = numbered.join(tied, F.col("doc_id") == F.col("id")).select("id", "class_id", "text").mapInArrow(_full, "id long, class_id long, n long, shingles binary")
+    # A merge join moves the texts in the same way however few ids are tied.
+    members = numbered.join(tied.hint("merge"), F.col("doc_id") == F.col("id")).select("id", "class_id", "text").mapInArrow(_full, "id long, class_id long, n long, shingles binary")
     classes = exact_classes(written(members, "full-sets"), sketches, percent, **blocks)
     component = F.coalesce("class_id", "id", "doc_id")
     return sets.select("doc_id", "n_shingles", "digest").join(firsts.select("digest", "id"), "digest", "left").join(classes, "id", "left").select(
