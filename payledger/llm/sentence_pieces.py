@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from payledger.llm.lexicon import Lexicon
+from payledger.llm.lexicon import Lexicon, flattened
 from payledger.llm.shared import table
 from payledger.llm.words import batch_rows
 
@@ -173,7 +173,7 @@ class PieceModel:
 @cache
 def _model(path: str) -> tuple[PieceModel, Lexicon]:
     model = PieceModel(path)
-    return model, Lexicon(lambda chunks: [model.encode_chunk(x.replace(" ", SPACE)) for x in chunks])
+    return model, Lexicon(lambda chunks: flattened([model.encode_chunk(x.replace(" ", SPACE)) for x in chunks]))
 
 
 def encode_pieces(docs: DataFrame, path: str) -> DataFrame:

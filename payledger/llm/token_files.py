@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payledger.llm.lexicon import Lexicon
+from payledger.llm.lexicon import Lexicon, flattened, gathered
 from payledger.llm.shared import hash_buckets, table
 from payledger.llm.words import batch_rows
 from payledger.session import run_dir
@@ -31,6 +31,7 @@ from payledger.session import run_dir
 BLOCKS = "shard int, first long, n_ids long, bits int, doc_ids array<long>, ends array<long>, data binary"
 BLOCK_CHARS = 1 << 19
 END_ID = 2
+SPACE = "Ġ"  # how byte-level vocabularies write a space
 
 # A space after white space, or at the start: there a word isn't led by exactly one space.
 _LOOSE = re.compile(r" (?<=\s )|\A ")
@@ -43,18 +44,22 @@ def id_bits(vocabulary: int) -> int:
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """``ids`` in ``bits`` bits each, most significant bit first."""
-    wide = np.unpackbits(ids.astype(">u4").view(np.uint8).reshape(-1, 4), axis=1)
-    return np.packbits(wide[:, 32 - bits :]).tobytes()
+    size = -(-bits // 8)
+    wide = ids.astype(">u4").view(np.uint8).reshape(-1, 4)[:, 4 - size :]
+    return wide.tobytes() if bits % 8 == 0 else np.packbits(np.unpackbits(wide, axis=1)[:, 8 * size - bits :]).tobytes()
 
 
 def unpack(data: bytes, bits: int, start: int, stop: int) -> np.ndarray:
     """The ids ``start`` to ``stop`` of a packed block."""
-    low, high = start * bits // 8, -(-stop * bits // 8)
-    loose = np.unpackbits(np.frombuffer(data, np.uint8, high - low, low))
-    skip = start * bits - low * 8
-    wide = np.zeros((stop - start, 32), np.uint8)
-    wide[:, 32 - bits :] = loose[skip : skip + (stop - start) * bits].reshape(-1, bits)
-    return np.packbits(wide, axis=1).view(">u4").ravel().astype(np.uint32)
+    size, low, high = -(-bits // 8), start * bits // 8, -(-stop * bits // 8)
+    packed = np.frombuffer(data, np.uint8, high - low, low)
+    if bits % 8:
+        skip, wide = start * bits - low * 8, np.zeros((stop - start, 8 * size), np.uint8)
+        wide[:, 8 * size - bits :] = np.unpackbits(packed)[skip : skip + (stop - start) * bits].reshape(-1, bits)
+        packed = np.packbits(wide, axis=1)
+    full = np.zeros((stop - start, 4), np.uint8)
+    full[:, 4 - size :] = packed.reshape(-1, size)
+    return full.view(">u4").ravel().astype(np.uint32)
 
 
 def text_chunks(text: str) -> list:
@@ -77,12 +82,29 @@ def _lexicon(path: str, end_id: int) -> tuple[Lexicon, int]:
 
     tokenizer = Tokenizer.from_file(path)
 
-    def encode(chunks: list) -> list:
-        texts = ["" if x is None else x[0] if isinstance(x, tuple) else f" {x}" for x in chunks]
-        found = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return [[end_id] if x is None else ids for x, ids in zip(chunks, found)]
-
-    return Lexicon(encode), id_bits(max(tokenizer.get_vocab_size(), end_id + 1))
+    size = tokenizer.get_vocab_size()
+    leads = np.array([(tokenizer.id_to_token(i) or "").startswith(SPACE) for i in range(size)])
+
+    def encode(chunks: list) -> tuple[np.ndarray, np.ndarray]:
+        # Words in a row are one text for the tokenizer: only their first ids start with a space.
+        plain = [isinstance(x, str) and x != "" and " " not in x and not x[0].isspace() and not x[-1].isspace() for x in chunks]
+        words = [x for x, p in zip(chunks, plain) if p]
+        ids = np.array(tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids if words else [], np.uint32)
+        starts = np.flatnonzero(leads[ids])
+        if len(starts) != len(words):
+            raise ValueError("the tokenizer joins words across spaces")
+        lengths = np.diff(starts, append=len(ids))
+        if len(words) == len(chunks):
+            return ids, lengths
+        rest = [x for x, p in zip(chunks, plain) if not p]
+        texts = ["" if x is None else x[0] if isinstance(x, tuple) else f" {x}" for x in rest]
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        other_ids, other_lengths = flattened([[end_id] if x is None else y.ids for x, y in zip(rest, found)])
+        order = np.argsort(np.argsort(~np.array(plain), kind="stable"))
+        both = np.concatenate([lengths, other_lengths])
+        return gathered(np.concatenate([ids, other_ids]), (np.cumsum(both) - both)[order], both[order]), both[order]
+
+    return Lexicon(encode), id_bits(max(size, end_id + 1))
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> DataFrame:
@@ -136,7 +158,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     blocks = spark.read.schema(BLOCKS).parquet(path)
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = blocks.groupBy("shard").agg(F.sum("n_ids").alias("n")).select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shard_start"))
-    return blocks.join(shards, "shard").withColumn("start", F.col("shard_start") + F.col("first")).drop("shard_start")
+    # One row per written partition, however many documents it holds.
+    return blocks.join(F.broadcast(shards), "shard").withColumn("start", F.col("shard_start") + F.col("first")).drop("shard_start")
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
