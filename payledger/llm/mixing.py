@@ -58,14 +58,14 @@ def mix_sources(sizes: DataFrame, weigh=cycled_weights, share: float = SHARE, re
     at most.  Sources with targets above their size start again from their
     first document, up to ``repeats`` times.
 
-    Running sums are taken within ``slots`` parts of each source and then over
-    the parts' totals, so no task holds a whole source.  A null source is a
+    Running sums are taken within ``slots`` parts of each source's order and
+    then over the parts' totals, so no task holds a whole source.  A null source is a
     source of its own; empty documents take no words; rows that repeat an id
     stand side by side.  Without words all targets are 0.
     """
     key = F.when(F.col("source").isNotNull(), F.concat(F.lit("="), F.col("source"))).otherwise(F.lit("")).alias("source_key")
     placed = sizes.select("doc_id", "source", key, "size", F.xxhash64("doc_id", F.lit(seed)).alias("place")).withColumn(
-        "slot", F.pmod(F.shiftright("place", 40), F.lit(slots)))
+        "slot", F.floor((F.col("place") / F.lit(2.0**64) + 0.5) * slots))
     parts = written(placed.groupBy("source_key", "slot").agg(F.first("source").alias("source"), F.sum("size").alias("part_size")), "mix-parts")
     sources = parts.groupBy("source_key").agg(F.first("source").alias("source"), F.sum("part_size").alias("source_size")).drop("source_key")
     targets = source_targets(weigh(sources), share, repeats).select(key, "source_size", "target", "budget")
