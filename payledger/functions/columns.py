@@ -51,8 +51,10 @@ def whole_number(c) -> Column:
 
 
 def is_json_object(c) -> Column:
-    """True when the text is one complete JSON object."""
-    return F.json_object_keys(col(c)).isNotNull()
+    """True when the text is one complete JSON object and nothing else."""
+    c = col(c)
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(c).isNotNull() & alone & c.rlike(r"\}\s*$"), F.lit(False))
 
 
 def json_bag(c) -> Column:
@@ -60,11 +62,14 @@ def json_bag(c) -> Column:
 
     String members keep their value, other scalars and nested values become
     their compact JSON text, JSON null stays a null value and a repeated name
-    keeps its last value (the JSON reader already resolves repeats that way).
+    keeps its last value.
     Null, truncated or non-object text gives null.
     """
     c = col(c)
-    return F.when(is_json_object(c), F.from_json(c, schemas.PROPS))
+    entries = F.map_entries(F.from_json(c, schemas.PROPS))
+    # The JSON reader keeps every entry of a repeated name.
+    last = F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"]))
+    return F.when(is_json_object(c), F.map_from_entries(last))
 
 
 def drop_null_values(m: Column) -> Column:

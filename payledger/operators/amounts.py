@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from payledger import schemas
 from payledger.functions.columns import from_minor_units, is_fractional_minor, minor_units, out_of_ledger_range
-from payledger.operators.common import broadcast_if_small
 
 UNKNOWN_CURRENCY = "UNKNOWN_CURRENCY"
 FRACTIONAL_MINOR_UNIT = "FRACTIONAL_MINOR_UNIT"
@@ -23,7 +22,7 @@ MISSING_AMOUNT = "MISSING_AMOUNT"
 def with_factor(df: DataFrame, currencies: DataFrame, currency_col: str = "currency", name: str = "minor_factor") -> DataFrame:
     """Attach the minor factor of ``currency_col`` (null when unlisted or null)."""
     dim = currencies.select(F.col("currency").alias("_fx_currency"), F.col("minor_factor").alias(name))
-    return df.join(broadcast_if_small(dim), F.col(currency_col) == F.col("_fx_currency"), "left").drop("_fx_currency")
+    return df.join(dim, F.col(currency_col) == F.col("_fx_currency"), "left").drop("_fx_currency")
 
 
 def amount_checks(amount: str = "amount", factor: str = "minor_factor") -> list[tuple[Column, str]]:

@@ -215,13 +215,6 @@ def screen_commands(commands: DataFrame, responses: DataFrame, notifications: Da
 
 # ---------------------------------------------------------------- views
 
-def purchase_routing(frame: DataFrame) -> DataFrame:
-    return frame.where(F.col("transaction_type") == PURCHASE).select(
-        "seq", "payment_method_id", "method_kind", "route", "recurring_detail_reference",
-        F.col("route_reason").alias("reason"), F.col("route_warnings").alias("warnings"),
-    )
-
-
 def refund_screening(frame: DataFrame) -> DataFrame:
     return frame.where(F.col("transaction_type") == REFUND).select(
         "seq", "tenant_id", "payment_id", "original_record_id", "original_amount", "original_psp_reference",
@@ -292,6 +285,12 @@ def screen_checkouts(enriched: DataFrame, methods: DataFrame, settings: DataFram
     )
 
 
+def screen_purchases(commands: DataFrame, methods: DataFrame, settings: DataFrame, currencies: DataFrame) -> DataFrame:
+    """The purchase commands with all their checks, none of which needs the ledger."""
+    purchases = commands.where(F.col("transaction_type") == PURCHASE).select(*COMMAND_COLUMNS)
+    return screen_checkouts(purchases.withColumn("reason", F.lit(None).cast("string")), methods, settings, currencies)
+
+
 # DuckDB statements over the stored tables that state the expected results,
 # written the direct way: each refund or void counts its snapshot rows with a
 # join on the payment and the time condition.

@@ -1,32 +1,10 @@
-"""Helpers shared by the operators: size-checked broadcasts and reason columns."""
+"""Helpers shared by the operators: reason columns, join keys and key cuts."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables (tenant settings, currencies) are broadcast to every task
-# only when they are proven small; beyond this row count the join falls back
-# to a shuffled join that Spark (and AQE) size on their own.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-_SMALL: dict[tuple, bool] = {}
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``limit`` rows, else ``df``.
-
-    The check runs a count of at most ``limit + 1`` rows, so it stays cheap
-    however large the table is.  Its answer is remembered per session and plan,
-    so a job that joins the same dimension several times counts it once.
-    """
-    key = (id(df.sparkSession), df.semanticHash(), limit)
-    if key not in _SMALL:
-        _SMALL[key] = df.limit(limit + 1).count() <= limit
-    return F.broadcast(df) if _SMALL[key] else df
-
-
 def first_reason(*checks: tuple[Column, str]) -> Column:
     """The reason of the first check whose condition holds, else null.
 

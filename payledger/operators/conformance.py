@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions.columns import out_of_ledger_range
-from payledger.operators.common import broadcast_if_small
 
 NULL_REQUIRED = "NULL_REQUIRED"
 TOO_LONG = "TOO_LONG"
@@ -85,7 +84,7 @@ def known_currency(df: DataFrame, currencies: DataFrame, columns: list[str]) ->
     for c in columns:
         flag = f"_known_{c}"
         dim = currencies.select(F.col("currency").alias(f"_cur_{c}"), F.lit(True).alias(flag))
-        df = df.join(broadcast_if_small(dim), F.col(c) == F.col(f"_cur_{c}"), "left").drop(f"_cur_{c}")
+        df = df.join(dim, F.col(c) == F.col(f"_cur_{c}"), "left").drop(f"_cur_{c}")
         checks.append(_v(F.col(c).isNotNull() & F.col(flag).isNull(), c, UNKNOWN_CURRENCY))
     return df, checks
 

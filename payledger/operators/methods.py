@@ -22,6 +22,7 @@ from payledger.operators.tenants import REGISTRATION, gate_reason, resolve_setti
 DUPLICATE_METHOD = "DUPLICATE_METHOD"
 RECURRING_SWITCH = "enableRecurring"
 TOKEN_KEY = "recurring.recurringDetailReference"
+TOKEN_TEXT = r'"recurring\.recurringDetailReference"\s*:\s*"'
 
 
 def newest_per(df: DataFrame, key: list[str], order: str = "record_id") -> DataFrame:
@@ -38,11 +39,11 @@ def active_methods(methods: DataFrame, keys: DataFrame | None = None) -> DataFra
     With ``keys`` (tenant_id, account_id) only those accounts' methods are
     listed.
     """
-    if keys is not None:
-        methods = methods.join(keys.select("tenant_id", "account_id").distinct(), ["tenant_id", "account_id"],
-                               "left_semi")
     newest = newest_per(methods.select("payment_method_id", "record_id", "tenant_id", "account_id",
                                        "is_default", "is_deleted"), ["payment_method_id"])
+    if keys is not None:
+        # Only now: the newest row of a method may belong to another account.
+        newest = newest.join(keys.select("tenant_id", "account_id").distinct(), ["tenant_id", "account_id"], "left_semi")
     return newest.where(F.col("is_deleted") == F.lit(False)).select(
         "tenant_id", "account_id", "payment_method_id", "is_default",
         null_of("string").alias("external_payment_method_id"),
@@ -96,10 +97,11 @@ def soft_delete(methods: DataFrame, changes: DataFrame, respect_time: bool = Fal
 
 
 def carried_tokens(notifications: DataFrame) -> DataFrame:
-    """Notifications whose additional data carries a non-empty token."""
+    """Notifications whose additional data carries a token: a non-empty JSON
+    string, not a number."""
     token = lookup(json_bag("additional_data"), TOKEN_KEY)
     return notifications.select("tenant_id", "payment_id", "created_date", "record_id", token.alias("token")).where(
-        F.col("token").isNotNull() & (F.col("token") != "")
+        F.col("token").isNotNull() & (F.col("token") != "") & F.col("additional_data").rlike(TOKEN_TEXT)
     )
 
 

@@ -9,7 +9,7 @@ than the report promises.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payledger import schemas
@@ -110,13 +110,20 @@ def payment_status_timeline(responses: DataFrame, notifications: DataFrame) -> D
     )
 
 
+def elapsed_seconds(start: Column, end: Column) -> Column:
+    """Seconds between two times without zone, whatever the session's zone."""
+    gap = end - start
+    parts = {"DAY": 86400, "HOUR": 3600, "MINUTE": 60, "SECOND": 1}
+    return sum((F.extract(F.lit(unit), gap) * n for unit, n in parts.items()), F.lit(0))
+
+
 def pending_transactions_as_of(responses: DataFrame, notifications: DataFrame, as_of) -> DataFrame:
     """Ledger rows still PENDING at ``as_of`` with their age in whole hours."""
-    cut = F.lit(as_of).cast("timestamp_ntz")
+    cut = F.lit(str(as_of)).cast("timestamp_ntz")
     ledger = responses.where(F.col("created_date") <= cut)
     log = notifications.where(F.col("created_date") <= cut)
     settled = L.status_apply(ledger, log)
-    age = F.floor((F.unix_micros(cut.cast("timestamp")) - F.unix_micros(F.col("created_date").cast("timestamp"))) / F.lit(3_600_000_000))
+    age = F.floor(elapsed_seconds(F.col("created_date"), cut) / 3600)
     return settled.where(F.col("transaction_status") == "PENDING").select(
         "record_id", "tenant_id", "payment_id", "payment_transaction_id", "transaction_type", "created_date",
         age.cast("long").alias("age_hours"),
@@ -138,7 +145,7 @@ def settlement_latency_quantiles(responses: DataFrame, notifications: DataFrame,
                & (F.col("_n_created") >= F.col("created_date")), "inner")
         .groupBy("record_id", "tenant_id", "created_date").agg(F.min("_n_created").alias("_first"))
     )
-    delay = (F.unix_micros(F.col("_first").cast("timestamp")) - F.unix_micros(F.col("created_date").cast("timestamp"))) / F.lit(1_000_000.0)
+    delay = elapsed_seconds(F.col("created_date"), F.col("_first")).cast("double")
     q = F.percentile_approx(delay, [0.5, 0.9, 0.99], accuracy)
     return first.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("purchases"), q.alias("_q")).select(
         "tenant_id", "purchases",

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions.columns import blank_to_null, hmac_pads, whole_number
-from payledger.operators.common import broadcast_if_small
 
 SETTING_FIELDS = [
     "has_api_key", "hmac_key", "merchant_account", "return_url",
@@ -60,7 +59,7 @@ def resolve_settings(df: DataFrame, settings: DataFrame, tenant_col: str = "tena
         .agg(F.first(F.struct(*fields), ignorenulls=True).alias("_def"))
         .scalar()
     )
-    joined = df.join(broadcast_if_small(own), F.col(tenant_col) == F.col("_own_tenant"), "left")
+    joined = df.join(own, F.col(tenant_col) == F.col("_own_tenant"), "left")
     found = F.coalesce(F.col("_own_found"), F.lit(False))
     out = joined.withColumn(f"{prefix}uses_default", ~found)
     for f in fields:

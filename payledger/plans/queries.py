@@ -365,7 +365,10 @@ def reversal_requests(spark: SparkSession, root: str) -> DataFrame:
 def _processing(spark: SparkSession, root: str, transaction_type: str, job: str) -> DataFrame:
     src = _src(spark, root)
     out = RunOutputs(spark, job)
-    frame = _screened_written(spark, root, out)
+    if transaction_type == C.PURCHASE:
+        frame = out.write(C.screen_purchases(src.commands, src.payment_methods, src.tenant_settings, src.currencies), "screened")
+    else:
+        frame = _screened_written(spark, root, out)
     replies = src.gateway_replies
     if transaction_type == C.PURCHASE:
         out.write(Q.checkout_session_requests(frame), "checkout_session_requests")
@@ -462,8 +465,11 @@ def _apply_new_log_rows(src: TableSource, out: RunOutputs, rows: DataFrame) -> N
     touched = rows.select("tenant_id", "payment_id")
     ledger = restrict_to(src.responses, touched, pairs)
     out.write(L.status_apply(ledger, restrict_to(log, touched, pairs)), "responses_updated")
-    payments = restrict_to(src.payments, touched, pairs)
-    methods = restrict_to(_methods(src), payments, [("tenant_id", "tenant_id"), ("payment_method_id", "payment_method_id")])
+    # A method may serve several payments, and any of them may hold its last token.
+    method = [("tenant_id", "tenant_id"), ("payment_method_id", "payment_method_id")]
+    named = restrict_to(src.payments, touched, pairs)
+    payments = restrict_to(src.payments, named, method)
+    methods = restrict_to(_methods(src), named, method)
     out.write(M.token_capture(methods, restrict_to(log, payments, pairs), payments), "payment_methods_updated")
 
 

@@ -33,6 +33,3 @@ class RunOutputs:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
         return self.spark.read.parquet(self.path(name))
-
-    def append(self, df: DataFrame, name: str) -> None:
-        df.write.mode("append").parquet(self.path(name))

@@ -9,6 +9,7 @@ column pruning into the Parquet scan.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,22 +22,13 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
 
 
-def _compatible(declared: T.DataType, stored: T.DataType) -> bool:
-    if declared == stored:
-        return True
-    # Timestamps without zone may be stored as plain Parquet timestamps.
-    if isinstance(declared, T.TimestampNTZType) and isinstance(stored, (T.TimestampType, T.TimestampNTZType)):
-        return True
-    return False
-
-
 def check_schema(stored: T.StructType, declared: T.StructType, table: str) -> None:
     found = {f.name: f.dataType for f in stored.fields}
     problems = []
     for field in declared.fields:
         if field.name not in found:
             problems.append(f"missing column {field.name}")
-        elif not _compatible(field.dataType, found[field.name]):
+        elif field.dataType != found[field.name]:
             problems.append(f"{field.name} is {found[field.name].simpleString()}, declared {field.dataType.simpleString()}")
     if problems:
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
@@ -45,7 +37,13 @@ def check_schema(stored: T.StructType, declared: T.StructType, table: str) -> No
 def read_table(spark: SparkSession, path: str, table: str, schema: T.StructType | None = None) -> DataFrame:
     """Read one Parquet table at ``path`` with the declared schema of ``table``."""
     declared = schema if schema is not None else schemas.TABLES[table]
-    stored = spark.read.parquet(path).schema
+    # Merging compares the footers of all files in a job of its own.
+    try:
+        stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Py4JJavaError as problem:
+        if "CANNOT_MERGE" not in str(problem):
+            raise
+        raise SchemaMismatch(f"{table}: its files store a column with different types") from problem
     check_schema(stored, declared, table)
     return spark.read.schema(declared).parquet(path)
 
@@ -77,6 +75,7 @@ class TableSource:
         table stored as one file is read from its parent folder through a
         file-name filter, since a streaming source needs a folder.
         """
+        self.read(table)  # refuses files that don't match the declared schema
         reader = self.spark.readStream.schema(schemas.TABLES[table])
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
