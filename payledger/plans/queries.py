@@ -31,13 +31,21 @@ from payledger.operators import webhooks as W
 from payledger.operators.common import restrict_to
 from payledger.plans.sinks import RunOutputs
 from payledger.session import run_dir
-from payledger.sources import TableSource, scan_with_flags
+from payledger.sources import AppendTarget, TableSource, scan_with_flags
 
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
 
 
-def _src(spark: SparkSession, root: str) -> TableSource:
-    return TableSource(spark, root)
+def _src(spark: SparkSession, root: str, appended: AppendTarget | None = None) -> TableSource:
+    return TableSource(spark, root, appended)
+
+
+def _append(out: RunOutputs, rows: DataFrame, table: str, appended: AppendTarget | None) -> DataFrame:
+    """The run's new rows of ``table``, written and, given a target, appended."""
+    rows = out.write(rows, f"{table}_appended")
+    if appended:
+        appended.write(rows, table)
+    return rows
 
 
 def _methods(src: TableSource) -> DataFrame:
@@ -260,13 +268,13 @@ def method_delete_processing(spark: SparkSession, root: str) -> DataFrame:
     return out.write(M.soft_delete(_methods(src), src.method_changes), "payment_methods")
 
 
-def method_add_processing(spark: SparkSession, root: str) -> DataFrame:
+def method_add_processing(spark: SparkSession, root: str, appended: AppendTarget | None = None) -> DataFrame:
     """Register ADD calls: refused calls and the appended method rows."""
-    src = _src(spark, root)
+    src = _src(spark, root, appended)
     out = RunOutputs(spark, "method_add_processing")
     regs = out.write(M.method_registrations(src.method_changes, src.payment_methods, src.tenant_settings), "registrations")
     out.write(M.refused_registrations(regs), "refused")
-    added = out.write(M.accepted_method_rows(regs), "payment_methods_appended")
+    added = _append(out, M.accepted_method_rows(regs), "payment_methods", appended)
     return added
 
 
@@ -283,16 +291,16 @@ def payment_methods_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- commands
 
-def screened_commands(spark: SparkSession, root: str) -> DataFrame:
+def screened_commands(spark: SparkSession, root: str, appended: AppendTarget | None = None) -> DataFrame:
     """Every command with routing, settings, amount and ledger checks applied."""
-    src = _src(spark, root)
+    src = _src(spark, root, appended)
     return C.screen_commands(src.commands, src.responses, src.notifications, src.payment_methods,
                              src.tenant_settings, src.currencies)
 
 
-def _screened_written(spark: SparkSession, root: str, out: RunOutputs) -> DataFrame:
+def _screened_written(spark: SparkSession, root: str, out: RunOutputs, appended: AppendTarget | None) -> DataFrame:
     """The screened command frame, written once per job and read back."""
-    return out.write(screened_commands(spark, root), "screened")
+    return out.write(screened_commands(spark, root, appended), "screened")
 
 
 def purchase_routing(spark: SparkSession, root: str) -> DataFrame:
@@ -362,13 +370,13 @@ def reversal_requests(spark: SparkSession, root: str) -> DataFrame:
     return Q.reversal_requests(screened_commands(spark, root))
 
 
-def _processing(spark: SparkSession, root: str, transaction_type: str, job: str) -> DataFrame:
-    src = _src(spark, root)
+def _processing(spark: SparkSession, root: str, transaction_type: str, job: str, appended: AppendTarget | None) -> DataFrame:
+    src = _src(spark, root, appended)
     out = RunOutputs(spark, job)
     if transaction_type == C.PURCHASE:
         frame = out.write(C.screen_purchases(src.commands, src.payment_methods, src.tenant_settings, src.currencies), "screened")
     else:
-        frame = _screened_written(spark, root, out)
+        frame = _screened_written(spark, root, out, appended)
     replies = src.gateway_replies
     if transaction_type == C.PURCHASE:
         out.write(Q.checkout_session_requests(frame), "checkout_session_requests")
@@ -379,33 +387,33 @@ def _processing(spark: SparkSession, root: str, transaction_type: str, job: str)
         out.write(Q.reversal_requests(frame), "reversal_requests")
     results = Q.command_results(frame.where(F.col("transaction_type") == transaction_type), replies)
     out.write(results, "results")
-    return out.write(Q.new_ledger_rows(frame, replies, transaction_type), "responses_appended")
+    return _append(out, Q.new_ledger_rows(frame, replies, transaction_type), "responses", appended)
 
 
-def purchase_processing(spark: SparkSession, root: str) -> DataFrame:
+def purchase_processing(spark: SparkSession, root: str, appended: AppendTarget | None = None) -> DataFrame:
     """Accepted purchases become PENDING ledger rows; requests and results are written."""
-    return _processing(spark, root, C.PURCHASE, "purchase_processing")
+    return _processing(spark, root, C.PURCHASE, "purchase_processing", appended)
 
 
-def refund_processing(spark: SparkSession, root: str) -> DataFrame:
+def refund_processing(spark: SparkSession, root: str, appended: AppendTarget | None = None) -> DataFrame:
     """Accepted refunds become PENDING ledger rows; requests and results are written."""
-    return _processing(spark, root, C.REFUND, "refund_processing")
+    return _processing(spark, root, C.REFUND, "refund_processing", appended)
 
 
-def void_processing(spark: SparkSession, root: str) -> DataFrame:
+def void_processing(spark: SparkSession, root: str, appended: AppendTarget | None = None) -> DataFrame:
     """Accepted voids become PENDING ledger rows; reversal requests and results are written."""
-    return _processing(spark, root, C.VOID, "void_processing")
+    return _processing(spark, root, C.VOID, "void_processing", appended)
 
 
-def checkout_processing(spark: SparkSession, root: str) -> DataFrame:
+def checkout_processing(spark: SparkSession, root: str, appended: AppendTarget | None = None) -> DataFrame:
     """Checkouts become screened purchase commands routed to sessions."""
-    src = _src(spark, root)
+    src = _src(spark, root, appended)
     out = RunOutputs(spark, "checkout_processing")
     enriched = C.checkout_enrich(src.checkouts, src.accounts, src.currencies)
     frame = out.write(C.screen_checkouts(enriched, src.payment_methods, src.tenant_settings, src.currencies), "screened")
     out.write(Q.checkout_session_requests(frame), "checkout_session_requests")
     out.write(Q.checkout_results(frame, src.gateway_replies), "results")
-    return out.write(Q.new_ledger_rows(frame, src.gateway_replies, C.PURCHASE), "responses_appended")
+    return _append(out, Q.new_ledger_rows(frame, src.gateway_replies, C.PURCHASE), "responses", appended)
 
 
 # ---------------------------------------------------------------- webhooks
@@ -435,16 +443,16 @@ def _stored_log(rows: DataFrame) -> DataFrame:
                            .cast("smallint"))
 
 
-def _settle(spark: SparkSession, root: str, job: str, items: str) -> DataFrame:
-    src = _src(spark, root)
+def _settle(spark: SparkSession, root: str, job: str, items: str, appended: AppendTarget | None) -> DataFrame:
+    src = _src(spark, root, appended)
     out = RunOutputs(spark, job)
     parsed = out.write(W.parse_items(src.webhooks, items), "parsed")
     verified = out.write(W.verified_items(None, src.responses, src.tenant_settings, src.payments, parsed=parsed),
                          "items")
     out.write(W.reject_rows(verified), "rejects")
     record_id = W.all_items_record_id() if items == "all" else None
-    rows = out.write(W.log_rows(verified.where(F.col("reason").isNull()), src.currencies, record_id),
-                     "notifications_appended")
+    rows = _append(out, W.log_rows(verified.where(F.col("reason").isNull()), src.currencies, record_id),
+                   "notifications", appended)
     if items == "first":
         _apply_new_log_rows(src, out, rows)
     return rows
@@ -473,24 +481,24 @@ def _apply_new_log_rows(src: TableSource, out: RunOutputs, rows: DataFrame) -> N
     out.write(M.token_capture(methods, restrict_to(log, payments, pairs), payments), "payment_methods_updated")
 
 
-def webhook_settlement(spark: SparkSession, root: str) -> DataFrame:
+def webhook_settlement(spark: SparkSession, root: str, appended: AppendTarget | None = None) -> DataFrame:
     """Raw signed bodies become log rows; rejects, settled ledger and tokens are written."""
-    return _settle(spark, root, "webhook_settlement", "first")
+    return _settle(spark, root, "webhook_settlement", "first", appended)
 
 
-def webhook_settlement_all_items(spark: SparkSession, root: str) -> DataFrame:
+def webhook_settlement_all_items(spark: SparkSession, root: str, appended: AppendTarget | None = None) -> DataFrame:
     """As the webhook settlement, logging every item of a batched body."""
-    return _settle(spark, root, "webhook_settlement_all_items", "all")
+    return _settle(spark, root, "webhook_settlement_all_items", "all", appended)
 
 
-def webhook_reject_replay(spark: SparkSession, root: str) -> DataFrame:
+def webhook_reject_replay(spark: SparkSession, root: str, appended: AppendTarget | None = None) -> DataFrame:
     """Replay items that arrived before their ledger row."""
-    src = _src(spark, root)
+    src = _src(spark, root, appended)
     out = RunOutputs(spark, "webhook_reject_replay")
     items = W.parse_items(src.webhooks)
     replayed = out.write(W.replay_unmatched(items, src.responses, src.tenant_settings, src.payments), "replayed")
     out.write(W.reject_rows(replayed), "rejects")
-    return out.write(W.log_rows(replayed.where(F.col("reason").isNull()), src.currencies), "notifications_appended")
+    return _append(out, W.log_rows(replayed.where(F.col("reason").isNull()), src.currencies), "notifications", appended)
 
 
 def webhook_reject_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,5 @@
 """Fixed-schema readers for the ledger tables and batch inputs."""
 
-from payledger.sources.tables import SchemaMismatch, TableSource, read_jdbc_table, read_table, scan_with_flags
+from payledger.sources.tables import AppendTarget, SchemaMismatch, TableSource, read_jdbc_table, read_table, scan_with_flags
 
-__all__ = ["SchemaMismatch", "TableSource", "read_jdbc_table", "read_table", "scan_with_flags"]
+__all__ = ["AppendTarget", "SchemaMismatch", "TableSource", "read_jdbc_table", "read_table", "scan_with_flags"]

@@ -9,6 +9,8 @@ column pruning into the Parquet scan.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,18 +50,50 @@ def read_table(spark: SparkSession, path: str, table: str, schema: T.StructType
     return spark.read.schema(declared).parquet(path)
 
 
+@dataclass(frozen=True)
+class AppendTarget:
+    """A shared folder in which jobs append rows to the stored tables.
+
+    Each run owns one sub-folder per table and replaces it as a whole, so a run
+    that is repeated adds nothing twice.  Later runs read the rows of all
+    others beside the stored tables, which stay as they are.
+    """
+
+    folder: str
+    run: str
+
+    def write(self, rows: DataFrame, table: str) -> None:
+        """Append ``rows`` in the stored layout: flags as 1 and 0."""
+        flags = {c: F.when(F.col(c), 1).when(~F.col(c), 0).cast("smallint") for c, kind in rows.dtypes if c in FLAG_COLUMNS.get(table, []) and kind == "boolean"}
+        stored = rows.withColumns(flags) if flags else rows
+        stored.select([F.col(f.name).cast(f.dataType) for f in schemas.TABLES[table].fields]).write.mode("overwrite").parquet(f"{self.folder}/{table}/run={self.run}")
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame | None:
+        """What other runs appended to ``table``; None before the first."""
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{table}")
+        if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            return None
+        declared = schemas.TABLES[table]
+        rows = spark.read.schema(T.StructType([*declared.fields, T.StructField("run", T.StringType())])).parquet(f"{self.folder}/{table}")
+        return rows.where(F.col("run") != self.run).select(declared.names)
+
+
 class TableSource:
-    """A folder holding one ``<name>.parquet`` per table."""
+    """A folder holding one ``<name>.parquet`` per table, with the rows that
+    earlier runs appended to them, if a target for those is given."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, appended: AppendTarget | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.appended = appended
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        return read_table(self.spark, self.path(table), table)
+        stored = read_table(self.spark, self.path(table), table)
+        added = self.appended.read(self.spark, table) if self.appended else None
+        return stored if added is None else stored.unionByName(added)
 
     def is_folder(self, table: str) -> bool:
         """Whether the table is a folder of files (else a single file)."""

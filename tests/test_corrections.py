@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from payledger.functions.columns import is_json_object, json_bag
 from payledger.operators import methods, reports
-from payledger.sources import tables
+from payledger.plans import queries as Q
+from payledger.sources import AppendTarget, TableSource, tables
 
 
 @pytest.mark.parametrize("text, bag", [
@@ -67,3 +68,15 @@ def test_times_with_a_zone_fail_the_load(spark, tmp_path):
     declared = spark.createDataFrame([], "created_date timestamp_ntz").schema
     with pytest.raises(tables.SchemaMismatch):
         tables.read_table(spark, f"{tmp_path}/x.parquet", "x", declared)
+
+
+def test_refunds_see_appended_purchases(spark, sf01, tmp_path):
+    first, second = (AppendTarget(f"{tmp_path}/ledger", run) for run in ("purchases", "refunds"))
+    bought = Q.purchase_processing(spark, sf01, first).count()
+    stored = TableSource(spark, sf01).responses.count()
+    assert TableSource(spark, sf01, second).responses.count() == stored + bought > stored
+    Q.purchase_processing(spark, sf01, first)  # a repeated run replaces its rows
+    assert TableSource(spark, sf01, second).responses.count() == stored + bought
+    assert TableSource(spark, sf01, first).responses.count() == stored
+    refunded = Q.refund_processing(spark, sf01, second).count()
+    assert TableSource(spark, sf01, AppendTarget(first.folder, "next")).responses.count() == stored + bought + refunded

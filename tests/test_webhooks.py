@@ -182,8 +182,9 @@ def test_settlement_updates_touched_rows(spark, sf01):
     import os
 
     from payledger.operators import ledger as L
+    from payledger.operators import methods as M
     from payledger.session import shared_dir
-    from payledger.sources import TableSource
+    from payledger.sources import TableSource, scan_with_flags
     from tests.compare import spark_rows
 
     rows = Q.webhook_settlement(spark, sf01)
@@ -199,3 +200,9 @@ def test_settlement_updates_touched_rows(spark, sf01):
     # equals the ledger settled by the old and new log rows together.
     before = L.status_apply(src.responses, src.notifications)
     assert spark_rows(L.overlay(before, updated)) == spark_rows(full, updated.columns)
+    # Methods that serve several payments keep the last token of any of them.
+    tokens = spark.read.parquet(f"{run}/payment_methods_updated")
+    methods = scan_with_flags(src.payment_methods, "payment_methods")
+    everything = M.token_capture(methods, src.notifications.unionByName(stored), src.payments)
+    assert tokens.count() > 0
+    assert spark_rows(tokens) == spark_rows(everything.join(tokens.select("record_id"), "record_id", "left_semi"), tokens.columns)
