@@ -28,7 +28,7 @@ class Lexicon(dict):
     bounds the memory.
     """
 
-    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], limit: int = 400_000):
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], limit: int = 700_000):
         super().__init__()
         self.encode, self.limit, self.unseen = encode, limit, []
         self.starts, self.lengths, self.uses = (np.zeros(2 * limit, np.int64) for _ in range(3))
