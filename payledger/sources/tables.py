@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,7 +110,11 @@ class TableSource:
         table stored as one file is read from its parent folder through a
         file-name filter, since a streaming source needs a folder.
         """
-        self.read(table)  # refuses files that don't match the declared schema
+        try:
+            self.read(table)  # refuses files that don't match the declared schema
+        except AnalysisException as problem:
+            if "UNABLE_TO_INFER_SCHEMA" not in str(problem):
+                raise  # else the folder is still empty, which a feed may be
         reader = self.spark.readStream.schema(schemas.TABLES[table])
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

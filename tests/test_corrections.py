@@ -80,3 +80,8 @@ def test_refunds_see_appended_purchases(spark, sf01, tmp_path):
     assert TableSource(spark, sf01, first).responses.count() == stored
     refunded = Q.refund_processing(spark, sf01, second).count()
     assert TableSource(spark, sf01, AppendTarget(first.folder, "next")).responses.count() == stored + bought + refunded
+
+
+def test_a_feed_may_start_empty(spark, tmp_path):
+    (tmp_path / "webhooks.parquet").mkdir()
+    assert TableSource(spark, str(tmp_path)).stream("webhooks").isStreaming
