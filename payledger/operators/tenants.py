@@ -35,6 +35,14 @@ def _prepared(settings: DataFrame, with_pads: bool) -> DataFrame:
     return s
 
 
+def signing_pads(settings: DataFrame) -> tuple[DataFrame, Column]:
+    """HMAC pads of each tenant's own key (``tenant_id, inner, outer``), and those
+    of the default key as one value for the whole job."""
+    pads = _prepared(settings, True).select("tenant_id", F.col("hmac_inner").alias("inner"), F.col("hmac_outer").alias("outer"))
+    default = pads.where(F.col("tenant_id").isNull()).agg(F.first(F.struct("inner", "outer"), ignorenulls=True)).scalar()
+    return pads.where(F.col("tenant_id").isNotNull()), default
+
+
 def resolve_settings(df: DataFrame, settings: DataFrame, tenant_col: str = "tenant_id",
                      prefix: str = "s_", with_pads: bool = False) -> DataFrame:
     """Attach the effective settings of each row's tenant as ``{prefix}<field>``.

@@ -186,6 +186,15 @@ def notification_match(items: DataFrame, responses: DataFrame, at_arrival: bool
     )
 
 
+def signature_passes(inner_pad, outer_pad) -> Column:
+    """Whether an item carries the signature that a key, given by its pads, makes."""
+    text = signed_text(*[
+        F.when(F.col("success"), F.lit("true")).when(~F.col("success"), F.lit("false")) if f == "success_text" else f
+        for f in SIGNED_FIELDS
+    ])
+    return F.coalesce(F.col("hmac_signature") == hmac_sha256_base64(inner_pad, outer_pad, text), F.lit(False))
+
+
 def notification_verify(matched: DataFrame, settings: DataFrame, payments: DataFrame) -> DataFrame:
     """Check signatures and payments of matched items; adds ``payment_method_id``.
 
@@ -195,12 +204,7 @@ def notification_verify(matched: DataFrame, settings: DataFrame, payments: DataF
     payment.  Key material is dropped before returning.
     """
     keyed = resolve_settings(matched, settings, prefix="_k_", with_pads=True)
-    text = signed_text(*[
-        F.when(F.col("success"), F.lit("true")).when(~F.col("success"), F.lit("false")) if f == "success_text" else f
-        for f in SIGNED_FIELDS
-    ])
-    expected = hmac_sha256_base64("_k_hmac_inner", "_k_hmac_outer", text)
-    good = F.coalesce(F.col("hmac_signature") == expected, F.lit(False))
+    good = signature_passes("_k_hmac_inner", "_k_hmac_outer")
     signed = keyed.withColumn("reason", F.coalesce(F.col("reason"), F.when(~good, F.lit(BAD_SIGNATURE)))).drop(
         *[c for c in keyed.columns if c.startswith("_k_")]
     )

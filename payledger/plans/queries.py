@@ -21,11 +21,14 @@ from payledger import streaming as S
 from payledger.operators import amounts as A
 from payledger.operators import commands as C
 from payledger.operators import conformance as K
+from payledger.operators import gateway_audits as G
 from payledger.operators import ledger as L
 from payledger.operators import methods as M
+from payledger.operators import partial_refunds as PR
 from payledger.operators import properties as P
 from payledger.operators import reports as R
 from payledger.operators import requests as Q
+from payledger.operators import statements
 from payledger.operators import tenants as T
 from payledger.operators import webhooks as W
 from payledger.operators.common import restrict_to
@@ -319,6 +322,16 @@ def refund_screening(spark: SparkSession, root: str) -> DataFrame:
     return C.refund_screening(screened_commands(spark, root))
 
 
+def refund_screening_by_transaction(spark: SparkSession, root: str) -> DataFrame:
+    """Refund verdicts that allow several refunds of a payment, up to its purchase."""
+    src = _src(spark, root)
+    out = RunOutputs(spark, "refund_screening_by_transaction")
+    screened = _screened_written(spark, root, out, None)
+    refunds = src.commands.where(F.col("transaction_type") == C.REFUND)
+    settled = L.status_apply(src.responses, src.notifications, scope="transaction")
+    return PR.screen_partial_refunds(refunds, PR.ledger_with_batch(settled, screened))
+
+
 def void_screening(spark: SparkSession, root: str) -> DataFrame:
     """Void verdicts against the ledger snapshot, with the original's references."""
     return C.void_screening(screened_commands(spark, root))
@@ -513,6 +526,97 @@ def redelivered_webhooks(spark: SparkSession, root: str) -> DataFrame:
     return W.redelivered(W.webhook_items(src.webhooks), _notifications_decoded(src))
 
 
+def _feed_items(src: TableSource) -> DataFrame:
+    """Items of new and archived bodies; ``archived`` tells them apart."""
+    new, old = (W.parse_items(bodies).withColumn("archived", F.lit(archived))
+                for bodies, archived in ((src.webhooks, False), (src.webhook_archive, True)))
+    return new.unionByName(old)
+
+
+def webhook_signature_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Tenants whose items fail their own signing key and pass the default key."""
+    src = _src(spark, root)
+    items = RunOutputs(spark, "webhook_signature_audit").write(_feed_items(src), "parsed")
+    return G.signature_audit(W.notification_match(items, src.responses), src.tenant_settings)
+
+
+def pending_transaction_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Why each transaction is still pending after the log and the new webhooks."""
+    src = _src(spark, root)
+    out = RunOutputs(spark, "pending_transaction_causes")
+    parsed = out.write(_feed_items(src), "parsed")
+    items = out.write(W.verified_items(None, src.responses, src.tenant_settings, src.payments, parsed=parsed), "items")
+    new = W.log_rows(items.where(F.col("reason").isNull() & ~F.col("archived")), src.currencies)
+    settled = L.status_apply(src.responses, src.notifications.unionByName(_stored_log(new)))
+    return G.pending_causes(settled, items, src.notifications)
+
+
+def unrecorded_gateway_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Charges, refunds and reversals that the gateway confirms but the ledger lacks."""
+    src = _src(spark, root)
+    checkouts = C.screen_checkouts(C.checkout_enrich(src.checkouts, src.accounts, src.currencies), src.payment_methods,
+                                   src.tenant_settings, src.currencies)
+    ids = src.responses.select("payment_transaction_id")
+    for frame in (screened_commands(spark, root), checkouts):
+        ids = ids.unionByName(frame.where(F.col("reason").isNull()).select("payment_transaction_id"))
+    return G.unrecorded_transactions(ids, src.gateway_replies, W.webhook_items(src.webhooks))
+
+
+# ---------------------------------------------------------------- payment run
+
+def _unstored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``rows`` whose ``record_id`` isn't stored yet."""
+    known = restrict_to(stored.select("record_id"), rows, [("record_id", "record_id")])
+    return rows.join(known, "record_id", "left_anti").select(rows.columns)
+
+
+def ledger_rollforward(spark: SparkSession, root: str, appended: AppendTarget | None = None) -> DataFrame:
+    """One whole payment run, and the ledger that the next run starts from.
+
+    Accepted commands and checkouts become ledger rows, the webhooks are matched
+    against old and new rows together, and all rows are settled by the old and
+    the new log.  New ledger, log and method rows go to the ``appended`` tables,
+    by default to some of the run's own; what was refused is written with its
+    reason.  Rows that an earlier run of the batch appended aren't added again,
+    whatever that run was called.
+    """
+    src = _src(spark, root, appended)
+    out = RunOutputs(spark, "ledger_rollforward")
+    target = appended or AppendTarget(out.path("tables"), "batch")
+    stored, replies = src.responses, src.gateway_replies
+
+    commands = _screened_written(spark, root, out, appended)
+    enriched = C.checkout_enrich(src.checkouts, src.accounts, src.currencies)
+    checkouts = out.write(C.screen_checkouts(enriched, src.payment_methods, src.tenant_settings, src.currencies), "screened_checkouts")
+    new = Q.new_ledger_rows(checkouts, replies, C.PURCHASE)
+    for transaction_type in C.SUPPORTED_TYPES:
+        new = new.unionByName(Q.new_ledger_rows(commands, replies, transaction_type))
+    new = _append(out, _unstored(new, stored), "responses", target)
+    for frame, name in ((commands, "refused_commands"), (checkouts, "refused_checkouts")):
+        out.write(frame.where(F.col("reason").isNotNull()).select("seq", "tenant_id", "payment_transaction_id", "reason"), name)
+
+    calls = out.write(M.method_registrations(src.method_changes, src.payment_methods, src.tenant_settings), "registrations")
+    out.write(M.refused_registrations(calls), "refused_registrations")
+    _append(out, _unstored(M.accepted_method_rows(calls), src.payment_methods), "payment_methods", target)
+
+    ledger = stored.unionByName(new)
+    parsed = out.write(W.parse_items(src.webhooks), "parsed")
+    items = out.write(W.verified_items(None, ledger, src.tenant_settings, src.payments, parsed=parsed), "items")
+    out.write(W.reject_rows(items), "rejects")
+    accepted = W.log_rows(items.where(F.col("reason").isNull()), src.currencies)
+    log = _append(out, _unstored(accepted, src.notifications), "notifications", target)
+    return out.write(L.status_apply(ledger, src.notifications.unionByName(_stored_log(log))), "responses")
+
+
+_NEW_ROWS_SQL = " UNION ALL BY NAME ".join(f"SELECT * FROM ({sql})" for sql in (
+    Q.PURCHASE_LEDGER_ROWS_SQL, Q.REFUND_LEDGER_ROWS_SQL, Q.VOID_LEDGER_ROWS_SQL, C.CHECKOUT_PROCESSING_SQL))
+LEDGER_ROLLFORWARD_SQL = f"""
+WITH all_rows AS (SELECT * FROM responses UNION ALL BY NAME {_NEW_ROWS_SQL}),
+all_log AS ({G.ALL_LOG_SQL.replace("JOIN responses r", "JOIN all_rows r")})
+{L.SETTLED_LEDGER_SQL.replace("WITH ", ",", 1).replace("JOIN notifications n", "JOIN all_log n").replace("FROM responses r", "FROM all_rows r")}
+"""
+
+
 # ---------------------------------------------------------------- streams
 
 def _stream_run(spark: SparkSession, job: str) -> S.StreamRun:
@@ -605,6 +709,12 @@ def chargeback_exposure(spark: SparkSession, root: str) -> DataFrame:
     return R.chargeback_exposure(src.responses, src.notifications)
 
 
+def merchant_statement_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Settled purchases, and what refunds, voids and chargebacks took back, per month."""
+    src = _src(spark, root)
+    return statements.merchant_statement(src.responses, src.notifications)
+
+
 def ledger_status_drift(spark: SparkSession, root: str) -> DataFrame:
     """Stored ledger rows whose status or gateway reference the log contradicts."""
     src = _src(spark, root)

@@ -94,6 +94,7 @@ TABLES = {
     "payment_methods": PAYMENT_METHODS,
     "hpp_requests": HPP_REQUESTS,
     "webhooks": WEBHOOKS,
+    "webhook_archive": WEBHOOKS,
     "commands": COMMANDS,
     "checkouts": CHECKOUTS,
     "method_changes": METHOD_CHANGES,

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = [
-    "responses", "notifications", "webhooks", "payment_methods", "payments", "accounts", "commands",
+    "responses", "notifications", "webhooks", "webhook_archive", "payment_methods", "payments", "accounts", "commands",
     "checkouts", "method_changes", "gateway_replies", "tenant_settings", "currencies",
 ]
 
