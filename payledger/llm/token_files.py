@@ -33,8 +33,8 @@ BLOCK_CHARS = 1 << 19
 END_ID = 2
 SPACE = "Ġ"  # how byte-level vocabularies write a space
 
-# A space after white space, or at the start: there a word isn't led by exactly one space.
-_LOOSE = re.compile(r" (?<=\s )|\A ")
+# A space after white space: there, as at the start of a text, a word isn't led by exactly one space.
+_LOOSE = re.compile(r" (?<=\s )")
 _CUT = re.compile(r"(?<=\S)(?= )")
 
 
@@ -69,7 +69,7 @@ def text_chunks(text: str) -> list:
     chunks in a row are those of the text.  The first chunk comes as a tuple;
     the others lack their leading space.
     """
-    if _LOOSE.search(text):
+    if text.startswith(" ") or _LOOSE.search(text):
         first, *rest = _CUT.split(text)
         return [(first,), *(x[1:] for x in rest)]
     first, *rest = text.split(" ")
