@@ -49,9 +49,11 @@ class CountFilter:
     1 to ``k``.  A query climbs the levels while they are found, so a false
     find can only raise a count, and rarely by more than one level.  Every
     n-gram has all its bits in one segment, so segments are built apart.
+    No count is above ``2**highest``, where the climb ends even if all bits are set.
     """
 
     bits: list[np.ndarray]
+    highest: int = 62
 
     @staticmethod
     def places(grams: np.ndarray, level: int, size: int) -> np.ndarray:
@@ -72,7 +74,7 @@ class CountFilter:
         order = np.argsort(segment, kind="stable")
         for s, rows in zip(*_runs(segment[order], order)):
             bits, level = self.bits[s], 1
-            while len(rows) and len(bits):
+            while len(rows) and len(bits) and level <= self.highest:
                 at = self.places(grams[rows], level, 8 * len(bits)).astype(np.int64)
                 rows = rows[((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1).all(1)]
                 found[rows] = level
@@ -206,7 +208,7 @@ def fit_language_model(train: DataFrame, words: DataFrame, total: int, distinct:
     bits = [np.empty(0, np.uint8)] * SEGMENTS
     for row in everything.groupBy("segment").applyInArrow(filtered, "segment long, bits binary").toLocalIterator():
         bits[row["segment"]] = np.frombuffer(bytes(row["bits"]), np.uint8)
-    return LanguageModel(CountFilter(bits), total, distinct)
+    return LanguageModel(CountFilter(bits, int(total).bit_length() - 1), total, distinct)
 
 
 def score_texts(docs: DataFrame, train: Column) -> DataFrame:

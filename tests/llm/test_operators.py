@@ -244,6 +244,11 @@ def test_filtered_counts_are_rounded_down_to_powers_of_two():
     assert (found >= want).all() and (found == want).mean() > 0.95
 
 
+def test_a_full_filter_ends_at_the_highest_count():
+    full = language_model.CountFilter([np.full(8, 255, np.uint8)] * language_model.SEGMENTS, 5)
+    assert full.counts(np.arange(9, dtype=np.uint64)).tolist() == [32.0] * 9
+
+
 def labelled(spark, bad):
     rng = random.Random(9)
     plain = [(i, text(rng, rng.randrange(5, 80)), None, None, "x") for i in range(400)]
