@@ -18,10 +18,10 @@ from payledger.llm.words import batch_rows, hash_words, joined, mixed, split_wor
 HELD_OUT = 2
 END = np.uint64(0x5BD1E9955BD1E995)
 COMMON_WORDS = 1 << 20  # words whose exact counts every worker holds, at most
-SEGMENTS = 256  # independent parts of the filter
+SEGMENTS = 256  # independent parts of the filter, at least
 PROBES = 4
 BITS_PER_ENTRY = 8
-MOST_FILTER_BYTES = 1 << 28
+MOST_FILTER_BYTES = 1 << 28  # of the filter that a worker holds at once
 CHUNK_WORDS = 1 << 20
 PRIOR = 300.0  # words' worth of trust in single-word probabilities
 
@@ -36,6 +36,13 @@ def bigrams(words: np.ndarray) -> np.ndarray:
     return joined(np.concatenate([[END], words[:-1]]).astype(np.uint64), words)
 
 
+def word_grams(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each token of texts that begin at ``starts``, followed by its bigram."""
+    before = np.concatenate([[END], words[:-1]]).astype(np.uint64)
+    before[starts] = END
+    return np.stack([words, joined(before, words)], 1).ravel()
+
+
 def _levels(counts: np.ndarray) -> np.ndarray:
     """Counts in powers of two, rounded down: 1 is level 0 and isn't stored."""
     return np.log2(np.maximum(counts, 1)).astype(np.int64)
@@ -48,7 +55,8 @@ class CountFilter:
     An n-gram seen ``2**k`` times or more is entered once for every level from
     1 to ``k``.  A query climbs the levels while they are found, so a false
     find can only raise a count, and rarely by more than one level.  Every
-    n-gram has all its bits in one segment, so segments are built apart.
+    n-gram has all its bits in one segment, so segments are built apart and may
+    differ in size.  An empty segment finds nothing.
     No count is above ``2**highest``, where the climb ends even if all bits are set.
     """
 
@@ -70,7 +78,7 @@ class CountFilter:
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """Rounded counts; 0 stands for n-grams seen once or never."""
-        found, segment = np.zeros(len(grams), np.int64), (grams % np.uint64(SEGMENTS)).astype(np.int64)
+        found, segment = np.zeros(len(grams), np.int64), (grams % np.uint64(len(self.bits))).astype(np.int64)
         order = np.argsort(segment, kind="stable")
         for s, rows in zip(*_runs(segment[order], order)):
             bits, level = self.bits[s], 1
@@ -81,6 +89,11 @@ class CountFilter:
                 level += 1
         return np.where(found > 0, 2.0**found, 0.0)
 
+    def distinct_counts(self, grams: np.ndarray) -> np.ndarray:
+        """As ``counts``, but equal n-grams are looked up once."""
+        keys, at = np.unique(grams, return_inverse=True)
+        return self.counts(keys)[at]
+
 
 def _runs(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """Equal neighbouring ``keys`` once, and the ``values`` of each."""
@@ -88,6 +101,10 @@ def _runs(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list[np.nda
     return keys[np.concatenate([[0], cuts]).astype(np.int64)] if len(keys) else keys, np.split(values, cuts) if len(keys) else []
 
 
+def _entries(counts: np.ndarray) -> int:
+    return int(_levels(counts).sum())
+
+
 def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     keys, row = np.unique(keys, return_inverse=True)
     return keys, np.bincount(row, counts, len(keys)).astype(np.int64)
@@ -111,48 +128,43 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield out()
 
 
-@dataclass
-class LanguageModel:
-    grams: CountFilter
-    total: int
-    distinct: int
-
-    def log_probabilities(self, words: np.ndarray, pairs: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the one before it: its share
-        among that word's followers, drawn towards its share of all tokens.
-
-        Each distinct word and pair is looked up once.
-        """
-        keys, at = np.unique(np.concatenate([words, before]), return_inverse=True)
-        singles = self.grams.counts(keys)
-        seen, pair_at = np.unique(pairs, return_inverse=True)
-        together = self.grams.counts(seen)[pair_at]
-        alone = (singles[at[: len(words)]] + 1) / (self.total + self.distinct + 1)
-        first = np.maximum(singles[at[len(words) :]], together)
-        return np.log10((together + PRIOR * alone) / (first + PRIOR))
-
-
-def fit_language_model(train: DataFrame, words: DataFrame, total: int, distinct: int) -> LanguageModel:
-    """Enter the counts of all words and word pairs of ``train`` in a filter.
-
-    Pairs travel as packed arrays, dealt by segment and a finer part of their
-    hash.  The filter takes ``BITS_PER_ENTRY`` bits for every entry, so it grows
-    with the corpus up to ``MOST_FILTER_BYTES``; beyond that it doesn't leave
-    anything out but errs more often.
+def log_probabilities(counts: np.ndarray, starts: np.ndarray, total: int, distinct: int) -> np.ndarray:
+    """log10 of each token's probability after the one before it: its share
+    among that word's followers, drawn towards its share of all tokens.
+
+    ``counts`` are those of ``word_grams``; every text ends with an end.
     """
-    parts = max(1, -(-hash_buckets(train) // SEGMENTS))
+    singles, together = counts[::2], counts[1::2]
+    before = np.concatenate([singles[-1:], singles[:-1]])
+    before[starts] = singles[-1]
+    alone = (singles + 1) / (total + distinct + 1)
+    return np.log10((together + PRIOR * alone) / (np.maximum(before, together) + PRIOR))
+
+
+def count_filter(train: DataFrame, words: DataFrame) -> tuple[DataFrame, int]:
+    """The counts of all words and word pairs of ``train`` as segments of a filter.
+
+    Returns a table ``segment, size, bits`` and the number of segments, which
+    follows the input's splits.  N-grams travel as packed arrays, dealt by
+    segment.  Every segment takes ``BITS_PER_ENTRY`` bits for each of its
+    entries, so the filter errs as rarely on a large corpus as on a small one.
+    """
+    segments = SEGMENTS * max(1, -(-hash_buckets(train) // SEGMENTS))
+
+    def packed(grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        segment = (grams % np.uint64(segments)).astype(np.int64)
+        order = np.argsort(segment, kind="stable")
+        keys, rows = _runs(segment[order], order)
+        return pa.RecordBatch.from_arrays([
+            pa.array(keys, pa.int64()), pa.array([grams[r].tobytes() for r in rows], pa.binary()), pa.array([counts[r].tobytes() for r in rows], pa.binary()),
+        ], names=["segment", "grams", "counts"])
 
-    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def out() -> pa.RecordBatch:
-            pairs, counts = np.unique(np.concatenate(held), return_counts=True)
-            segment = (pairs % np.uint64(SEGMENTS)).astype(np.int64) * parts + (pairs >> np.uint64(40)).astype(np.int64) % parts
-            order = np.argsort(segment, kind="stable")
-            keys, rows = _runs(segment[order], order)
-            return pa.RecordBatch.from_arrays([
-                pa.array(keys), pa.array([pairs[r].tobytes() for r in rows], pa.binary()), pa.array([counts[r].astype(np.uint32).tobytes() for r in rows], pa.binary()),
-            ], names=["part", "grams", "counts"])
+            grams, counts = np.unique(np.concatenate(held), return_counts=True)
+            return packed(grams, counts.astype(np.uint32))
 
         for batch in batches:
             for (text,) in batch_rows(batch, "text"):
@@ -164,51 +176,97 @@ def fit_language_model(train: DataFrame, words: DataFrame, total: int, distinct:
         if held:
             yield out()
 
-    def repeated(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def singles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams, counts = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("word", "n"))
+            yield packed(grams.view(np.uint64), counts.astype(np.uint64))
+
+    def filtered(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, counts = [], []
         for batch in batches:
             for g, c in batch_rows(batch, "grams", "counts"):
                 grams.append(np.frombuffer(g, np.uint64))
-                counts.append(np.frombuffer(c, np.uint32))
+                counts.append(np.frombuffer(c, f"u{8 * len(c) // len(g)}"))  # 4 bytes for a pair, 8 for a word
         keys, n = _merged(np.concatenate(grams), np.concatenate(counts))
-        keys, n = keys[n > 1], n[n > 1]
+        size = max(64, _entries(n) * BITS_PER_ENTRY)
         yield pa.RecordBatch.from_arrays([
-            pa.array([key[0].as_py() // parts], pa.int64()), pa.array([int(_levels(n).sum())], pa.int64()),
-            pa.array([keys.tobytes()], pa.binary()), pa.array([n.tobytes()], pa.binary()),
-        ], names=["segment", "entries", "grams", "counts"])
+            pa.array([key[0].as_py()], pa.int64()), pa.array([size // 8], pa.int64()), pa.array([CountFilter.segment(keys, n, size).tobytes()], pa.binary()),
+        ], names=["segment", "size", "bits"])
+
+    dealt = "segment long, grams binary, counts binary"
+    grams = train.select("text").mapInArrow(pairs, dealt).unionByName(words.select("word", "n").mapInArrow(singles, dealt))
+    return written(grams.groupBy("segment").applyInArrow(filtered, "segment long, size long, bits binary"), "count-filter"), segments
+
+
+def filter_groups(table: DataFrame, segments: int) -> np.ndarray:
+    """For each segment the group it is broadcast with: neighbours that take
+    ``MOST_FILTER_BYTES`` together at most."""
+    groups, group, held = np.zeros(segments, np.int64), 0, 0
+    sizes = dict(map(tuple, table.select("segment", "size").collect()))
+    for segment in range(segments):
+        size = sizes.get(segment, 0)
+        if held and held + size > MOST_FILTER_BYTES:
+            group, held = group + 1, 0
+        groups[segment], held = group, held + size
+    return groups
+
+
+def load_filter(table: DataFrame, groups: np.ndarray, group: int, highest: int) -> CountFilter:
+    """The filter with the segments of one group; all others are empty."""
+    first, last = (int(x) for x in np.flatnonzero(groups == group)[[0, -1]])
+    bits = [np.empty(0, np.uint8)] * len(groups)
+    for row in table.where(F.col("segment").between(first, last)).select("segment", "bits").toLocalIterator():
+        bits[row["segment"]] = np.frombuffer(bytes(row["bits"]), np.uint8)
+    return CountFilter(bits, highest)
 
-    packed = "grams binary, counts binary"
-    pairs = written(
-        train.select("text").mapInArrow(dealt, f"part long, {packed}").groupBy("part").applyInArrow(repeated, f"segment long, entries long, {packed}"), "pair-counts")
 
-    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, counts = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("word", "n"))
-            keys = keys.view(np.uint64)
-            segment = (keys % np.uint64(SEGMENTS)).astype(np.int64)
-            order = np.argsort(segment, kind="stable")
-            ids, rows = _runs(segment[order], order)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(ids), pa.array([int(_levels(counts[r]).sum()) for r in rows], pa.int64()),
-                pa.array([keys[r].tobytes() for r in rows], pa.binary()), pa.array([counts[r].astype(np.int64).tobytes() for r in rows], pa.binary()),
-            ], names=["segment", "entries", "grams", "counts"])
-
-    singles = words.where("n > 1").mapInArrow(gathered, f"segment long, entries long, {packed}")
-    everything = written(pairs.unionByName(singles), "gram-counts")
-    entries = everything.agg(F.sum("entries")).first()[0] or 0
-    size = int(min(max(64, entries * BITS_PER_ENTRY / SEGMENTS), MOST_FILTER_BYTES * 8 / SEGMENTS)) // 8 * 8
+def _word_chunks(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Rows with about ``CHUNK_WORDS / 4`` tokens, the tokens' ``word_grams``, and where each row's tokens end."""
+    upto = np.cumsum(batch.column("n_tokens").to_numpy())
+    for _, rows in zip(*_runs(upto // (CHUNK_WORDS // 4), np.arange(len(upto)))):
+        part = batch.slice(rows[0], len(rows))
+        ends = np.cumsum(part.column("n_tokens").to_numpy())
+        words = np.frombuffer(b"".join(w for (w,) in batch_rows(part, "words")), np.uint64)
+        yield part, word_grams(words, np.concatenate([[0], ends[:-1]])), ends
 
-    def filtered(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(size // 8, np.uint8)
+
+def grouped_scores(texts: DataFrame, table: DataFrame, groups: np.ndarray, total: int, distinct: int) -> DataFrame:
+    """``row_id, score`` of ``texts`` (``row_id, n_tokens, words``) by a filter too large for one broadcast.
+
+    Each group of segments is looked up in a pass of its own.  The counts it
+    finds are written in the order of the text and meet again before scoring.
+    """
+    spark, found = texts.sparkSession, None
+    for group in range(int(groups[-1]) + 1):
+        shared = spark.sparkContext.broadcast(load_filter(table, groups, group, int(total).bit_length() - 1))
+
+        def looked_up(batches: Iterator[pa.RecordBatch], group=group, shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part, grams, ends in _word_chunks(batch):
+                    own = groups[(grams % np.uint64(len(groups))).astype(np.int64)] == group
+                    counts = shared.value.distinct_counts(grams[own]).astype(np.float32)
+                    cuts = np.cumsum(own)[2 * ends - 1]
+                    yield pa.RecordBatch.from_arrays([
+                        part.column("row_id"), pa.array(np.full(len(ends), group)), pa.array([c.tobytes() for c in np.split(counts, cuts[:-1])], pa.binary()),
+                    ], names=["row_id", "group", "counts"])
+
+        counts = written(texts.mapInArrow(looked_up, "row_id long, group long, counts binary"), "found-counts")
+        shared.destroy()
+        found = counts if found is None else found.unionByName(counts)
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for g, c in batch_rows(batch, "grams", "counts"):
-                bits |= CountFilter.segment(np.frombuffer(g, np.uint64), np.frombuffer(c, np.int64), size)
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int64()), pa.array([bits.tobytes()], pa.binary())], names=["segment", "bits"])
+            for part, grams, ends in _word_chunks(batch):
+                at, counts = groups[(grams % np.uint64(len(groups))).astype(np.int64)], np.zeros(len(grams))
+                rows = [c for (c,) in batch_rows(part, "counts")]
+                for group in range(int(groups[-1]) + 1):
+                    counts[at == group] = np.frombuffer(b"".join(r[group] for r in rows), np.float32)
+                starts = np.concatenate([[0], ends[:-1]])
+                score = np.add.reduceat(log_probabilities(counts, starts, total, distinct), starts)
+                yield pa.RecordBatch.from_arrays([part.column("row_id"), pa.array(score)], names=["row_id", "score"])
 
-    bits = [np.empty(0, np.uint8)] * SEGMENTS
-    for row in everything.groupBy("segment").applyInArrow(filtered, "segment long, bits binary").toLocalIterator():
-        bits[row["segment"]] = np.frombuffer(bytes(row["bits"]), np.uint8)
-    return LanguageModel(CountFilter(bits, int(total).bit_length() - 1), total, distinct)
+    together = found.groupBy("row_id").agg(F.sort_array(F.collect_list(F.struct("group", "counts")))["counts"].alias("counts"))
+    return texts.join(together, "row_id").mapInArrow(scored, "row_id long, score double")
 
 
 def score_texts(docs: DataFrame, train: Column) -> DataFrame:
@@ -238,10 +296,14 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
                 break
             held, least = held - row["v"], row["n"] + 1
     common = words.where(F.col("n") >= least).toArrow().sort_by("word")
-    shared = spark.sparkContext.broadcast((common["word"].to_numpy(), common["n"].to_numpy().astype(np.int64), fit_language_model(learnt, words, total, distinct)))
+    segments, number = count_filter(learnt, words)
+    groups = filter_groups(segments, number)
+    whole = groups[-1] == 0
+    grams = load_filter(segments, groups, 0, int(total).bit_length() - 1) if whole else None
+    shared = spark.sparkContext.broadcast((common["word"].to_numpy(), common["n"].to_numpy().astype(np.int64), grams))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, model = shared.value
+        keys, counts, grams = shared.value
         row_id = TaskContext.get().partitionId() << 40  # rows may share a doc_id
         for batch in batches:
             ids, held = [], []
@@ -250,9 +312,7 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
                 lengths = np.array(list(map(len, held)))
                 starts = np.cumsum(lengths) - lengths
                 row, flat = np.repeat(np.arange(len(held)), lengths), np.concatenate(held)
-                before = np.concatenate([[END], flat[:-1]]).astype(np.uint64)
-                before[starts] = END
-                score = np.add.reduceat(model.log_probabilities(flat, joined(before, flat), before), starts)
+                score = np.add.reduceat(log_probabilities(grams.distinct_counts(word_grams(flat, starts)), starts, total, distinct), starts) if whole else None
                 signed = flat.view(np.int64)
                 at = np.minimum(np.searchsorted(keys, signed), max(0, len(keys) - 1))
                 known = keys[at] == signed if len(keys) else np.zeros(len(flat), bool)
@@ -260,8 +320,9 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
                 cuts = np.concatenate([[0], np.cumsum(np.bincount(row[~known], minlength=len(held)))])
                 return pa.RecordBatch.from_arrays([
                     pa.array(np.arange(row_id - len(ids), row_id)), pa.array(ids, pa.int64()), pa.array(lengths, pa.int64()), pa.array(np.add.reduceat(known.astype(np.int64), starts)),
-                    pa.array(np.add.reduceat(logs, starts)), pa.array(score), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(signed[~known])),
-                ], names=["row_id", "doc_id", "n_tokens", "common", "logs", "score", "rare"])
+                    pa.array(np.add.reduceat(logs, starts)), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(signed[~known])),
+                    pa.array(score) if whole else pa.array([w.tobytes() for w in held], pa.binary()),
+                ], names=["row_id", "doc_id", "n_tokens", "common", "logs", "rare", "score" if whole else "words"])
 
             size = 0
             for doc_id, text in batch_rows(batch, "doc_id", "text"):
@@ -275,11 +336,13 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
             if ids:
                 yield out()
 
-    scores = written(texts.mapInArrow(scored, "row_id long, doc_id long, n_tokens long, common long, logs double, score double, rare array<long>"), "text-scores")
+    scores = written(texts.mapInArrow(scored, "row_id long, doc_id long, n_tokens long, common long, logs double, rare array<long>, " + ("score double" if whole else "words binary")), "text-scores")
     others = (
         scores.select("row_id", F.explode("rare").alias("word")).join(words.where(F.col("n") < least), "word")
         .groupBy("row_id").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("rare_logs"))
     )
+    if not whole:
+        scores = scores.drop("words").join(grouped_scores(scores.select("row_id", "n_tokens", "words"), segments, groups, total, distinct), "row_id")
     return scores.join(others, "row_id", "left").select(
         "doc_id", "n_tokens", (F.col("common") + F.coalesce("rare_known", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * F.lit(math.log10(total + distinct + 1))).alias("base_score"), "score",

@@ -234,6 +234,13 @@ def test_language_model(docs, rows, empty, monkeypatch):
     assert language_model.score_texts(docs, F.lit(False)).where("n_known > 0").count() == 0
 
 
+def test_scores_do_not_depend_on_how_much_of_the_filter_fits_a_worker(docs, monkeypatch):
+    whole = by_id(language_model.score_texts(docs, F.col("doc_id") % 3 != 0))
+    monkeypatch.setattr(language_model, "MOST_FILTER_BYTES", 1500)
+    parts = by_id(language_model.score_texts(docs, F.col("doc_id") % 3 != 0))
+    assert {i: r.score for i, r in parts.items()} == pytest.approx({i: r.score for i, r in whole.items()})
+
+
 def test_filtered_counts_are_rounded_down_to_powers_of_two():
     rng = np.random.default_rng(5)
     grams, counts = rng.integers(0, 2**63, 20_000).astype(np.uint64), rng.integers(1, 300, 20_000)
