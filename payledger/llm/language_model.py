@@ -44,8 +44,8 @@ def word_grams(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _levels(counts: np.ndarray) -> np.ndarray:
-    """Counts in powers of two, rounded down: 1 is level 0 and isn't stored."""
-    return np.log2(np.maximum(counts, 1)).astype(np.int64)
+    """Counts in powers of two, rounded down: 1 is level 0."""
+    return np.log2(counts).astype(np.int64)
 
 
 @dataclass
@@ -53,8 +53,9 @@ class CountFilter:
     """Counts of n-grams, rounded down to powers of two, in a Bloom filter.
 
     An n-gram seen ``2**k`` times or more is entered once for every level from
-    1 to ``k``.  A query climbs the levels while they are found, so a false
-    find can only raise a count, and rarely by more than one level.  Every
+    0 to ``k``, so one that isn't found was never seen.  A query climbs the
+    levels while they are found, so a false find can only raise a count, and
+    rarely by more than one level.  Every
     n-gram has all its bits in one segment, so segments are built apart and may
     differ in size.  An empty segment finds nothing.
     No count is above ``2**highest``, where the climb ends even if all bits are set.
@@ -72,22 +73,22 @@ class CountFilter:
     @classmethod
     def segment(cls, grams: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
         bits, levels = np.zeros(size, bool), _levels(counts)
-        for level in range(1, int(levels.max(initial=0)) + 1):
+        for level in range(int(levels.max(initial=-1)) + 1):
             bits[cls.places(grams[levels >= level], level, size).ravel().astype(np.int64)] = True
         return np.packbits(bits, bitorder="little")
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
-        """Rounded counts; 0 stands for n-grams seen once or never."""
-        found, segment = np.zeros(len(grams), np.int64), (grams % np.uint64(len(self.bits))).astype(np.int64)
+        """Rounded counts; 0 stands for n-grams never seen."""
+        found, segment = np.full(len(grams), -1), (grams % np.uint64(len(self.bits))).astype(np.int64)
         order = np.argsort(segment, kind="stable")
         for s, rows in zip(*_runs(segment[order], order)):
-            bits, level = self.bits[s], 1
+            bits, level = self.bits[s], 0
             while len(rows) and len(bits) and level <= self.highest:
                 at = self.places(grams[rows], level, 8 * len(bits)).astype(np.int64)
                 rows = rows[((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1).all(1)]
                 found[rows] = level
                 level += 1
-        return np.where(found > 0, 2.0**found, 0.0)
+        return np.where(found >= 0, 2.0**found, 0.0)
 
     def distinct_counts(self, grams: np.ndarray) -> np.ndarray:
         """As ``counts``, but equal n-grams are looked up once."""
@@ -102,7 +103,7 @@ def _runs(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list[np.nda
 
 
 def _entries(counts: np.ndarray) -> int:
-    return int(_levels(counts).sum())
+    return int((_levels(counts) + 1).sum())
 
 
 def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -246,11 +246,19 @@ def test_filtered_counts_are_rounded_down_to_powers_of_two():
     grams, counts = rng.integers(0, 2**63, 20_000).astype(np.uint64), rng.integers(1, 300, 20_000)
     parts = [grams % np.uint64(language_model.SEGMENTS) == s for s in range(language_model.SEGMENTS)]
     grown = language_model.CountFilter([language_model.CountFilter.segment(grams[p], counts[p], 4096) for p in parts])
-    want = np.where(counts > 1, 2.0 ** np.floor(np.log2(counts)), 0)
+    want = 2.0 ** np.floor(np.log2(counts))
     found = grown.counts(grams)
     assert (found >= want).all() and (found == want).mean() > 0.95
 
 
+def test_word_pairs_seen_once_are_known():
+    grams = np.arange(1, 20_001, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    once, never = grams[:10_000], grams[10_000:]
+    parts = [once[once % np.uint64(language_model.SEGMENTS) == s] for s in range(language_model.SEGMENTS)]
+    known = language_model.CountFilter([language_model.CountFilter.segment(p, np.ones(len(p), np.int64), 1024) for p in parts])
+    assert (known.counts(once) >= 1).all() and (known.counts(never) == 0).mean() > 0.95
+
+
 def test_a_full_filter_ends_at_the_highest_count():
     full = language_model.CountFilter([np.full(8, 255, np.uint8)] * language_model.SEGMENTS, 5)
     assert full.counts(np.arange(9, dtype=np.uint64)).tolist() == [32.0] * 9
