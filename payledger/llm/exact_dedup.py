@@ -61,10 +61,22 @@ def exact_copies(docs: DataFrame, salts: int = 32) -> DataFrame:
     )
 
 
-def without_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each text; all columns stay."""
-    dropped = exact_copies(docs).where("NOT kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+def without_exact_copies(docs: DataFrame, salts: int = 32) -> DataFrame:
+    """``docs`` with one row of each text; all columns stay.
+
+    The row with the smallest ``doc_id`` stays, one without an id only if all
+    lack it.  Whole rows are compared, not ids, so repeated rows count as copies
+    and an id that stands on two texts loses neither.
+    """
+    body = plain_text(F.col("text"))
+    rows = docs.select(
+        F.sha2(body, 256).alias("digest"), F.pmod(F.hash("doc_id"), F.lit(salts)).alias("salt"), F.xxhash64(body).alias("low"), F.xxhash64(body).alias("high"),
+        F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text")).alias("turn"), F.struct("*").alias("document"),
+    )
+    first = [F.min("low").alias("low"), F.max("high").alias("high"), F.min("turn").alias("turn"), F.min_by("document", "turn").alias("document")]
+    texts = rows.groupBy("digest", "salt").agg(*first).groupBy("digest").agg(*first)
+    one = F.when(F.col("low") == F.col("high"), F.col("document")).otherwise(F.raise_error(F.lit("two texts share a SHA-256 digest")).cast(texts.schema["document"].dataType))
+    return texts.select(one.alias("document")).select("document.*")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payledger.llm.shared import connected_classes, hash_buckets, lowest_labels, table, whole_groups, written
+from payledger.llm.shared import connected_classes, free_name, hash_buckets, lowest_labels, table, whole_groups, written
 from payledger.llm.words import batch_rows, hash_words, split_words, window_hashes
 
 SHINGLE = 5
@@ -252,9 +252,17 @@ def near_classes(docs: DataFrame, percent: int = 85, **blocks: int) -> DataFrame
 
 
 def without_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each class; all columns stay."""
-    dropped = near_classes(docs, percent).where("NOT kept").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """``docs`` with one row of each class; all columns stay.
+
+    The row with the smallest ``doc_id`` stays, one without an id only if all
+    lack it.  Rows are told apart by a key of their own, as ids may repeat.
+    """
+    row = free_name(docs, "row_id")
+    rows = written(docs.withColumn(row, F.monotonically_increasing_id()), "near-rows")
+    classes = near_classes(rows.select(F.col(row).alias("doc_id"), "text"), percent).select(F.col("doc_id").alias("id"), "component_id")
+    turn = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.col(row).alias("row"))
+    kept = rows.select(row, "doc_id").join(classes, F.col(row) == F.col("id")).groupBy("component_id").agg(F.min(turn)["row"].alias("kept_row"))
+    return rows.join(kept, F.col(row) == F.col("kept_row"), "left_semi").drop(row)
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,6 +86,14 @@ def test_exact_copies(docs, rows, empty):
     assert repeated.where("doc_id = 5").distinct().count() == 1
 
 
+@pytest.mark.parametrize("without", [exact_dedup.without_exact_copies, near_dedup.without_near_copies])
+def test_copies_are_dropped_by_row(spark, without):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(30)) for x in "abcd")
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, c), (None, c), (None, d), (4, d)]
+    kept = without(spark.createDataFrame([(*r, "en", "s", "x") for r in rows], DOCS).repartition(3))
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [(a, 1), (b, 2), (c, None), (d, 4)]
+
+
 def test_source_targets_share_what_full_sources_leave(spark):
     sources = spark.createDataFrame([("a", 100, 3.0), ("b", 1000, 1.0), ("c", 0, 2.0), (None, 900, 1.0)], "source string, source_size long, weight double")
     targets = {r.source: r.target for r in mixing.source_targets(sources).collect()}
