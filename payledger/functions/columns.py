@@ -57,16 +57,42 @@ def is_json_object(c) -> Column:
     return F.coalesce(F.json_object_keys(c).isNotNull() & alone & c.rlike(r"\}\s*$"), F.lit(False))
 
 
+# Characters that Unicode keeps out of texts stand for a number's start, an
+# escaped backslash and an escaped quote while a bag is parsed.
+_NUMBER, _BACKSLASH, _QUOTE = "\uFDD0", "\uFDD1", "\uFDD2"
+
+
+def _numbers_as_text(c: Column) -> Column:
+    """JSON text whose numbers are strings that start with ``_NUMBER``.
+
+    With escapes out of the way every second piece between quotes is a string.
+    """
+    bare = F.replace(F.replace(c, F.lit("\\\\"), F.lit(_BACKSLASH)), F.lit('\\"'), F.lit(_QUOTE))
+    pieces = F.transform(F.split(bare, '"'), lambda piece, i: F.when(
+        i % 2 == 0, F.regexp_replace(piece, "-?[0-9][0-9.eE+-]*", f'"{_NUMBER}$0"')).otherwise(piece))
+    return F.replace(F.replace(F.array_join(pieces, '"'), F.lit(_QUOTE), F.lit('\\"')), F.lit(_BACKSLASH), F.lit("\\\\"))
+
+
+def _number_as_written(value: Column) -> Column:
+    nested = F.regexp_replace(value, f'"{_NUMBER}([^"]*)"', "$1")
+    return F.when(value.startswith(_NUMBER), F.substring(value, 2, 2**31 - 1)).otherwise(nested)
+
+
 def json_bag(c) -> Column:
     """A JSON object text as ``map<string,string>``.
 
     String members keep their value, other scalars and nested values become
     their compact JSON text, JSON null stays a null value and a repeated name
-    keeps its last value.
+    keeps its last value.  Numbers keep every digit as written, which the JSON
+    reader alone would restate (``1.10`` as ``1.1``).
     Null, truncated or non-object text gives null.
     """
     c = col(c)
-    entries = F.map_entries(F.from_json(c, schemas.PROPS))
+    # Only whole numbers come back from the reader unchanged.
+    restated = c.rlike("[0-9][.eE]|-0")
+    exact = F.transform(F.map_entries(F.from_json(_numbers_as_text(c), schemas.PROPS)),
+                        lambda e: F.struct(e["key"].alias("key"), _number_as_written(e["value"]).alias("value")))
+    entries = F.when(restated, exact).otherwise(F.map_entries(F.from_json(c, schemas.PROPS)))
     # The JSON reader keeps every entry of a repeated name.
     last = F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"]))
     return F.when(is_json_object(c), F.map_from_entries(last))

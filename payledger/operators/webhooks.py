@@ -398,7 +398,7 @@ FROM items i JOIN cand c ON c.seq = i.seq AND c.item_index IS NOT DISTINCT FROM
 """
 
 
-def _verified_sql(matched_sql: str) -> str:
+def verified_sql(matched_sql: str) -> str:
     """Matched items with the signature and payment checks applied."""
     return f"""
 WITH matched AS ({matched_sql}),
@@ -458,7 +458,8 @@ WHERE v.reason IS NULL
 
 
 _FIRST_ITEMS = _item_rows_sql("first")
-_VERIFIED_FIRST = _verified_sql(_matched_sql(_FIRST_ITEMS))
+MATCHED_FIRST_SQL = _matched_sql(_FIRST_ITEMS)
+_VERIFIED_FIRST = verified_sql(MATCHED_FIRST_SQL)
 
 WEBHOOK_ITEMS_SQL = f"""
 SELECT seq, item_index, received_at, psp_reference, original_reference, merchant_account_code, merchant_reference,
@@ -474,7 +475,7 @@ SELECT seq, item_index, tenant_id, payment_id, payment_method_id, reason FROM ({
 WEBHOOK_SETTLEMENT_SQL = _log_rows_sql(_VERIFIED_FIRST)
 
 WEBHOOK_SETTLEMENT_ALL_ITEMS_SQL = _log_rows_sql(
-    _verified_sql(_matched_sql(_item_rows_sql("all"))), f"seq * {ITEMS_PER_BODY} + item_index"
+    verified_sql(_matched_sql(_item_rows_sql("all"))), f"seq * {ITEMS_PER_BODY} + item_index"
 )
 
 WEBHOOK_REJECT_SUMMARY_SQL = f"""
@@ -488,7 +489,7 @@ SELECT tenant_id, coalesce(reason, 'ACCEPTED') AS outcome, count(*) AS items
 FROM ({_VERIFIED_FIRST}) GROUP BY ALL
 """
 
-WEBHOOK_REJECT_REPLAY_SQL = _log_rows_sql(_verified_sql(_matched_sql(f"""
+WEBHOOK_REJECT_REPLAY_SQL = _log_rows_sql(verified_sql(_matched_sql(f"""
 SELECT * EXCLUDE (tenant_id, account_id, payment_id, payment_transaction_id, ledger_record_id, reason),
        NULL::VARCHAR AS reason
 FROM ({_matched_sql(_FIRST_ITEMS)}) WHERE reason = 'UNKNOWN_REFERENCE'

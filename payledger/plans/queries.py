@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from payledger import schemas
 from payledger import streaming as S
+from payledger.operators import account_links, activity, field_history, monthly_close, overreturns, probable_matches
 from payledger.operators import amounts as A
 from payledger.operators import commands as C
 from payledger.operators import conformance as K
@@ -35,6 +36,7 @@ from payledger.operators.common import restrict_to
 from payledger.plans.sinks import RunOutputs
 from payledger.session import run_dir
 from payledger.sources import AppendTarget, TableSource, scan_with_flags
+from payledger.streaming import waiting
 
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
 
@@ -526,6 +528,21 @@ def redelivered_webhooks(spark: SparkSession, root: str) -> DataFrame:
     return W.redelivered(W.webhook_items(src.webhooks), _notifications_decoded(src))
 
 
+def probable_webhook_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger row that an item with an unknown reference most likely belongs to."""
+    src = _src(spark, root)
+    out = RunOutputs(spark, "probable_webhook_matches")
+    parsed = out.write(W.parse_items(src.webhooks), "parsed")
+    matched = out.write(W.notification_match(parsed, src.responses), "matched")
+    return probable_matches.probable_matches(matched, src.responses, src.notifications, src.tenant_settings, src.currencies, out.write)
+
+
+def webhook_field_history(spark: SparkSession, root: str) -> DataFrame:
+    """Fields of archived and new bodies, with the days on which they were seen."""
+    src = _src(spark, root)
+    return field_history.field_history(src.webhooks.unionByName(src.webhook_archive))
+
+
 def _feed_items(src: TableSource) -> DataFrame:
     """Items of new and archived bodies; ``archived`` tells them apart."""
     new, old = (W.parse_items(bodies).withColumn("archived", F.lit(archived))
@@ -564,10 +581,29 @@ def unrecorded_gateway_transactions(spark: SparkSession, root: str) -> DataFrame
 
 # ---------------------------------------------------------------- payment run
 
-def _unstored(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """``rows`` whose ``record_id`` isn't stored yet."""
-    known = restrict_to(stored.select("record_id"), rows, [("record_id", "record_id")])
-    return rows.join(known, "record_id", "left_anti").select(rows.columns)
+def _before(stored: DataFrame, batch: DataFrame, **same: str) -> DataFrame:
+    """``stored`` without the rows that an earlier run of ``batch`` appended.
+
+    Such a row has the batch row's ``seq`` as its ``record_id`` and equals it in
+    the columns of ``same`` (stored name = batch name).
+    """
+    own = batch.select(F.col("seq").alias("_seq"), *[F.col(c).alias(f"_{c}") for c in same.values()])
+    match = F.col("record_id") == F.col("_seq")
+    for stored_name, name in same.items():
+        match = match & (F.col(stored_name) == F.col(f"_{name}"))
+    return stored.join(own, match, "left_anti")
+
+
+def _unstored(rows: DataFrame, stored: DataFrame, identity: str) -> DataFrame:
+    """``rows`` that an earlier run of the batch hasn't stored yet.
+
+    A ``record_id`` that is stored for another ``identity`` ends the job: its new
+    row could be neither added nor left out.
+    """
+    known = restrict_to(stored.select("record_id", F.col(identity).alias("_stored")), rows, [("record_id", "record_id")])
+    clash = F.raise_error(F.concat(F.lit("record_id "), F.col("record_id"), F.lit(f" is already stored with another {identity}")))
+    new = F.when(F.col("_stored").isNull(), True).when(F.col("_stored") == F.col(identity), False).otherwise(clash.cast("boolean"))
+    return rows.join(known, "record_id", "left").where(new).select(rows.columns)
 
 
 def ledger_rollforward(spark: SparkSession, root: str, appended: AppendTarget | None = None) -> DataFrame:
@@ -578,33 +614,38 @@ def ledger_rollforward(spark: SparkSession, root: str, appended: AppendTarget |
     the new log.  New ledger, log and method rows go to the ``appended`` tables,
     by default to some of the run's own; what was refused is written with its
     reason.  Rows that an earlier run of the batch appended aren't added again,
-    whatever that run was called.
+    whatever that run was called, and the batch is screened as if they weren't
+    there, so every run refuses the same.
     """
     src = _src(spark, root, appended)
     out = RunOutputs(spark, "ledger_rollforward")
     target = appended or AppendTarget(out.path("tables"), "batch")
     stored, replies = src.responses, src.gateway_replies
 
-    commands = _screened_written(spark, root, out, appended)
+    transaction = {"payment_transaction_id": "payment_transaction_id"}
+    ledger = _before(_before(stored, src.commands, **transaction), src.checkouts, **transaction)
+    log = _before(src.notifications, src.webhooks, created_date="received_at")
+    methods = _before(src.payment_methods, src.method_changes, payment_method_id="payment_method_id")
+    commands = out.write(C.screen_commands(src.commands, ledger, log, methods, src.tenant_settings, src.currencies), "screened")
     enriched = C.checkout_enrich(src.checkouts, src.accounts, src.currencies)
-    checkouts = out.write(C.screen_checkouts(enriched, src.payment_methods, src.tenant_settings, src.currencies), "screened_checkouts")
+    checkouts = out.write(C.screen_checkouts(enriched, methods, src.tenant_settings, src.currencies), "screened_checkouts")
     new = Q.new_ledger_rows(checkouts, replies, C.PURCHASE)
     for transaction_type in C.SUPPORTED_TYPES:
         new = new.unionByName(Q.new_ledger_rows(commands, replies, transaction_type))
-    new = _append(out, _unstored(new, stored), "responses", target)
+    new = _append(out, _unstored(new, stored, "payment_transaction_id"), "responses", target)
     for frame, name in ((commands, "refused_commands"), (checkouts, "refused_checkouts")):
         out.write(frame.where(F.col("reason").isNotNull()).select("seq", "tenant_id", "payment_transaction_id", "reason"), name)
 
-    calls = out.write(M.method_registrations(src.method_changes, src.payment_methods, src.tenant_settings), "registrations")
+    calls = out.write(M.method_registrations(src.method_changes, methods, src.tenant_settings), "registrations")
     out.write(M.refused_registrations(calls), "refused_registrations")
-    _append(out, _unstored(M.accepted_method_rows(calls), src.payment_methods), "payment_methods", target)
+    _append(out, _unstored(M.accepted_method_rows(calls), src.payment_methods, "payment_method_id"), "payment_methods", target)
 
     ledger = stored.unionByName(new)
     parsed = out.write(W.parse_items(src.webhooks), "parsed")
     items = out.write(W.verified_items(None, ledger, src.tenant_settings, src.payments, parsed=parsed), "items")
     out.write(W.reject_rows(items), "rejects")
     accepted = W.log_rows(items.where(F.col("reason").isNull()), src.currencies)
-    log = _append(out, _unstored(accepted, src.notifications), "notifications", target)
+    log = _append(out, _unstored(accepted, src.notifications, "payment_transaction_id"), "notifications", target)
     return out.write(L.status_apply(ledger, src.notifications.unionByName(_stored_log(log))), "responses")
 
 
@@ -652,8 +693,61 @@ def stream_token_capture(spark: SparkSession, root: str) -> DataFrame:
     return S.jobs.read_latest(spark, run, ["tenant_id", "payment_method_id"])
 
 
+def _after_all_waiting(src: TableSource) -> dt.datetime:
+    """A time by which nothing waits any more for rows of the given tables."""
+    times = src.responses.select("created_date").unionByName(src.notifications.select("created_date")).unionByName(
+        src.webhooks.select(F.col("received_at").alias("created_date")))
+    return (times.agg(F.max("created_date")).first()[0] or dt.datetime(1970, 1, 1)) + dt.timedelta(days=7)
+
+
+def stream_waiting_webhooks(spark: SparkSession, root: str) -> DataFrame:
+    """Items that came before their ledger row, and what became of them."""
+    run = _stream_run(spark, "stream_waiting_webhooks")
+    S.stream_notifications(spark, root, run, hold_early=True)
+    S.stream_waiting_webhooks(spark, root, run)
+    S.tick(spark, run, _after_all_waiting(_src(spark, root)))
+    S.stream_waiting_webhooks(spark, root, run)
+    return waiting.read_waited(spark, run)
+
+
+def stream_pending_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """PENDING transactions that no webhook answered within a day."""
+    run = _stream_run(spark, "stream_pending_alerts")
+    S.stream_notifications(spark, root, run)
+    S.stream_pending_alerts(spark, root, run)
+    S.tick(spark, run, _after_all_waiting(_src(spark, root)))
+    S.stream_pending_alerts(spark, root, run)
+    return waiting.read_alerts(spark, run)
+
+
 # ---------------------------------------------------------------- reports
 
+def linked_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts tied together by shared payment methods or recurring tokens."""
+    src = _src(spark, root)
+    keys = account_links.account_keys(src.accounts, src.payment_methods, src.payments, src.commands, src.checkouts,
+                                      src.method_changes, src.notifications)
+    return account_links.linked_accounts(keys, RunOutputs(spark, "linked_accounts").write)
+
+
+def active_accounts_rolling(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases, paying accounts and median amount of the last 30 days, for every day."""
+    summaries = RunOutputs(spark, "active_accounts_rolling").write(activity.daily_activity(_src(spark, root).responses), "daily")
+    return activity.rolling_activity(summaries)
+
+
+def overreturned_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payments that gave back more than was paid, and how it came to that."""
+    src = _src(spark, root)
+    return overreturns.overreturned_payments(src.responses, src.notifications)
+
+
+def ledger_monthly_close(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions and amounts by their status before and after each month."""
+    src = _src(spark, root)
+    return monthly_close.monthly_close(src.responses, src.notifications)
+
+
 def settlement_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Daily notification activity per tenant, event, outcome and currency."""
     return R.settlement_daily_summary(_src(spark, root).notifications)

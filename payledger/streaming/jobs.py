@@ -35,7 +35,7 @@ class StreamRun:
     out: str
     checkpoint: str
 
-    def batch_path(self, name: str, batch_id: int) -> str:
+    def batch_path(self, name: str, batch_id: int | str) -> str:
         return f"{self.out}/{name}/batch_id={batch_id}"
 
     def output(self, name: str) -> str:
@@ -64,9 +64,13 @@ def _run(query, wait: bool):
 # ------------------------------------------------------------ webhook feed
 
 def settle_webhook_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables_root: str,
-                         run: StreamRun, items: str = "first") -> None:
+                         run: StreamRun, items: str = "first", hold_early: bool = False) -> None:
     """One micro-batch of the webhook feed: items with final reasons, then
-    log rows and rejects, each written to this batch's folders."""
+    log rows and rejects, each written to this batch's folders.
+
+    With ``hold_early`` items that no ledger row answers yet aren't rejected;
+    :func:`payledger.streaming.stream_waiting_webhooks` settles them.
+    """
     src = TableSource(spark, tables_root)
     # Bodies are parsed once: the parsed batch is stored and read back for
     # both its keys and its rows; the classified items feed two outputs.
@@ -80,15 +84,17 @@ def settle_webhook_batch(spark: SparkSession, batch: DataFrame, batch_id: int, t
     record_id = W.all_items_record_id() if items == "all" else None
     log = W.log_rows(verified.where(F.col("reason").isNull()), src.currencies, record_id)
     log.write.mode("overwrite").parquet(run.batch_path("log", batch_id))
-    W.reject_rows(verified).write.mode("overwrite").parquet(run.batch_path("rejects", batch_id))
+    refused = verified.where(F.col("reason") != W.UNKNOWN_REFERENCE) if hold_early else verified
+    W.reject_rows(refused).write.mode("overwrite").parquet(run.batch_path("rejects", batch_id))
 
 
 def stream_notifications(spark: SparkSession, tables_root: str, run: StreamRun, items: str = "first",
-                         max_files_per_trigger: int | None = None, available_now: bool = True, wait: bool = True):
+                         max_files_per_trigger: int | None = None, available_now: bool = True, wait: bool = True,
+                         hold_early: bool = False):
     """Run the webhook feed into notification-log rows and rejects."""
     feed = TableSource(spark, tables_root).stream("webhooks", max_files_per_trigger)
     writer = feed.writeStream.foreachBatch(
-        lambda df, bid: settle_webhook_batch(spark, df, bid, tables_root, run, items)
+        lambda df, bid: settle_webhook_batch(spark, df, bid, tables_root, run, items, hold_early)
     )
     return _run(_start(writer, run, "webhooks", available_now), wait)
 
