@@ -100,21 +100,47 @@ def test_source_targets_share_what_full_sources_leave(spark):
     assert targets == {"a": 200.0, "b": 1400.0, "c": 0.0, None: 1400.0}
 
 
-def test_mix_comes_near_its_targets(docs, empty):
+def test_mix_is_a_fair_queue(docs, empty):
+    """Each source's queue is served from its start until its target is reached, then again."""
     sizes = mixing.sized(docs)
-    mix = mixing.mix_sources(sizes, slots=4).collect()
-    assert {r.doc_id: r.copies for r in mix} == {r.doc_id: r.copies for r in mixing.mix_sources(sizes, slots=9).collect()}
-    for source in {r.source for r in mix}:
-        own = [r for r in mix if r.source == source]
-        assert abs(sum(r.copies * r["size"] for r in own) - own[0].target) <= max(r["size"] for r in own)
-    assert max(r.copies for r in mix) <= 2
-    times = [r.finish_time for r in mix if r.finish_time is not None]
-    assert times == sorted(times)
+    mix = [r.asDict() for r in mixing.mix_sources(sizes, slots=4).collect()]
+    assert {r["doc_id"]: len(r["finish_times"]) for r in mix} == {r.doc_id: len(r.finish_times) for r in mixing.mix_sources(sizes, slots=9).collect()}
+    queues = {}
+    for r in sorted((r for r in mix if r["finish_times"] and r["size"]), key=lambda r: r["finish_times"][0]):
+        queues.setdefault(r["source"], []).append(r)
+    for source in {r["source"] for r in mix}:
+        own, queue = [r for r in mix if r["source"] == source], queues[source]
+        target, taken, turns = own[0]["target"], 0, Counter()
+        again = queue if len(queue) == sum(r["size"] > 0 for r in own) else []
+        for r in [*queue, *again]:
+            if taken + r["size"] / 2 > target:
+                break
+            taken += r["size"]
+            turns[r["doc_id"]] += 1
+        assert turns == {r["doc_id"]: len(r["finish_times"]) for r in queue}
+        assert abs(taken - target) <= max(r["size"] for r in own)
+    assert max(len(r["finish_times"]) for r in mix) <= 2
     mixed = mixing.mixed_documents(docs)
-    assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in mix)
+    assert mixed.columns == docs.columns
+    due = sorted((time, r["doc_id"]) for r in mix for time in r["finish_times"] if r["size"])
+    assert [r.doc_id for r in mixed.collect() if (r.text or "").split()] == [doc_id for _, doc_id in due]
     assert mixing.mixed_documents(empty).count() == 0
 
 
+def test_mix_tells_rows_apart_whatever_their_ids(spark):
+    def words(mark, n):
+        return " ".join(f"{mark}{k}" for k in range(n))
+
+    rows = [(i, words(f"{s}{i}-", 10), None, s, "x") for s in "ab" for i in range(30)]  # the same ids in two sources
+    rows += [(None, words(f"n{i}-", 10), None, "c", "x") for i in range(30)] + [(7, "equal rows " * 5, None, "c", "x")] * 5
+    docs = spark.createDataFrame(rows, DOCS).repartition(4)
+    targets = {r.source: r.target for r in mixing.mix_sources(mixing.sized(docs)).collect()}
+    taken = Counter()
+    for r in mixing.mixed_documents(docs).collect():
+        taken[r.source] += len(r.text.split())
+    assert set(taken) == set("abc") and all(abs(taken[s] - targets[s]) <= 10 for s in "abc")
+
+
 @pytest.mark.parametrize("bits", [1, 7, 8, 13, 16, 17, 32])
 def test_packed_ids_are_read_from_anywhere(bits):
     ids = np.random.default_rng(bits).integers(0, 2**bits, 1001, np.uint32)
