@@ -238,6 +238,19 @@ def test_passages(docs, rows, empty):
     assert passages.repeated_passages(empty)[0].count() == 0
 
 
+def test_passages_of_rows_that_share_an_id(spark):
+    shared, own = " ".join(f"s{k}" for k in range(15)), [" ".join(f"{x}{k}" for k in range(8)) for x in "abcd"]
+    rows = [(1, f"{shared} {own[0]}"), (2, f"{shared} {own[1]}"), (2, own[2]), (2, f"{shared} {own[1]}"), (None, own[3]), (3, own[3]), (3, f"{own[0]} {shared}")]
+    cut = passages.cut_documents(spark.createDataFrame([(*r, "s", "x") for r in rows], "doc_id long, text string, source string, keep_id string").repartition(3), 12)
+
+    def kept(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    assert sorted(map(tuple, cut.fillna(0, "doc_id").collect())) == sorted([
+        (0, 8, 0, kept(own[3])), (1, 23, 0, kept(rows[0][1])), (2, 23, 15, kept(own[1])), (2, 23, 15, kept(own[1])), (2, 8, 0, kept(own[2])),
+        (3, 8, 0, kept(own[3])), (3, 23, 15, kept(own[0]))])
+
+
 def test_near_classes(docs, rows, empty):
     sets = {r[0]: set(near_dedup.shingle_set(r[1]).tolist()) for r in rows}
     links = [(a, b) for a, b in itertools.combinations(sets, 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
@@ -325,11 +338,37 @@ def test_disguised_insults_of_held_out_documents(spark, empty):
     assert sum((scores[i].toxicity >= 0.3) == (i % 4 == 0) for i in range(300, 400)) >= 97
     assert scores[900].toxicity == scores[901].toxicity < 0.3
     assert [model.score(np.array([model.evidence(f"the arrow of a {x} and")]))[0] >= 0.3 for x in hidden] == [True] * 4
+    long = ["b" + "l" * 900 + "0rgf4ce", "s - n - a - r - k - w - i - t", "snark" + ".-_" * 50 + "w1t", "the b l 0 r g f a c e of a"]
+    assert [model.score(np.array([model.evidence(f"the arrow of a {x} and")]))[0] >= 0.3 for x in long] == [True] * 4
+    assert model.score(np.array([model.evidence("a - b - c and 1 + 1 | x = 3 ----- " + "x9" * 20_000)]))[0] < 0.3
     kept = toxicity.without_toxic(docs.withColumn("toxicity", F.lit("own")), labels)
     assert kept.columns == [*docs.columns, "toxicity"] and kept.where("toxicity = 'own'").count() >= 300
     assert toxicity.without_toxic(empty, labels.limit(0)).count() == 0
 
 
+def test_restored_words_are_the_best_of_all_readings():
+    letters = Counter(f"^{w}$"[i : i + k] for w in ["idiot", "idea", "toast", "test", "tilt"] for k in (1, 2, 3) for i in range(len(w) + 3 - k))
+    letters[""] = sum(n for key, n in letters.items() if len(key) == 1)
+    model = toxicity.CharacterModel(dict(letters))
+
+    def readings(word, state="^", text="", score=0.0):
+        """Every plain spelling that the word may stand for, with its score."""
+        if not word:
+            yield score + model.cost(state, "$"), text
+            return
+        char, rest = word[0], word[1:]
+        options = [(char, 0.0)] if char.isalpha() else [(x, toxicity.SWAP) for x in toxicity.LOOKALIKES.get(char, "")]
+        for letter, price in options:
+            yield from readings(rest, (state + letter)[-2:], text + letter, score + price + model.cost(state, letter))
+            if state[-1] == letter:
+                yield from readings(rest, state, text, score + price + toxicity.REPEAT)
+        if char in toxicity.SEPARATORS or not options:
+            yield from readings(rest, state, text, score + toxicity.DROP)
+
+    for word in ["1d1ot", "i.d.i0t", "t0a5t", "tt!!lt", "7e$7", "1|1|1", "*d*ot", "i-d-e-a", "??x"]:
+        assert model.restore(word) == max(readings(word))[1]
+
+
 def test_connected_classes(spark):
     rng = random.Random(2)
     links = [(i, i + 1) for i in range(0, 60)] + [(100, 200 + i) for i in range(50)] + [(rng.randrange(300, 400), rng.randrange(300, 400)) for _ in range(60)]
