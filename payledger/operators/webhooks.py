@@ -209,7 +209,8 @@ def notification_verify(matched: DataFrame, settings: DataFrame, payments: DataF
         *[c for c in keyed.columns if c.startswith("_k_")]
     )
     open_ = F.col("reason").isNull()
-    wanted = restrict_to(payments, signed.where(open_), [("tenant_id", "tenant_id"), ("payment_id", "payment_id")])
+    # Payments are cut down to the matched items, so that signatures are computed once.
+    wanted = restrict_to(payments, matched.where(F.col("reason").isNull()), [("tenant_id", "tenant_id"), ("payment_id", "payment_id")])
     pay = wanted.select(F.col("tenant_id").alias("_p_tenant"), F.col("payment_id").alias("_p_payment"),
                           F.col("payment_method_id").alias("_p_method"), F.lit(True).alias("_p_found"))
     probe = signed.withColumn("_key", join_key("payment_id", open_, "seq", "item_index"))
@@ -220,15 +221,16 @@ def notification_verify(matched: DataFrame, settings: DataFrame, payments: DataF
 
 
 def verified_items(webhooks: DataFrame, responses: DataFrame, settings: DataFrame, payments: DataFrame,
-                   items: str = "first", parsed: DataFrame | None = None) -> DataFrame:
+                   items: str = "first", write=None) -> DataFrame:
     """Parse, match and verify: every item with its final reason.
 
-    ``parsed`` may pass items already parsed (and stored) by the caller, so
-    that the bodies are parsed once although the batch is read twice (for its
-    keys and for its rows).
+    Each step reads the one before twice, for its keys and for its rows.  With
+    ``write(rows, name)``, which stores rows and reads them back, every body is
+    parsed once and the ledger is read once.
     """
-    rows = parsed if parsed is not None else parse_items(webhooks, items)
-    return notification_verify(notification_match(rows, responses), settings, payments)
+    write = write or (lambda rows, name: rows)
+    matched = notification_match(write(parse_items(webhooks, items), "parsed"), responses)
+    return notification_verify(write(matched, "matched"), settings, payments)
 
 
 def outcome(reason: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from payledger import schemas
 from payledger import streaming as S
-from payledger.operators import account_links, activity, field_history, monthly_close, overreturns, probable_matches
+from payledger.operators import account_links, activity, bursts, field_history, monthly_close, overreturns, probable_matches
 from payledger.operators import amounts as A
 from payledger.operators import commands as C
 from payledger.operators import conformance as K
@@ -35,7 +35,7 @@ from payledger.operators import webhooks as W
 from payledger.operators.common import restrict_to
 from payledger.plans.sinks import RunOutputs
 from payledger.session import run_dir
-from payledger.sources import AppendTarget, TableSource, scan_with_flags
+from payledger.sources import AppendTarget, LedgerByTransaction, TableSource, scan_with_flags
 from payledger.streaming import waiting
 
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
@@ -448,7 +448,8 @@ def notification_match(spark: SparkSession, root: str) -> DataFrame:
 def notification_verify(spark: SparkSession, root: str) -> DataFrame:
     """Signature and payment checks of matched items."""
     src = _src(spark, root)
-    verified = W.verified_items(src.webhooks, src.responses, src.tenant_settings, src.payments)
+    out = RunOutputs(spark, "notification_verify")
+    verified = W.verified_items(src.webhooks, src.responses, src.tenant_settings, src.payments, write=out.write)
     return verified.select("seq", "item_index", "tenant_id", "payment_id", "payment_method_id", "reason")
 
 
@@ -461,9 +462,7 @@ def _stored_log(rows: DataFrame) -> DataFrame:
 def _settle(spark: SparkSession, root: str, job: str, items: str, appended: AppendTarget | None) -> DataFrame:
     src = _src(spark, root, appended)
     out = RunOutputs(spark, job)
-    parsed = out.write(W.parse_items(src.webhooks, items), "parsed")
-    verified = out.write(W.verified_items(None, src.responses, src.tenant_settings, src.payments, parsed=parsed),
-                         "items")
+    verified = out.write(W.verified_items(src.webhooks, src.responses, src.tenant_settings, src.payments, items, out.write), "items")
     out.write(W.reject_rows(verified), "rejects")
     record_id = W.all_items_record_id() if items == "all" else None
     rows = _append(out, W.log_rows(verified.where(F.col("reason").isNull()), src.currencies, record_id),
@@ -519,7 +518,8 @@ def webhook_reject_replay(spark: SparkSession, root: str, appended: AppendTarget
 def webhook_reject_summary(spark: SparkSession, root: str) -> DataFrame:
     """Items and webhooks per matched tenant, arrival day and outcome."""
     src = _src(spark, root)
-    return W.reject_summary(W.verified_items(src.webhooks, src.responses, src.tenant_settings, src.payments))
+    write = RunOutputs(spark, "webhook_reject_summary").write
+    return W.reject_summary(W.verified_items(src.webhooks, src.responses, src.tenant_settings, src.payments, write=write))
 
 
 def redelivered_webhooks(spark: SparkSession, root: str) -> DataFrame:
@@ -561,8 +561,8 @@ def pending_transaction_causes(spark: SparkSession, root: str) -> DataFrame:
     """Why each transaction is still pending after the log and the new webhooks."""
     src = _src(spark, root)
     out = RunOutputs(spark, "pending_transaction_causes")
-    parsed = out.write(_feed_items(src), "parsed")
-    items = out.write(W.verified_items(None, src.responses, src.tenant_settings, src.payments, parsed=parsed), "items")
+    matched = out.write(W.notification_match(out.write(_feed_items(src), "parsed"), src.responses), "matched")
+    items = out.write(W.notification_verify(matched, src.tenant_settings, src.payments), "items")
     new = W.log_rows(items.where(F.col("reason").isNull() & ~F.col("archived")), src.currencies)
     settled = L.status_apply(src.responses, src.notifications.unionByName(_stored_log(new)))
     return G.pending_causes(settled, items, src.notifications)
@@ -641,8 +641,7 @@ def ledger_rollforward(spark: SparkSession, root: str, appended: AppendTarget |
     _append(out, _unstored(M.accepted_method_rows(calls), src.payment_methods, "payment_method_id"), "payment_methods", target)
 
     ledger = stored.unionByName(new)
-    parsed = out.write(W.parse_items(src.webhooks), "parsed")
-    items = out.write(W.verified_items(None, ledger, src.tenant_settings, src.payments, parsed=parsed), "items")
+    items = out.write(W.verified_items(src.webhooks, ledger, src.tenant_settings, src.payments, write=out.write), "items")
     out.write(W.reject_rows(items), "rejects")
     accepted = W.log_rows(items.where(F.col("reason").isNull()), src.currencies)
     log = _append(out, _unstored(accepted, src.notifications, "payment_transaction_id"), "notifications", target)
@@ -660,14 +659,19 @@ all_log AS ({G.ALL_LOG_SQL.replace("JOIN responses r", "JOIN all_rows r")})
 
 # ---------------------------------------------------------------- streams
 
-def _stream_run(spark: SparkSession, job: str) -> S.StreamRun:
+def _stream_run(spark: SparkSession, job: str, ledger: DataFrame | None = None) -> S.StreamRun:
+    """A fresh run; ``ledger`` is stored by transaction for its webhooks."""
     base = run_dir(spark, job)
-    return S.StreamRun(out=f"{base}/out", checkpoint=f"{base}/checkpoint")
+    if ledger is None:
+        return S.StreamRun(f"{base}/out", f"{base}/checkpoint")
+    stored = LedgerByTransaction(f"{base}/ledger")
+    stored.store(ledger)
+    return S.StreamRun(f"{base}/out", f"{base}/checkpoint", stored)
 
 
 def stream_notifications(spark: SparkSession, root: str) -> DataFrame:
     """The webhook feed as a stream, run until all input is consumed."""
-    run = _stream_run(spark, "stream_notifications")
+    run = _stream_run(spark, "stream_notifications", _src(spark, root).responses)
     S.stream_notifications(spark, root, run)
     return S.jobs.read_log(spark, run)
 
@@ -736,6 +740,11 @@ def active_accounts_rolling(spark: SparkSession, root: str) -> DataFrame:
     return activity.rolling_activity(summaries)
 
 
+def failure_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Bursts of failed payments per account, found in the stored log."""
+    return bursts.failure_bursts(bursts.failures(_src(spark, root).notifications))
+
+
 def overreturned_payments(spark: SparkSession, root: str) -> DataFrame:
     """Payments that gave back more than was paid, and how it came to that."""
     src = _src(spark, root)

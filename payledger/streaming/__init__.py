@@ -2,6 +2,7 @@
 
 from payledger.streaming.jobs import (
     StreamRun,
+    stream_failure_bursts,
     stream_notifications,
     stream_payment_status,
     stream_reject_counts,
@@ -11,6 +12,7 @@ from payledger.streaming.waiting import stream_pending_alerts, stream_waiting_we
 
 __all__ = [
     "StreamRun",
+    "stream_failure_bursts",
     "stream_notifications",
     "stream_payment_status",
     "stream_pending_alerts",

@@ -21,19 +21,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payledger.functions.columns import is_settling, settled_status
+from payledger.operators import bursts as B
 from payledger.operators import methods as M
 from payledger.operators import webhooks as W
-from payledger.sources import TableSource
+from payledger.operators.common import restrict_to
+from payledger.sources import LedgerByTransaction, TableSource
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass
 class StreamRun:
-    """Where one streaming job keeps its outputs and its checkpoint."""
+    """Where one streaming job keeps its outputs and its checkpoint.
+
+    Webhooks are matched with ``ledger``, if given, instead of the whole table.
+    """
 
     out: str
     checkpoint: str
+    ledger: LedgerByTransaction | None = None
 
     def batch_path(self, name: str, batch_id: int | str) -> str:
         return f"{self.out}/{name}/batch_id={batch_id}"
@@ -41,6 +47,11 @@ class StreamRun:
     def output(self, name: str) -> str:
         return f"{self.out}/{name}"
 
+    def write(self, rows: DataFrame, name: str, batch_id: int | str) -> DataFrame:
+        """Store a micro-batch's rows in place of an earlier attempt's, and read them back."""
+        rows.write.mode("overwrite").parquet(self.batch_path(name, batch_id))
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.batch_path(name, batch_id))
+
 
 def use_rocksdb(spark: SparkSession) -> None:
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or \
@@ -63,6 +74,18 @@ def _run(query, wait: bool):
 
 # ------------------------------------------------------------ webhook feed
 
+def batch_items(spark: SparkSession, batch: DataFrame, batch_id: int, src: TableSource, run: StreamRun, items: str = "first") -> DataFrame:
+    """The items of a micro-batch with their final reasons.
+
+    With a ledger stored by transaction only the parts that the items name are
+    read, so a micro-batch costs what it holds, not what the ledger does.
+    """
+    parsed = run.write(W.parse_items(batch, items), "parsed", batch_id)
+    ledger = run.ledger.rows_named(spark, parsed, "merchant_reference") if run.ledger else src.responses
+    matched = run.write(W.notification_match(parsed, ledger), "matched", batch_id)
+    return W.notification_verify(matched, src.tenant_settings, src.payments)
+
+
 def settle_webhook_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables_root: str,
                          run: StreamRun, items: str = "first", hold_early: bool = False) -> None:
     """One micro-batch of the webhook feed: items with final reasons, then
@@ -72,15 +95,7 @@ def settle_webhook_batch(spark: SparkSession, batch: DataFrame, batch_id: int, t
     :func:`payledger.streaming.stream_waiting_webhooks` settles them.
     """
     src = TableSource(spark, tables_root)
-    # Bodies are parsed once: the parsed batch is stored and read back for
-    # both its keys and its rows; the classified items feed two outputs.
-    parsed_path = run.batch_path("parsed", batch_id)
-    W.parse_items(batch, items).write.mode("overwrite").parquet(parsed_path)
-    parsed = spark.read.parquet(parsed_path)
-    verified = W.verified_items(None, src.responses, src.tenant_settings, src.payments, parsed=parsed)
-    item_path = run.batch_path("items", batch_id)
-    verified.write.mode("overwrite").parquet(item_path)
-    verified = spark.read.parquet(item_path)
+    verified = run.write(batch_items(spark, batch, batch_id, src, run, items), "items", batch_id)
     record_id = W.all_items_record_id() if items == "all" else None
     log = W.log_rows(verified.where(F.col("reason").isNull()), src.currencies, record_id)
     log.write.mode("overwrite").parquet(run.batch_path("log", batch_id))
@@ -107,20 +122,14 @@ def count_rejects_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ta
                         run: StreamRun) -> None:
     """One micro-batch of the reject monitor.
 
-    The batch's counts per (tenant, outcome) are written under its batch id;
-    the running totals after this batch are the earlier batches' counts plus
-    these, also written under its batch id.  Both are tiny: one row per tenant
-    and outcome.
+    The running totals per (tenant, outcome) are those of the batch before plus
+    this batch's counts, so a batch costs the same however old the feed is.
     """
-    src = TableSource(spark, tables_root)
-    verified = W.verified_items(batch, src.responses, src.tenant_settings, src.payments)
-    counts = verified.groupBy("tenant_id", W.outcome(F.col("reason")).alias("outcome")).agg(
-        F.count(F.lit(1)).alias("items")
-    )
-    counts.write.mode("overwrite").parquet(run.batch_path("counts", batch_id))
-    everything = spark.read.parquet(run.output("counts")).where(F.col("batch_id") <= batch_id)
-    totals = everything.groupBy("tenant_id", "outcome").agg(F.sum("items").cast("long").alias("items"))
-    totals.write.mode("overwrite").parquet(run.batch_path("totals", batch_id))
+    verified = batch_items(spark, batch, batch_id, TableSource(spark, tables_root), run)
+    totals = verified.select("tenant_id", W.outcome(F.col("reason")).alias("outcome"), F.lit(1).cast("long").alias("items"))
+    if batch_id > 0:
+        totals = totals.unionByName(spark.read.schema(totals.schema).parquet(run.batch_path("totals", batch_id - 1)))
+    run.write(totals.groupBy("tenant_id", "outcome").agg(F.sum("items").alias("items")), "totals", batch_id)
 
 
 def stream_reject_counts(spark: SparkSession, tables_root: str, run: StreamRun,
@@ -131,10 +140,9 @@ def stream_reject_counts(spark: SparkSession, tables_root: str, run: StreamRun,
 
 
 def read_reject_counts(spark: SparkSession, run: StreamRun) -> DataFrame:
-    """Final counts: the sum of every committed batch's counts."""
-    return spark.read.parquet(run.output("counts")).groupBy("tenant_id", "outcome").agg(
-        F.sum("items").cast("long").alias("items")
-    )
+    """Counts after the latest batch."""
+    totals = spark.read.parquet(run.output("totals"))
+    return totals.where(F.col("batch_id") == totals.agg(F.max("batch_id")).scalar()).drop("batch_id")
 
 
 # ------------------------------------------------------- notification log
@@ -198,6 +206,31 @@ def read_latest(spark: SparkSession, run: StreamRun, key: list[str]) -> DataFram
     ).select(*key, *[F.col(f"_w.{c}").alias(c) for c in payload])
 
 
+def burst_batch(spark: SparkSession, batch: DataFrame, batch_id: int, run: StreamRun) -> None:
+    """One micro-batch of the burst monitor: the bursts of every account it touches.
+
+    A failure may come late, fall between two bursts and join them, so an
+    account's bursts are found again from all its failures.
+    """
+    new = run.write(B.failures(batch), "failures", batch_id)
+    stored = spark.read.parquet(run.output("failures")).where(F.col("batch_id") <= batch_id)
+    run.write(B.failure_bursts(restrict_to(stored, new, [(c, c) for c in B.ACCOUNT])), "bursts", batch_id)
+
+
+def stream_failure_bursts(spark: SparkSession, tables_root: str, run: StreamRun,
+                          max_files_per_trigger: int | None = None, available_now: bool = True, wait: bool = True):
+    """Bursts of failed payments while the notification log grows."""
+    log = TableSource(spark, tables_root).stream("notifications", max_files_per_trigger)
+    writer = log.writeStream.foreachBatch(lambda df, bid: burst_batch(spark, df, bid, run))
+    return _run(_start(writer, run, "failure_bursts", available_now), wait)
+
+
+def read_bursts(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """Each account's bursts as the last batch that touched it left them."""
+    last = spark.read.parquet(run.output("failures")).groupBy(*B.ACCOUNT).agg(F.max("batch_id").alias("batch_id"))
+    return spark.read.parquet(run.output("bursts")).join(last, [*B.ACCOUNT, "batch_id"], "left_semi").drop("batch_id")
+
+
 # DuckDB statements over the stored tables that state the final state each
 # stateful stream reaches once all input is consumed.
 STREAM_PAYMENT_STATUS_SQL = """

@@ -14,7 +14,7 @@ from decimal import Decimal
 import pytest
 
 from payledger.functions.columns import json_bag
-from payledger.operators import account_links, activity, field_history, monthly_close, overreturns, probable_matches
+from payledger.operators import account_links, activity, bursts, field_history, monthly_close, overreturns, probable_matches
 from payledger.operators import webhooks as W
 from payledger.plans import queries as Q
 from payledger.plans.sinks import RunOutputs
@@ -24,6 +24,7 @@ from tests.compare import assert_same, duck_for, spark_rows
 
 STATEMENTS = {
     "linked_accounts": account_links.LINKED_ACCOUNTS_SQL,
+    "failure_bursts": bursts.FAILURE_BURSTS_SQL,
     "overreturned_payments": overreturns.OVERRETURNED_PAYMENTS_SQL,
     "ledger_monthly_close": monthly_close.MONTHLY_CLOSE_SQL,
     "webhook_field_history": field_history.FIELD_HISTORY_SQL,

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from payledger import streaming
+from payledger.operators import bursts
 from payledger.sources import TableSource
 from payledger.streaming import waiting
 from tests.compare import assert_same, duck_for, spark_rows
@@ -63,3 +64,14 @@ def test_pending_alerts_in_pieces(spark, sf01, pieces, tmp_path):
     found = waiting.read_alerts(spark, run)
     assert_same(found, duck_for(sf01), waiting.STREAM_PENDING_ALERTS_SQL)
     assert not early - spark_rows(found)
+
+
+def test_bursts_while_the_log_grows(spark, sf01, tmp_path):
+    """Rows come in the order of their ids, so some hours after their time."""
+    log = TableSource(spark, sf01).notifications
+    cuts = log.approxQuantile("record_id", [0.0, 0.4, 0.7], 0.0)
+    run = streaming.StreamRun(f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    for start, end in zip(cuts, [*cuts[1:], 2.0**62]):
+        log.where((F.col("record_id") >= start) & (F.col("record_id") < end)).coalesce(1).write.mode("append").parquet(f"{tmp_path}/notifications.parquet")
+        streaming.stream_failure_bursts(spark, str(tmp_path), run)
+    assert_same(streaming.jobs.read_bursts(spark, run), duck_for(sf01), bursts.FAILURE_BURSTS_SQL)
