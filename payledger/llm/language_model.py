@@ -196,7 +196,8 @@ def count_filter(train: DataFrame, words: DataFrame) -> tuple[DataFrame, int]:
 
     dealt = "segment long, grams binary, counts binary"
     grams = train.select("text").mapInArrow(pairs, dealt).unionByName(words.select("word", "n").mapInArrow(singles, dealt))
-    return written(grams.groupBy("segment").applyInArrow(filtered, "segment long, size long, bits binary"), "count-filter"), segments
+    # A task builds about one segment, however few partitions shuffles have by default.
+    return written(grams.repartition(segments, "segment").groupBy("segment").applyInArrow(filtered, "segment long, size long, bits binary"), "count-filter"), segments
 
 
 def filter_groups(table: DataFrame, segments: int) -> np.ndarray:

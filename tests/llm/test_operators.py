@@ -13,13 +13,16 @@ import re
 import zlib
 from collections import Counter
 
+import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from payledger.llm import (
     exact_dedup, language_model, lexicon, mixing, near_dedup, passages, quality, sentence_pieces, shared, token_files, toxicity, vector_links,
 )
+from tests.compare import assert_same
 
 DOCS = "doc_id long, text string, lang string, source string, keep_id string"
 WORDS = ["Time", "flies", "like", "an", "arrow;", "Früchte", "mögen", "Bananen", "1999", "été", "and", "the", "a", "of", "▁x"]
@@ -86,6 +89,12 @@ def test_exact_copies(docs, rows, empty):
     assert repeated.where("doc_id = 5").distinct().count() == 1
 
 
+def test_exact_copies_equal_their_statement(docs, rows):
+    con = duckdb.connect()
+    con.register("documents", pa.table({"doc_id": [r[0] for r in rows], "text": [r[1] for r in rows]}))
+    assert_same(exact_dedup.exact_copies(docs), con, exact_dedup.EXACT_COPIES_SQL)
+
+
 @pytest.mark.parametrize("without", [exact_dedup.without_exact_copies, near_dedup.without_near_copies])
 def test_copies_are_dropped_by_row(spark, without):
     a, b, c, d = (" ".join(f"{x}{i}" for i in range(30)) for x in "abcd")
