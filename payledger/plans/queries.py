@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from payledger import schemas
 from payledger import streaming as S
-from payledger.operators import account_links, activity, bursts, field_history, monthly_close, overreturns, probable_matches
+from payledger.operators import account_links, activity, bursts, column_rules, field_history, monthly_close, overreturns, probable_matches
 from payledger.operators import amounts as A
 from payledger.operators import commands as C
 from payledger.operators import conformance as K
@@ -726,6 +726,23 @@ def stream_pending_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reports
 
+def ledger_rule_discovery(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of the ledger that determine another in nearly all rows.
+
+    The rows that break a rule are written with it, as ``breaking``.
+    """
+    ledger = _src(spark, root).responses
+    out = RunOutputs(spark, "ledger_rule_discovery")
+    codes = out.write(column_rules.coded(ledger, "record_id"), "codes")
+    rules = column_rules.column_rules(codes)
+    named = [(i, ",".join(sorted(ledger.columns[c] for c in left)), ledger.columns[right], n) for i, ((left, right), n) in enumerate(rules.items())]
+    found = spark.createDataFrame(named, "rule int, determinant string, dependent string, breaking_rows long")
+    if rules:
+        breaking = column_rules.rows_that_break(codes, list(rules)).withColumnRenamed("key", "record_id")
+        out.write(breaking.join(found, "rule").select("record_id", "determinant", "dependent"), "breaking")
+    return found.drop("rule")
+
+
 def linked_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Accounts tied together by shared payment methods or recurring tokens."""
     src = _src(spark, root)

@@ -54,13 +54,20 @@ def with_clock(spark: SparkSession, run: StreamRun, rows: DataFrame, time: str,
     return rows.unionByName(clock, allowMissingColumns=True).withColumn(event, instant(time)).withWatermark(event, lateness)
 
 
+def fed(spark: SparkSession, run: StreamRun, name: str, schema) -> DataFrame:
+    """An output of the webhook feed of ``run`` as a stream, also before its first batch."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(run.output(name))
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    return spark.readStream.schema(schema).parquet(run.output(name)).drop("batch_id")
+
+
 # ---------------------------------------------------------- early webhooks
 
 def early_items(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Items that the webhook feed of ``run`` held back, as a stream."""
     parsed = W.parse_items(spark.createDataFrame([], schemas.WEBHOOKS)).schema
-    items = spark.readStream.schema(parsed.add("batch_id", "string")).parquet(run.output("items"))
-    return items.where(F.col("reason") == W.UNKNOWN_REFERENCE).drop("batch_id").withColumn("reason", null_of("string"))
+    items = fed(spark, run, "items", parsed.add("batch_id", "string"))
+    return items.where(F.col("reason") == W.UNKNOWN_REFERENCE).withColumn("reason", null_of("string"))
 
 
 def settle_waited_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables_root: str, run: StreamRun) -> None:
@@ -70,9 +77,7 @@ def settle_waited_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ta
     waiting time; the earliest counts.  The ledger is read for the transactions
     of the batch and the time they span only.
     """
-    pairs_path = run.batch_path("waited_pairs", batch_id)
-    batch.where(F.col("seq").isNotNull()).drop("_received", "_created").write.mode("overwrite").parquet(pairs_path)
-    pairs = spark.read.parquet(pairs_path)
+    pairs = run.write(batch.where(F.col("seq").isNotNull()).drop("_received", "_created"), "waited_pairs", batch_id)
     start, end = pairs.agg(F.min("received_at"), F.max("ledger_created")).first()
     src = TableSource(spark, tables_root)
     near = src.responses.where(F.col("created_date").between(start, end)) if end else src.responses.limit(0)
@@ -89,10 +94,9 @@ def settle_waited_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ta
         F.when(one, F.expr("timestampdiff(SECOND, received_at, ledger_created)")).alias("waited_seconds"),
         F.when(expired, F.lit(W.UNKNOWN_REFERENCE)).when(~one, F.lit(W.AMBIGUOUS_REFERENCE)).alias("reason"),
     )
-    W.notification_verify(items, src.tenant_settings, src.payments).write.mode("overwrite").parquet(run.batch_path("waited", batch_id))
-    waited = spark.read.parquet(run.batch_path("waited", batch_id))
-    W.log_rows(waited.where(F.col("reason").isNull()), src.currencies).write.mode("overwrite").parquet(run.batch_path("log", f"waited-{batch_id}"))
-    W.reject_rows(waited).write.mode("overwrite").parquet(run.batch_path("rejects", f"waited-{batch_id}"))
+    waited = run.write(W.notification_verify(items, src.tenant_settings, src.payments), "waited", batch_id)
+    run.write(W.log_rows(waited.where(F.col("reason").isNull()), src.currencies), "log", f"waited-{batch_id}")
+    run.write(W.reject_rows(waited), "rejects", f"waited-{batch_id}")
 
 
 def stream_waiting_webhooks(spark: SparkSession, tables_root: str, run: StreamRun, max_wait: dt.timedelta = MAX_WAIT,
@@ -145,9 +149,9 @@ def stream_pending_alerts(spark: SparkSession, tables_root: str, run: StreamRun,
     pending = src.stream("responses", max_files_per_trigger).where(F.col("transaction_status") == "PENDING").select(*alerted)
     pending = with_clock(spark, run, pending, "created_date", "_created", lateness, L.TRANSACTION_KEY)
     key = [F.col(c).alias(f"_{c}") for c in L.TRANSACTION_KEY]
-    fed = spark.readStream.schema("tenant_id string, payment_id string, payment_transaction_id string, created_date timestamp_ntz, batch_id string").parquet(run.output("log"))
+    new = fed(spark, run, "log", "tenant_id string, payment_id string, payment_transaction_id string, created_date timestamp_ntz, batch_id string")
     log = src.stream("notifications", max_files_per_trigger).select(*key, F.col("created_date").alias("answered_at")).unionByName(
-        fed.select(*key, F.col("created_date").alias("answered_at")))
+        new.select(*key, F.col("created_date").alias("answered_at")))
     log = with_clock(spark, run, log, "answered_at", "_answered", lateness, [f"_{c}" for c in L.TRANSACTION_KEY])
     answers = (F.col("_answered") >= F.col("_created")) & (F.col("_answered") <= F.col("_created") + F.lit(max_age))
     for c in L.TRANSACTION_KEY:
@@ -156,7 +160,7 @@ def stream_pending_alerts(spark: SparkSession, tables_root: str, run: StreamRun,
     def alert(batch: DataFrame, batch_id: int) -> None:
         unanswered = batch.where(F.col("_answered").isNull() & F.col("record_id").isNotNull())
         alerts = unanswered.select(*alerted[:-1], (F.col("created_date") + F.lit(max_age)).alias("alert_at"))
-        alerts.write.mode("overwrite").parquet(run.batch_path("alerts", batch_id))
+        run.write(alerts, "alerts", batch_id)
 
     writer = pending.join(log, answers, "leftOuter").writeStream.foreachBatch(alert)
     return _run(_start(writer, run, "pending_alerts", available_now), wait)

@@ -10,11 +10,12 @@ import os
 import random
 from collections import Counter, defaultdict
 from decimal import Decimal
+from itertools import combinations
 
 import pytest
 
 from payledger.functions.columns import json_bag
-from payledger.operators import account_links, activity, bursts, field_history, monthly_close, overreturns, probable_matches
+from payledger.operators import account_links, activity, bursts, column_rules, field_history, monthly_close, overreturns, probable_matches
 from payledger.operators import webhooks as W
 from payledger.plans import queries as Q
 from payledger.plans.sinks import RunOutputs
@@ -79,6 +80,41 @@ def test_links_carry_on(spark, seed):
     assert {(r.tenant_id, r.account_id): (r.group_id, r.accounts) for r in found.collect()} == {n: (g, sizes[n[0], g]) for n, g in group.items()}
 
 
+@pytest.mark.parametrize("pilot", [1, 8])
+def test_column_rules_equal_counting_every_pair(spark, monkeypatch, pilot):
+    """A made-up table with rules that hold, that nearly hold, and that only hold for two columns."""
+    rng = random.Random(3)
+    rows = []
+    for i in range(400):
+        a, b = rng.randrange(6), rng.choice([None, "x", "y"])
+        rows.append((i, a, b, a % 3 if rng.random() > 0.01 else 9, f"{a}{b}" if i % 80 else "odd", "same" if i % 100 else "rare", rng.random(), a * 2))
+    columns = ["id", "a", "b", "third", "both", "fixed", "noise", "double"]
+    table = spark.createDataFrame(rows, "id long, a int, b string, third int, both string, fixed string, noise double, double int").repartition(3)
+    monkeypatch.setattr(column_rules, "PILOT", pilot)
+
+    def groups(left):
+        found = defaultdict(list)
+        for r in rows:
+            found[tuple(r[c] for c in left)].append(r)
+        return found.values()
+
+    def breaking(left, right):
+        return sum(len(g) - max(Counter(r[right] for r in g).values()) for g in groups(left))
+
+    expected, n = {}, len(rows)
+    for left in [*((c,) for c in range(8)), *combinations(range(8), 2)]:
+        if sum(len(g) for g in groups(left) if len(g) > 1) < n / 10:
+            continue
+        for right in set(range(8)) - set(left):
+            if max(Counter(r[right] for r in rows).values()) < 0.98 * n and breaking(left, right) <= 0.02 * n and not any(((c,), right) in expected for c in left):
+                expected[left, right] = breaking(left, right)
+    codes = column_rules.coded(table, "id")
+    found = column_rules.column_rules(codes)
+    assert found == expected and ((1, 2), 4) in found and ((1,), 3) in found, (columns, found)
+    broken = Counter(r["rule"] for r in column_rules.rows_that_break(codes, list(found)).collect())
+    assert {rule: broken[i] for i, rule in enumerate(found)} == expected
+
+
 def signature(key: str, *fields) -> str:
     text = ":".join("" if f is None else str(f) for f in fields)
     return base64.b64encode(hmac.new(bytes.fromhex(key), text.encode(), hashlib.sha256).digest()).decode()
