@@ -290,6 +290,30 @@ def test_language_model(docs, rows, empty, monkeypatch):
     assert language_model.score_texts(docs, F.lit(False)).where("n_known > 0").count() == 0
 
 
+def test_pair_scores_equal_counted_pairs(docs, rows):
+    """The filter gives counts rounded down to powers of two, save for rare false finds."""
+    def words(body):
+        return [*(body or "").encode().lower().split(), None]
+
+    def rounded(n):
+        return 2 ** int(math.log2(n)) if n else 0
+
+    learnt = [words(r[1]) for r in rows if r[0] % 3]
+    single = Counter(w for own in learnt for w in own)
+    pair = Counter(p for own in learnt for p in zip([None, *own], own))
+    total, distinct, equal = sum(single.values()), len(single), 0
+    found = by_id(language_model.score_texts(docs, F.col("doc_id") % 3 != 0))
+    for doc_id, body, *_ in rows:
+        own, score = words(body), 0.0
+        for before, word in zip([None, *own], own):
+            together = rounded(pair[before, word])
+            alone = (rounded(single[word]) + 1) / (total + distinct + 1)
+            score += math.log10((together + language_model.PRIOR * alone) / (max(rounded(single[before]), together) + language_model.PRIOR))
+        equal += abs(found[doc_id].score - score) < 1e-6
+        assert found[doc_id].score == pytest.approx(score, abs=0.05 * len(own) + 0.2)
+    assert equal > 0.5 * len(rows)
+
+
 def test_scores_do_not_depend_on_how_much_of_the_filter_fits_a_worker(docs, monkeypatch):
     whole = by_id(language_model.score_texts(docs, F.col("doc_id") % 3 != 0))
     monkeypatch.setattr(language_model, "MOST_FILTER_BYTES", 1500)
@@ -328,6 +352,26 @@ def labelled(spark, bad):
     return spark.createDataFrame([*rows, (900, None, None, None, None), (901, "", None, None, None)], DOCS), labels
 
 
+def test_flat_trees_score_as_trees_walked_one_by_one():
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(500, 6))
+    y = ((x[:, 0] > 0.2) ^ (x[:, 3] > 0) | (x[:, 5] > 1.5)).astype(float)
+    model = quality.fit_trees(x[:400], y[:400])
+
+    def walked(row):
+        raw = model.base
+        for feature, threshold, leaf in zip(model.feature, model.threshold, model.leaf):
+            node = 0
+            while node < len(feature):
+                node = 2 * node + (2 if row[feature[node]] > threshold[node] else 1)
+            raw += leaf[node - len(feature)]
+        return 1 / (1 + math.exp(-raw))
+
+    scores = model.score(x)
+    assert scores == pytest.approx([walked(row) for row in x])
+    assert ((scores[400:] > 0.5) == (y[400:] > 0.5)).mean() > 0.9
+
+
 def test_quality_of_held_out_documents(spark, empty):
     docs, labels = labelled(spark, lambda t, rng: "!! ".join(t.upper().split()))
     model = quality.fit_quality(docs, labels, F.col("doc_id") < 300)
