@@ -301,7 +301,7 @@ def test_pair_scores_equal_counted_pairs(docs, rows):
     learnt = [words(r[1]) for r in rows if r[0] % 3]
     single = Counter(w for own in learnt for w in own)
     pair = Counter(p for own in learnt for p in zip([None, *own], own))
-    total, distinct, equal = sum(single.values()), len(single), 0
+    total, distinct, equal = sum(single.values()), len(single), []
     found = by_id(language_model.score_texts(docs, F.col("doc_id") % 3 != 0))
     for doc_id, body, *_ in rows:
         own, score = words(body), 0.0
@@ -309,9 +309,10 @@ def test_pair_scores_equal_counted_pairs(docs, rows):
             together = rounded(pair[before, word])
             alone = (rounded(single[word]) + 1) / (total + distinct + 1)
             score += math.log10((together + language_model.PRIOR * alone) / (max(rounded(single[before]), together) + language_model.PRIOR))
-        equal += abs(found[doc_id].score - score) < 1e-6
+        if len(own) < 5:  # longer texts have a false find more often
+            equal.append(abs(found[doc_id].score - score) < 1e-6)
         assert found[doc_id].score == pytest.approx(score, abs=0.05 * len(own) + 0.2)
-    assert equal > 0.5 * len(rows)
+    assert sum(equal) > 0.75 * len(equal) > 5
 
 
 def test_scores_do_not_depend_on_how_much_of_the_filter_fits_a_worker(docs, monkeypatch):
