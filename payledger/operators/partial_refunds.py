@@ -88,10 +88,15 @@ def screen_partial_refunds(refunds: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def ledger_with_batch(settled: DataFrame, screened: DataFrame) -> DataFrame:
-    """The settled ledger and the batch's accepted purchases and voids."""
+    """The settled ledger and the batch's accepted purchases and voids.
+
+    A void has no amount in the ledger.  What its command names was never
+    checked and may be more than the ledger can hold.
+    """
+    amount = F.when(F.col("transaction_type") == PURCHASE, F.col("amount"))
     new = screened.where(F.col("transaction_type").isin(PURCHASE, VOID) & F.col("reason").isNull()).select(
         *PAYMENT_KEY, F.col("requested_at").alias("created_date"), F.col("seq").alias("record_id"), "transaction_type",
-        F.lit("PENDING").alias("transaction_status"), F.col("amount").cast(schemas.LEDGER_AMOUNT).alias("amount"), null_of("string").alias("psp_reference"))
+        F.lit("PENDING").alias("transaction_status"), amount.cast(schemas.LEDGER_AMOUNT).alias("amount"), null_of("string").alias("psp_reference"))
     return settled.select(new.columns).unionByName(new)
 
 

@@ -52,6 +52,17 @@ def test_refunds_stop_at_the_purchase(spark):
     }
 
 
+def test_a_void_may_name_more_than_the_ledger_holds(spark):
+    settled = spark.createDataFrame([("t", "p", "x1", day(1, 1), 1, "PURCHASE", "PROCESSED", D(10), "EUR", "ref")], LEDGER)
+    screened = spark.createDataFrame([
+        (20, "t", "p", day(1, 2), "VOID", D(1000000), None), (21, "t", "q", day(1, 2), "PURCHASE", D(7), None), (22, "t", "r", day(1, 2), "PURCHASE", D(1000000), "AMOUNT_OUT_OF_RANGE"),
+    ], "seq long, tenant_id string, payment_id string, requested_at timestamp_ntz, transaction_type string, amount decimal(18,9), reason string")
+    ledger = partial_refunds.ledger_with_batch(settled, screened)
+    assert {(r.record_id, r.transaction_type, r.amount) for r in ledger.collect()} == {(1, "PURCHASE", D(10)), (20, "VOID", None), (21, "PURCHASE", D(7))}
+    refunds = spark.createDataFrame([(30, "t", "p", day(1, 3), D(5))], "seq long, tenant_id string, payment_id string, requested_at timestamp_ntz, amount decimal(18,9)")
+    assert [r.reason for r in partial_refunds.screen_partial_refunds(refunds, ledger).collect()] == ["VOIDED"]
+
+
 def test_confirmed_transactions_without_a_ledger_row(spark):
     replies = spark.createDataFrame([
         ("t", "lost", "CHARGE", "r1", None), ("t", "lost", "CHARGE", "r1", None), ("u", "lost", "REFUND", "r0", None),
