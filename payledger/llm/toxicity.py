@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -22,12 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payledger.llm.quality import labelled_sample
-from payledger.llm.shared import free_name, id_remainder, table
+from payledger.llm.shared import free_name, id_remainder, table, written
 from payledger.llm.words import batch_rows
 
-SAMPLE_ROWS = 16_000  # labelled documents that a model is fitted on, at most
 HELD_OUT, TOXIC = 2, 0.3
+PARTS_HELD = 500_000  # word parts that a task counts before it hands them on
 
 # Letters that a digit or sign may stand for.
 LOOKALIKES = {
@@ -35,6 +34,7 @@ LOOKALIKES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l", "*": "aeiou", "#": "aeiou",
 }
 SEPARATORS = ".-_*~·'"
+EVIDENCE = 5  # numbers that speak for or against a text
 SWAP, DROP, REPEAT = -0.7, -0.7, -0.4  # log cost of a swap, a separator, a repeated letter
 
 _EDGE = ".,;:?\"'()[]{}<>«»“”„…-_~·"
@@ -161,70 +161,129 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(evidence @ self.weights, -30, 30)))
 
 
-def fit_weights(x: np.ndarray, y: np.ndarray, passes: int = 30) -> np.ndarray:
-    """Logistic regression by Newton steps with a small penalty."""
-    w = np.zeros(x.shape[1])
+def labelled(rows: DataFrame, labels: DataFrame, train: Column | None = None) -> DataFrame:
+    """``rows`` with their toxic ``label``, 0 or 1, for all documents that have
+    one and that ``train``, a condition on ``doc_id``, admits.
+
+    Labels grow with the documents, so they aren't broadcast.
+    """
+    chosen = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
+    chosen = chosen.where(train) if train is not None else chosen
+    return rows.join(chosen.select("doc_id", F.col("toxic").cast("int").alias("label")).hint("merge"), "doc_id")
+
+
+def fit_weights(rows: DataFrame, passes: int = 30) -> np.ndarray:
+    """Logistic regression of ``label`` on ``evidence`` by Newton steps with a small penalty.
+
+    Rows are summed up where they lie: a step sends a small matrix per partition.
+    """
+    w = np.zeros(EVIDENCE)
     for _ in range(passes):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(w)), x.T @ (y - p) - 0.1 * w)
-    return w
+
+        def slopes(batches: Iterator[pa.RecordBatch], w: np.ndarray = w) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((EVIDENCE, EVIDENCE + 1))
+            for batch in batches:
+                x, y = batch.column("evidence").flatten().to_numpy().reshape(-1, EVIDENCE), batch.column("label").to_numpy()
+                p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+                total += np.column_stack([(x * (p * (1 - p))[:, None]).T @ x, x.T @ (y - p)])
+            yield pa.RecordBatch.from_arrays([pa.array([total.ravel().tolist()])], names=["sums"])
+
+        total = sum(np.array(r["sums"]) for r in rows.select("evidence", "label").mapInArrow(slopes, "sums array<double>").collect()) + np.zeros(EVIDENCE * (EVIDENCE + 1))
+        total = total.reshape(EVIDENCE, -1)
+        step = np.linalg.solve(total[:, :-1] + 0.1 * np.eye(EVIDENCE), total[:, -1] - 0.1 * w)
+        w = w + step
+        if abs(step).max() < 1e-9:
+            break
+    # The order of the sums shows in the last digits only.
+    return w.round(8)
 
 
 def _part_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of either label with each word part, and letter sequences of plain words."""
-    parts: dict[str, list[int]] = defaultdict(lambda: [0, 0])
+    """Documents of either label with each word part; the part "" is in all of them."""
+    known: dict[str, list[str]] = {}
+    counts = Counter(), Counter()
+
+    def counted() -> pa.RecordBatch:
+        parts = list(counts[0].keys() | counts[1].keys())
+        columns = [pa.array(parts, pa.string()), *(pa.array([c[x] for x in parts], pa.int64()) for c in counts)]
+        return pa.RecordBatch.from_arrays(columns, names=["part", "clean", "toxic"])
+
     for batch in batches:
         for text, label in batch_rows(batch, "text", "label"):
-            plain = {w for w in map(bare, set((text or "").split())) if _PLAIN.fullmatch(w)}
-            for part in {p for word in plain for p in word_parts(word)}:
-                parts[f"w{part}"][int(label)] += 1
-            letters = Counter(f"^{w}$"[i : i + k] for w in plain for k in (1, 2, 3) for i in range(len(w) + 3 - k))
-            for key, n in letters.items():
-                parts[f"c{key}"][int(label)] += n
-            parts["n"][int(label)] += 1
-    rows = list(parts.items())
-    yield pa.RecordBatch.from_arrays(
-        [pa.array([k for k, _ in rows], pa.string()), *(pa.array([v[i] for _, v in rows], pa.int64()) for i in (0, 1))], names=["part", "clean", "toxic"])
-
-
-def fit_toxicity(docs: DataFrame, labels: DataFrame, train: Column | None = None, rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Learn ``labels.toxic`` from at most ``rows`` labelled documents that
-    ``train``, a condition on ``doc_id``, admits.
+            found = {""}
+            for word in set((text or "").split()):
+                if (parts := known.get(word)) is None:
+                    plain = bare(word)
+                    parts = known[word] = word_parts(plain) if _PLAIN.fullmatch(plain) else []
+                found.update(parts)
+            counts[label].update(found)
+            if len(counts[0]) + len(counts[1]) > PARTS_HELD:
+                yield counted()
+                counts = Counter(), Counter()
+                known.clear()
+    yield counted()
+
+
+def _letter_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Letter sequences of whole words, each as often as documents have the word."""
+    letters: Counter[str] = Counter()
+    for batch in batches:
+        for part, n in batch_rows(batch, "part", "n"):
+            word = f"^{part}"
+            for k in (1, 2, 3):
+                for i in range(len(word) + 1 - k):
+                    letters[word[i : i + k]] += n
+    yield pa.RecordBatch.from_arrays([pa.array(list(letters), pa.string()), pa.array(list(letters.values()), pa.int64())], names=["letters", "n"])
+
+
+def find_markers(docs: DataFrame, labels: DataFrame, train: Column | None = None) -> ToxicityModel:
+    """A model that can't weigh its markers yet, from all labelled documents that ``train`` admits.
 
     A word part becomes a marker if documents with it are toxic so often that
-    chance won't explain it.  Without labels of both kinds nothing is toxic.
+    chance won't explain it.  Without labels of both kinds there are none.
     """
-    sample = labelled_sample(docs, labels, "toxic", rows, train)
-    counts = sample.mapInArrow(_part_counts, "part string, clean long, toxic long").groupBy("part").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).persist()
-    total = counts.where("part = 'n'").first()
+    texts = labelled(docs.select("doc_id", "text"), labels, train).select("text", "label")
+    counts = written(texts.mapInArrow(_part_counts, "part string, clean long, toxic long").groupBy("part").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")), "word-parts")
+    total = counts.where("part = ''").first()
     clean, toxic = (total["clean"], total["toxic"]) if total else (0, 0)
-    letters = {r["part"][1:]: r["n"] for r in counts.where("part LIKE 'c%'").select("part", (F.col("clean") + F.col("toxic")).alias("n")).collect()}
+    n, a = F.col("clean") + F.col("toxic"), F.col("toxic")
+    spelled = counts.where(F.col("part").endswith("$")).select("part", n.alias("n")).mapInArrow(_letter_counts, "letters string, n long")
+    letters = {r["letters"]: r["n"] for r in spelled.groupBy("letters").agg(F.sum("n").alias("n")).collect()}
     letters[""] = sum(n for k, n in letters.items() if len(k) == 1)
     model = ToxicityModel(CharacterModel(letters), {})
     if clean and toxic:
         share = toxic / (clean + toxic)
-        n, a = F.col("clean") + F.col("toxic"), F.col("toxic")
         rate = a / n
         # Twice the log likelihood ratio of the part's own share of toxic documents against the common one.
         ratio = 2 * (a * F.log(rate / share) + F.when(a < n, (n - a) * F.log((1 - rate) / (1 - share))).otherwise(0.0))
         odds = F.log((a + share) / (F.col("clean") + (1 - share))) - math.log(share / (1 - share))
-        chosen = counts.where(F.col("part").startswith("w") & (a > 0)).select("part", ratio.alias("ratio"), odds.alias("odds"), rate.alias("rate"))
+        chosen = counts.where((F.col("part") != "") & (a > 0)).select("part", ratio.alias("ratio"), odds.alias("odds"), rate.alias("rate"))
         chosen = chosen.where((F.col("ratio") > 15) & (F.col("rate") > 3 * share))
-        model.markers = {r["part"][1:]: r["odds"] for r in chosen.collect()}
+        model.markers = {r["part"]: r["odds"] for r in chosen.collect()}
+        model.weights[0] = math.log(share / (1 - share))
+    return model
 
-        def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found = [(i, *model.evidence(text)[1:], y) for i, text, y in batch_rows(batch, "doc_id", "text", "label")]
-                yield pa.RecordBatch.from_pylist([dict(zip(("doc_id", "a", "b", "c", "d", "y"), x)) for x in found], _MEASURED)
 
-        seen = sample.mapInArrow(measured, "doc_id long, a double, b double, c double, d double, y double").toArrow().sort_by([("doc_id", "ascending"), ("y", "ascending")])
-        x = np.column_stack([np.ones(seen.num_rows), *(seen[c].to_numpy() for c in "abcd")])
-        model.weights = fit_weights(x, seen["y"].to_numpy())
-    counts.unpersist()
-    return model
+def document_evidence(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``doc_id, evidence`` of every document, written once."""
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [model.evidence(text) for (text,) in batch_rows(batch, "text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.float64()))], names=["doc_id", "evidence"])
 
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("evidence", T.ArrayType(T.DoubleType()))])
+    return written(docs.select("doc_id", "text").mapInArrow(measured, schema), "toxicity-evidence")
 
-_MEASURED = pa.schema([("doc_id", pa.int64()), *((c, pa.float64()) for c in "abcdy")])
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, train: Column | None = None) -> ToxicityModel:
+    """Learn ``labels.toxic`` from all labelled documents that ``train``, a
+    condition on ``doc_id``, admits.  Without labels of both kinds nothing is toxic."""
+    model = find_markers(docs, labels, train)
+    if model.markers:
+        known = labels.select("doc_id").where(train) if train is not None else labels.select("doc_id")
+        model.weights = fit_weights(labelled(document_evidence(docs.join(known, "doc_id", "left_semi"), model), labels, train))
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
@@ -234,7 +293,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicit
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = np.array([model.evidence(text) for (text,) in batch_rows(batch, "text")]).reshape(-1, 5)
+            x = np.array([model.evidence(text) for (text,) in batch_rows(batch, "text")]).reshape(-1, EVIDENCE)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.score(x))], names=[*batch.schema.names, column])
 
     return docs.mapInArrow(scored, schema)
@@ -250,5 +309,16 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of all documents, learnt from three quarters of the labels."""
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     held_out = id_remainder(F.col("doc_id"), 4) == HELD_OUT
-    scores = score_toxicity(docs.select("doc_id", "text"), fit_toxicity(docs, labels, ~held_out))
-    return scores.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"))
+    model = find_markers(docs, labels, ~held_out)
+    # Texts are searched once, for learning and for scoring.
+    evidence = document_evidence(docs, model)
+    if model.markers:
+        model.weights = fit_weights(labelled(evidence, labels, ~held_out))
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = batch.column("evidence").flatten().to_numpy().reshape(-1, EVIDENCE)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.score(x))], names=["doc_id", "score"])
+
+    scores = evidence.mapInArrow(scored, "doc_id long, score double")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))

@@ -400,6 +400,17 @@ def test_disguised_insults_of_held_out_documents(spark, empty):
     assert toxicity.without_toxic(empty, labels.limit(0)).count() == 0
 
 
+def test_every_labelled_document_teaches_toxicity(spark, monkeypatch):
+    """Made-up texts, more than a small sample holds; one insult is in a few of them only."""
+    monkeypatch.setattr(toxicity, "PARTS_HELD", 50)
+    texts = spark.range(20_000).selectExpr("id AS doc_id", "CASE WHEN id % 2000 = 7 THEN 'you blorgface' WHEN id % 20 = 1 THEN 'you snarkwit' ELSE 'a fine day' END AS text")
+    labels = texts.selectExpr("doc_id", "CAST(text LIKE 'you%' AS INT) AS toxic")
+    model = toxicity.find_markers(texts, labels)
+    share = 1010 / 20_000
+    assert model.letters.counts["^b"] == 10 and model.letters.counts["^f"] == 18_990
+    assert abs(model.markers["blorgface$"] - math.log((10 + share) / (1 - share) / (share / (1 - share)))) < 1e-9
+
+
 def test_restored_words_are_the_best_of_all_readings():
     letters = Counter(f"^{w}$"[i : i + k] for w in ["idiot", "idea", "toast", "test", "tilt"] for k in (1, 2, 3) for i in range(len(w) + 3 - k))
     letters[""] = sum(n for key, n in letters.items() if len(key) == 1)
