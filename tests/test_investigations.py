@@ -115,6 +115,23 @@ def test_column_rules_equal_counting_every_pair(spark, monkeypatch, pilot):
     assert {rule: broken[i] for i, rule in enumerate(found)} == expected
 
 
+@pytest.mark.parametrize("part_rows", [40, 1000])
+def test_parts_bound_what_breaks_a_rule(spark, monkeypatch, part_rows):
+    """Made-up rows whose groups lie across parts; one value is in half of them."""
+    monkeypatch.setattr(column_rules, "PART_ROWS", part_rows)
+    rng = random.Random(4)
+    rows = [(i, rng.choice([0, rng.randrange(60)]), rng.randrange(4), rng.randrange(3)) for i in range(600)]
+    codes = column_rules.coded(spark.createDataFrame(rows, "id long, a int, b int, c int"), "id").repartition(4).persist()
+    candidates = [((1,), 3), ((1, 2), 3), ((1, 2), 0), ((1, 3), 2)]
+    exact, sets = column_rules.breaking_rows(codes, candidates), [(1,), (1, 2), (1, 3)]
+    agreeing = dict(zip(sets, column_rules.agreeing_rows(codes, sets)))
+    for near in (None, 1):
+        breaking, found = column_rules.counted_in_parts(codes, candidates, near)
+        assert all(0 < breaking[c] <= exact[c] for c in candidates) and set(breaking) == set(candidates)
+        assert all(found[s][0] <= agreeing[s][0] <= found[s][1] for s in sets)
+    assert column_rules.counted_in_parts(codes.coalesce(1), candidates, None)[0] == exact or part_rows == 40
+
+
 def signature(key: str, *fields) -> str:
     text = ":".join("" if f is None else str(f) for f in fields)
     return base64.b64encode(hmac.new(bytes.fromhex(key), text.encode(), hashlib.sha256).digest()).decode()
