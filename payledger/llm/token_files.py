@@ -12,30 +12,31 @@ stands before it.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payledger.llm.lexicon import Lexicon, flattened, gathered
 from payledger.llm.shared import hash_buckets, table
 from payledger.llm.words import batch_rows
 from payledger.session import run_dir
 
 BLOCKS = "shard int, first long, n_ids long, bits int, doc_ids array<long>, ends array<long>, data binary"
-BLOCK_CHARS = 1 << 19
+BLOCK_BYTES = 1 << 19
+PORTION_BYTES = 1 << 24
 END_ID = 2
 SPACE = "Ġ"  # how byte-level vocabularies write a space
+JOINED = 100  # words in one text for the tokenizer, and texts in one call
 
-# A space after white space: there, as at the start of a text, a word isn't led by exactly one space.
-_LOOSE = re.compile(r" (?<=\s )")
-_CUT = re.compile(r"(?<=\S)(?= )")
+_WHITE = r"\s\x0B\x1C-\x1F\x{85}\p{Z}"
+# A space and a word after it: in a row, only their first ids start with a space.
+_WORD = f"^ [^{_WHITE}](?:[^ ]*[^{_WHITE}])?$"
 
 
 def id_bits(vocabulary: int) -> int:
@@ -62,49 +63,90 @@ def unpack(data: bytes, bits: int, start: int, stop: int) -> np.ndarray:
     return full.view(">u4").ravel().astype(np.uint32)
 
 
-def text_chunks(text: str) -> list:
-    """The text cut before single spaces that follow other characters.
+def text_chunks(texts: pa.Array) -> pa.ListArray:
+    """Every text cut before the spaces that follow a character other than white space.
 
     The tokenizer's own split pattern always cuts there, so the ids of the
-    chunks in a row are those of the text.  The first chunk comes as a tuple;
-    the others lack their leading space.
+    chunks in a row are those of the text.
     """
-    if text.startswith(" ") or _LOOSE.search(text):
-        first, *rest = _CUT.split(text)
-        return [(first,), *(x[1:] for x in rest)]
-    first, *rest = text.split(" ")
-    return [(first,), *rest]
+    parts = pc.split_pattern(texts, " ")
+    words, cuts = parts.flatten(), parts.offsets.to_numpy()
+    first = np.zeros(len(words), bool)
+    first[cuts[:-1]] = True
+    chunks = pc.binary_join_element_wise(pc.if_else(pa.array(first), "", " "), words, "")
+    sizes = pc.binary_length(words).to_numpy()
+    solid = (sizes > 0) & (pc.binary_length(pc.utf8_rtrim_whitespace(words)).to_numpy() == sizes)
+    first[1:] |= solid[:-1]
+    starts = np.flatnonzero(first)
+    if len(starts) < len(words):
+        chunks = pc.binary_join(_lists(np.append(starts, len(words)), chunks), "")
+    return _lists(np.searchsorted(starts, cuts), chunks)
+
+
+def _lists(cuts: np.ndarray, values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), values)
+
+
+class TextEncoder:
+    """Ids of many texts at once; the tokenizer sees each of their chunks once."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.size = tokenizer, tokenizer.get_vocab_size()
+        self.leads = np.array([(tokenizer.id_to_token(i) or "").startswith(SPACE) for i in range(self.size)])
+
+    def _each(self, texts: pa.Array) -> pa.ListArray:
+        some = (texts[i : i + JOINED].to_pylist() for i in range(0, len(texts), JOINED))
+        return pa.array([x.ids for part in some for x in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)], pa.list_(pa.uint32()))
+
+    def _chunks(self, chunks: pa.Array) -> pa.ListArray:
+        plain = pc.match_substring_regex(chunks, _WORD)
+        words = chunks.filter(plain)
+        rows = _lists(np.append(np.arange(0, len(words), JOINED), len(words)), words)
+        ids = self._each(pc.binary_join(rows, "")).flatten()
+        starts = np.flatnonzero(self.leads[ids.to_numpy()])
+        if len(starts) != len(words):
+            raise ValueError("the tokenizer joins words across spaces")
+        both = pa.concat_arrays([_lists(np.append(starts, len(ids)), ids), self._each(chunks.filter(pc.invert(plain)))])
+        order = np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable")
+        return both.take(pa.array(np.argsort(order)))
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``texts`` in order, and how many there are up to each text's end."""
+        chunks = text_chunks(texts)
+        coded = chunks.flatten().dictionary_encode()
+        found = self._chunks(coded.dictionary).take(coded.indices)
+        return found.flatten().to_numpy(), found.offsets.to_numpy()[chunks.offsets.to_numpy()[1:]].astype(np.int64)
 
 
 @cache
-def _lexicon(path: str, end_id: int) -> tuple[Lexicon, int]:
+def _encoder(path: str) -> TextEncoder:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # every core has a task of its own
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
+    return TextEncoder(Tokenizer.from_file(path))
 
-    size = tokenizer.get_vocab_size()
-    leads = np.array([(tokenizer.id_to_token(i) or "").startswith(SPACE) for i in range(size)])
 
-    def encode(chunks: list) -> tuple[np.ndarray, np.ndarray]:
-        # Words in a row are one text for the tokenizer: only their first ids start with a space.
-        plain = [isinstance(x, str) and x != "" and " " not in x and not x[0].isspace() and not x[-1].isspace() for x in chunks]
-        words = [x for x, p in zip(chunks, plain) if p]
-        ids = np.array(tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids if words else [], np.uint32)
-        starts = np.flatnonzero(leads[ids])
-        if len(starts) != len(words):
-            raise ValueError("the tokenizer joins words across spaces")
-        lengths = np.diff(starts, append=len(ids))
-        if len(words) == len(chunks):
-            return ids, lengths
-        rest = [x for x, p in zip(chunks, plain) if not p]
-        texts = ["" if x is None else x[0] if isinstance(x, tuple) else f" {x}" for x in rest]
-        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        other_ids, other_lengths = flattened([[end_id] if x is None else y.ids for x, y in zip(rest, found)])
-        order = np.argsort(np.argsort(~np.array(plain), kind="stable"))
-        both = np.concatenate([lengths, other_lengths])
-        return gathered(np.concatenate([ids, other_ids]), (np.cumsum(both) - both)[order], both[order]), both[order]
+def _edges(texts: pa.Array, size: int) -> list[int]:
+    """Rows that cut ``texts`` into stretches of about ``size`` bytes."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + 16)
+    return [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(texts)]
+
 
-    return Lexicon(encode), id_bits(max(size, end_id + 1))
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """``doc_id`` and ``text`` of some ``PORTION_BYTES`` at a time, so that words recur."""
+    held, size = [], 0
+    for batch in batches:
+        batch = pa.RecordBatch.from_arrays([batch.column("doc_id"), pc.fill_null(batch.column("text"), "")], names=["doc_id", "text"])
+        edges = _edges(batch.column("text"), PORTION_BYTES)
+        for a, b in zip(edges, edges[1:]):
+            rows = batch.slice(a, b - a)
+            if held and size + rows.nbytes > PORTION_BYTES * 5 // 4:
+                yield tuple(pa.concat_batches(held).columns)
+                held, size = [], 0
+            held.append(rows)
+            size += rows.nbytes
+    if size:
+        yield tuple(pa.concat_batches(held).columns)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> DataFrame:
@@ -117,30 +159,19 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     spark = docs.sparkSession
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, bits = _lexicon(tokenizer, end_id)
+        encoder = _encoder(tokenizer)
+        bits = id_bits(max(encoder.size, end_id + 1))
         shard, first = TaskContext.get().partitionId(), 0
-        doc_ids, chunks, counts, chars = [], [], [], 0
-
-        def block() -> pa.RecordBatch:
-            ids, lengths = lexicon.ids(chunks)
-            ends = np.cumsum(lengths)[np.cumsum(counts) - 1]
-            row = [shard, first, len(ids), bits, doc_ids, ends.tolist(), pack(ids, bits)]
-            return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, _ARROW.types)], schema=_ARROW)
-
-        for batch in batches:
-            for doc_id, text in batch_rows(batch, "doc_id", "text"):
-                own = text_chunks(text or "")
-                own.append(None)
-                doc_ids.append(doc_id)
-                chunks += own
-                counts.append(len(own))
-                chars += len(text or "")
-                if chars >= BLOCK_CHARS or len(doc_ids) >= BLOCK_CHARS // 16:
-                    yield (out := block())
-                    first += out.column("n_ids")[0].as_py()
-                    doc_ids, chunks, counts, chars = [], [], [], 0
-        if doc_ids:
-            yield block()
+        for doc_ids, texts in _portions(batches):
+            ids, ends = encoder.ids(texts)
+            ids, ends = np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1)
+            edges, start = _edges(texts, BLOCK_BYTES), 0
+            for a, b in zip(edges, edges[1:]):
+                stop = int(ends[b - 1])
+                row = [shard, first, stop - start, bits, doc_ids[a:b].to_pylist(), (ends[a:b] - start).tolist(), pack(ids[start:stop], bits)]
+                yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, _ARROW.types)], schema=_ARROW)
+                first += stop - start
+                start = stop
 
     ordered = docs.select("doc_id", "text").repartitionByRange(hash_buckets(docs), "doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(blocks, BLOCKS).write.parquet(path)

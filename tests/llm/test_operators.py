@@ -174,6 +174,33 @@ def test_token_files(spark, docs, rows, empty, tmp_path):
     assert token_files.document_ids(token_files.write_token_files(empty, f"{tmp_path}/none", path)).count() == 0
 
 
+def test_tokenizer_sees_each_chunk_once():
+    from tokenizers import Tokenizer
+
+    class Watched:
+        def __init__(self, inner):
+            self.inner, self.seen = inner, []
+
+        def __getattr__(self, name):
+            return getattr(self.inner, name)
+
+        def encode_batch_fast(self, texts, **options):
+            self.seen += texts
+            return self.inner.encode_batch_fast(texts, **options)
+
+    tokenizer = Watched(Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    rng = random.Random(4)
+    # Made-up texts in which white space of every kind meets.
+    parts = [" ", " ", " ", "  ", "\n", "\t", "\x1c", "\x85", "\0", "\u00a0", "\u3000", "a", "Bc", "é", "'s", "12", ",", "😀", "Ġ", "<|endoftext|>"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(12))) for _ in range(3000)]
+    texts += [" ".join(f"word{i}" for i in range(k, k + 900)) for k in range(0, 3000, 300)] * 2
+    ids, ends = token_files.TextEncoder(tokenizer).ids(pa.array(texts))
+    for body, start, end in zip(texts, [0, *ends], ends):
+        assert ids[start:end].tolist() == tokenizer.encode(body, add_special_tokens=False).ids
+    words = re.findall(r" word\d+", "\n".join(tokenizer.seen))
+    assert len(words) == len(set(words)) == 3599
+
+
 def test_lexicon_forgets_rare_chunks_only():
     asked = []
 
