@@ -30,6 +30,7 @@ from payledger.session import run_dir
 BLOCKS = "shard int, first long, n_ids long, bits int, doc_ids array<long>, ends array<long>, data binary"
 BLOCK_BYTES = 1 << 19
 PORTION_BYTES = 1 << 24
+KNOWN_CHUNKS = 1_000_000
 END_ID = 2
 SPACE = "Ġ"  # how byte-level vocabularies write a space
 JOINED = 100  # words in one text for the tokenizer, and texts in one call
@@ -88,11 +89,15 @@ def _lists(cuts: np.ndarray, values: pa.Array) -> pa.ListArray:
 
 
 class TextEncoder:
-    """Ids of many texts at once; the tokenizer sees each of their chunks once."""
+    """Ids of many texts at once; the tokenizer sees each of their chunks once.
+
+    The ids of the ``KNOWN_CHUNKS`` chunks used last stay for the next texts.
+    """
 
     def __init__(self, tokenizer):
         self.tokenizer, self.size = tokenizer, tokenizer.get_vocab_size()
         self.leads = np.array([(tokenizer.id_to_token(i) or "").startswith(SPACE) for i in range(self.size)])
+        self.known, self.known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def _each(self, texts: pa.Array) -> pa.ListArray:
         some = (texts[i : i + JOINED].to_pylist() for i in range(0, len(texts), JOINED))
@@ -114,7 +119,16 @@ class TextEncoder:
         """All ids of ``texts`` in order, and how many there are up to each text's end."""
         chunks = text_chunks(texts)
         coded = chunks.flatten().dictionary_encode()
-        found = self._chunks(coded.dictionary).take(coded.indices)
+        rows = pc.index_in(coded.dictionary, value_set=self.known)
+        unseen = coded.dictionary.filter(rows.is_null())
+        known, ids = pa.concat_arrays([self.known, unseen]), pa.concat_arrays([self.known_ids, self._chunks(unseen)])
+        new = rows.is_null().to_numpy(zero_copy_only=False)
+        rows = np.where(new, len(self.known) + np.cumsum(new) - 1, pc.fill_null(rows, 0).to_numpy())
+        found = ids.take(pa.array(rows[coded.indices.to_numpy()]))
+        older = np.ones(len(known), bool)
+        older[rows] = False
+        last = pa.array(np.concatenate([rows, np.flatnonzero(older)])[:KNOWN_CHUNKS])
+        self.known, self.known_ids = known.take(last), ids.take(last)
         return found.flatten().to_numpy(), found.offsets.to_numpy()[chunks.offsets.to_numpy()[1:]].astype(np.int64)
 
 

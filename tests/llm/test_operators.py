@@ -174,7 +174,7 @@ def test_token_files(spark, docs, rows, empty, tmp_path):
     assert token_files.document_ids(token_files.write_token_files(empty, f"{tmp_path}/none", path)).count() == 0
 
 
-def test_tokenizer_sees_each_chunk_once():
+def test_tokenizer_sees_each_chunk_once(monkeypatch):
     from tokenizers import Tokenizer
 
     class Watched:
@@ -194,11 +194,20 @@ def test_tokenizer_sees_each_chunk_once():
     parts = [" ", " ", " ", "  ", "\n", "\t", "\x1c", "\x85", "\0", "\u00a0", "\u3000", "a", "Bc", "é", "'s", "12", ",", "😀", "Ġ", "<|endoftext|>"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(12))) for _ in range(3000)]
     texts += [" ".join(f"word{i}" for i in range(k, k + 900)) for k in range(0, 3000, 300)] * 2
-    ids, ends = token_files.TextEncoder(tokenizer).ids(pa.array(texts))
+    encoder = token_files.TextEncoder(tokenizer)
+    ids, ends = encoder.ids(pa.array(texts))
     for body, start, end in zip(texts, [0, *ends], ends):
         assert ids[start:end].tolist() == tokenizer.encode(body, add_special_tokens=False).ids
     words = re.findall(r" word\d+", "\n".join(tokenizer.seen))
     assert len(words) == len(set(words)) == 3599
+    tokenizer.seen.clear()
+    again, _ = encoder.ids(pa.array(texts[::-1]))
+    assert not tokenizer.seen and len(again) == len(ids)
+    monkeypatch.setattr(token_files, "KNOWN_CHUNKS", 50)
+    for some in (texts[:100], texts[50:150], texts[-3:], texts[:100]):
+        ids, ends = encoder.ids(pa.array(some))
+        assert np.split(ids, ends[:-1])[7 % len(some)].tolist() == tokenizer.encode(some[7 % len(some)], add_special_tokens=False).ids
+        assert len(encoder.known) == len(encoder.known_ids) <= 50
 
 
 def test_lexicon_forgets_rare_chunks_only():
